@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripspark.operators import stats
 from tripspark.operators.clean import clean_audit as _clean_audit
 from tripspark.operators.filters import DEFAULT_FILTER
-from tripspark.plans import dashboard, explore, insights, segments
+from tripspark.plans import dashboard, explore, insights, modeling, segments
 from tripspark.plans.warehouse import Warehouse
 from tripspark.sources.tables import TripTables
 
@@ -289,3 +289,117 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def strong_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return stats.strong_correlation_pairs(warehouse(spark, folder).trips())
+
+
+# --- samples, features, models ----------------------------------------------------------------
+
+def _fact(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse(spark, folder).fact_trips_weather()
+
+
+def bounds_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.bounds_filter(_fact(spark, folder))
+
+
+def iqr_outlier_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.iqr_outlier_filter(_fact(spark, folder))
+
+
+def capped_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.capped_stratified_sample(_fact(spark, folder))
+
+
+def proportional_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.proportional_stratified_sample(_fact(spark, folder))
+
+
+def systematic_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.systematic_sample(_fact(spark, folder))
+
+
+def fixed_size_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.fixed_size_sample(_fact(spark, folder))
+
+
+def cluster_features(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.operators.features import cluster_features as features
+    return features(_fact(spark, folder))
+
+
+def cyclic_hour_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.operators.features import cyclic_hour_encoding as encode
+    return encode(_fact(spark, folder))
+
+
+def final_feature_scaling(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.final_feature_scaling(_fact(spark, folder))
+
+
+def final_feature_correlation_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.final_feature_correlation_ranking(_fact(spark, folder))
+
+
+def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.pca_explained_variance(_fact(spark, folder))
+
+
+def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.pca_projection(_fact(spark, folder))
+
+
+def davies_bouldin_index(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.davies_bouldin_index(modeling.banded_features(_fact(spark, folder)))
+
+
+def calinski_harabasz_index(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.calinski_harabasz_index(modeling.banded_features(_fact(spark, folder)))
+
+
+def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.silhouette_score(modeling.banded_features(_fact(spark, folder)))
+
+
+def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.session import scratch_path
+    return modeling.kmeans_segments(_fact(spark, folder), model_path=scratch_path(spark, "kmeans-model"))
+
+
+def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.kmeans_k_sweep(_fact(spark, folder))
+
+
+def gmm_soft_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.session import scratch_path
+    return modeling.gmm_soft_segments(_fact(spark, folder), model_path=scratch_path(spark, "mixture-model"))
+
+
+def cluster_quality_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.cluster_quality_sweep(_fact(spark, folder))
+
+
+def segment_trips(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.session import scratch_path
+    return modeling.segment_trips(_fact(spark, folder), output_path=scratch_path(spark, "segmented-trips"))
+
+
+def month_landing_report(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.plans.refresh import month_landing_report as report
+    return report(warehouse(spark, folder).raw())
+
+
+def approx_tip_quantiles_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.approx_tip_quantiles_by_borough(warehouse(spark, folder).trips())
+
+
+def ingest_trip_months(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.session import scratch_path
+    from tripspark.sources.trips import land_trip_table, read_landed
+    landed = scratch_path(spark, "landed-trips")
+    land_trip_table(spark, TripTables(spark, folder).trip_records, landed)
+    return read_landed(spark, landed)
+
+
+def refresh_trip_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.plans.refresh import refresh_trip_warehouse as refresh
+    from tripspark.session import scratch_path
+    return refresh(spark, TripTables(spark, folder), scratch_path(spark, "warehouse"))

@@ -80,3 +80,23 @@ def explore_tip_distribution(fact: DataFrame, sample_size: int = 50000, bins: in
     sample = fixed_size_sample(eligible, sample_size, seed, keys)
     bounds = eligible.agg(F.min("tip_rate_pct").alias("m"), F.max("tip_rate_pct").alias("M")).first()
     return equal_width_histogram(sample, "tip_rate_pct", bins, bounds["m"], bounds["M"], all_bins=True)
+
+
+TIP_QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
+
+
+def approx_tip_quantiles_by_borough(fact: DataFrame, quantiles: list[float] = TIP_QUANTILES,
+                                    accuracy: int = 10000) -> DataFrame:
+    """Approximate tip-rate percentiles per pickup borough (rank error at most n / accuracy).
+
+    Each group keeps a bounded quantile sketch instead of its values, so a
+    borough holding most trips costs no more memory than a small one.
+    """
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    per = (fact.groupBy("pickup_borough")
+           .agg(F.count("tip_rate_pct").alias("trips"),
+                F.percentile_approx("tip_rate_pct", list(quantiles), accuracy).alias("_v")))
+    pairs = F.transform(qs, lambda q, i: F.struct(q.alias("q"), F.col("_v")[i].alias("value")))
+    return (per.select("pickup_borough", "trips", F.inline(pairs))
+            .select("pickup_borough", "q", "trips", F.col("value").cast("double"))
+            .orderBy(F.col("pickup_borough").asc_nulls_last(), "q"))
