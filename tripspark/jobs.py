@@ -403,3 +403,49 @@ def refresh_trip_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.plans.refresh import refresh_trip_warehouse as refresh
     from tripspark.session import scratch_path
     return refresh(spark, TripTables(spark, folder), scratch_path(spark, "warehouse"))
+
+
+# --- zone map payloads ------------------------------------------------------------------------
+
+def load_zone_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.sources.zones import load_zone_shapes as load
+    return load(TripTables(spark, folder).zone_shapes)
+
+
+def zone_geo_payload(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.plans import geo
+    from tripspark.session import scratch_path
+    payload = geo.zone_geo_payload(load_zone_shapes(spark, folder), zone_behavior_intensity(spark, folder))
+    geo.write_feature_collection(payload, ["zone_id", "zone", "borough", *geo.MAP_METRICS],
+                                 scratch_path(spark, "zone-map"))
+    return payload
+
+
+def zones_missing_polygon(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.plans import geo
+    return geo.zones_missing_polygon(zone_behavior_intensity(spark, folder), load_zone_shapes(spark, folder))
+
+
+def segment_map_payload(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.plans import geo
+    dominance = segments.segment_zone_dominance(_segmented(spark, folder), limit=24)
+    return geo.segment_map_payload(load_zone_shapes(spark, folder), dominance)
+
+
+def metric_value_range(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.plans import geo
+    return geo.metric_value_range(zone_behavior_intensity(spark, folder))
+
+
+# --- logged dashboard requests ----------------------------------------------------------------
+
+def dashboard_request_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.plans import requests
+    return requests.dashboard_request_kpis(TripTables(spark, folder).dashboard_requests,
+                                           warehouse(spark, folder).trips())
+
+
+def dashboard_request_top_zones(spark: SparkSession, folder: str) -> DataFrame:
+    from tripspark.plans import requests
+    return requests.dashboard_request_top_zones(TripTables(spark, folder).dashboard_requests,
+                                                warehouse(spark, folder).trips())

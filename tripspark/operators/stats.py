@@ -7,8 +7,6 @@ only, so memory follows the number of distinct values, never the row count.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,33 +163,31 @@ def value_counts(df: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> D
 
 
 def correlation_long(df: DataFrame, features: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered feature pair (self pairs included) in one pass.
+    """Pearson correlation of every ordered feature pair (self pairs included).
 
-    Each pair uses the rows where both values are present; NULL when fewer
-    than two such rows or a zero variance.
+    Each row is exploded into one (pair, x, y) entry per unordered pair where
+    both values are present, then grouped by pair with a partial aggregate:
+    the row stream grows by the pair count inside each task, but only one
+    small buffer per pair is shuffled. NULL when fewer than two rows or a
+    zero variance.
     """
+    spark = df.sparkSession
     cols = {f: F.col(f).cast("double") for f in features}
-    aggs = []
-    for i, a in enumerate(features):
-        for j, b in enumerate(features):
-            if j < i:
-                continue
-            both = cols[a].isNotNull() & cols[b].isNotNull()
-            x = F.when(both, cols[a])
-            y = F.when(both, cols[b])
-            aggs += [F.corr(x, y).alias(f"c_{i}_{j}"), F.var_pop(x).alias(f"vx_{i}_{j}"),
-                     F.var_pop(y).alias(f"vy_{i}_{j}"), F.count(x).alias(f"n_{i}_{j}")]
-    one = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(features):
-        for j, b in enumerate(features):
-            lo_, hi_ = min(i, j), max(i, j)
-            n, vx, vy, c = (F.col(f"{p}_{lo_}_{hi_}") for p in ("n", "vx", "vy", "c"))
-            defined = (n >= 2) & (vx > 0) & (vy > 0) & ~F.isnan(c)
-            value = F.when(defined, F.lit(1.0) if i == j else c)
-            entries.append(F.struct(F.lit(a).alias("feature_1"), F.lit(b).alias("feature_2"),
-                                    F.lit(i).alias("_i"), F.lit(j).alias("_j"), value.alias("corr")))
-    return one.select(F.inline(F.array(*entries)))
+    upper = [(i, j) for i in range(len(features)) for j in range(i, len(features))]
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), cols[features[i]].alias("x"),
+                                 cols[features[j]].alias("y")) for i, j in upper])
+    per_pair = (df.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+                .groupBy("i", "j")
+                .agg(F.corr("x", "y").alias("c"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
+                     F.count(F.lit(1)).alias("n")))
+    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0) & ~F.isnan(F.col("c"))
+    value = F.when(defined, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.col("c")))
+    stats_ = per_pair.select("i", "j", value.alias("corr"))
+    grid = spark.createDataFrame(
+        [(a, b, fa, fb, min(a, b), max(a, b)) for a, fa in enumerate(features) for b, fb in enumerate(features)],
+        "_i int, _j int, feature_1 string, feature_2 string, lo int, hi int")
+    joined = grid.join(F.broadcast(stats_), (grid["lo"] == stats_["i"]) & (grid["hi"] == stats_["j"]), "left")
+    return joined.select("feature_1", "feature_2", "_i", "_j", "corr")
 
 
 def correlation_matrix(df: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -212,6 +208,3 @@ def correlation_ranking(df: DataFrame, features: list[str]) -> DataFrame:
     return (correlation_long(df, features).filter(F.col("_i") != F.col("_j"))
             .orderBy(F.col("corr").desc_nulls_last(), "_i", "_j").drop("_i", "_j"))
 
-
-def pairs(features: list[str]):
-    return list(combinations(features, 2))
