@@ -178,10 +178,11 @@ def correlation_long(df: DataFrame, features: list[str]) -> DataFrame:
                                  cols[features[j]].alias("y")) for i, j in upper])
     per_pair = (df.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
                 .groupBy("i", "j")
-                .agg(F.corr("x", "y").alias("c"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
+                .agg(F.covar_pop("x", "y").alias("cov"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
                      F.count(F.lit(1)).alias("n")))
-    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0) & ~F.isnan(F.col("c"))
-    value = F.when(defined, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.col("c")))
+    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    corr = F.col("cov") / F.sqrt(F.col("vx") * F.col("vy"))
+    value = F.when(defined, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(corr))
     stats_ = per_pair.select("i", "j", value.alias("corr"))
     grid = spark.createDataFrame(
         [(a, b, fa, fb, min(a, b), max(a, b)) for a, fa in enumerate(features) for b, fb in enumerate(features)],
