@@ -32,10 +32,15 @@ class CleaningConfig:
 
 @dataclass(frozen=True)
 class Rule:
-    """A named rule; a row passes when ``condition`` is true (NULL counts as a failure)."""
+    """A named rule; a row passes when ``condition`` is true.
+
+    In the audit a NULL comparison counts as a failure of this rule only when
+    ``null_fails`` is set; otherwise a NULL input is the not-null rule's failure.
+    """
 
     name: str
     condition: Column
+    null_fails: bool = False
 
 
 def cleaning_rules(cfg: CleaningConfig = CleaningConfig()) -> list[Rule]:
@@ -50,7 +55,7 @@ def cleaning_rules(cfg: CleaningConfig = CleaningConfig()) -> list[Rule]:
         Rule("fare_positive", F.col("fare_amount") > 0),
         Rule("distance_positive", dist > 0),
         Rule("tip_non_negative", F.col("tip_amount") >= 0),
-        Rule("total_positive", F.coalesce(F.col("total_amount") > 0, F.lit(False))),
+        Rule("total_positive", F.col("total_amount") > 0, null_fails=True),
         Rule("passenger_range", (pax > 0) & (pax <= cfg.max_passengers)),
         Rule("dropoff_after_pickup", dropoff > pickup),
         Rule("in_period", (pickup >= start) & (pickup < end)),
@@ -61,8 +66,17 @@ def cleaning_rules(cfg: CleaningConfig = CleaningConfig()) -> list[Rule]:
 
 
 def keep_condition(cfg: CleaningConfig = CleaningConfig()) -> Column:
-    """Conjunction of all rules; NULL anywhere means the row is dropped."""
-    return reduce(lambda a, b: a & b, [F.coalesce(r.condition, F.lit(False)) for r in cleaning_rules(cfg)])
+    """Conjunction of all rules as a filter predicate; a NULL comparison drops the row.
+
+    The rules stay plain comparisons so the ones against literals reach the
+    Parquet scan as pushed filters (row-group skipping on min/max).
+    """
+    return reduce(lambda a, b: a & b, [r.condition for r in cleaning_rules(cfg)])
+
+
+def kept_flag(cfg: CleaningConfig = CleaningConfig()) -> Column:
+    """True when cleaning keeps the row, never NULL (for counting kept and removed rows)."""
+    return F.coalesce(keep_condition(cfg), F.lit(False))
 
 
 def clean_trips(raw: DataFrame, cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
@@ -74,9 +88,7 @@ def clean_trips(raw: DataFrame, cfg: CleaningConfig = CleaningConfig()) -> DataF
 
 
 def _fails(rule: Rule) -> Column:
-    # A NULL comparison fails only the not-null rule (and total_positive,
-    # whose condition already treats NULL as false).
-    return F.coalesce(~rule.condition, F.lit(False))
+    return F.coalesce(~rule.condition, F.lit(rule.null_fails))
 
 
 def clean_audit(raw: DataFrame, cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
@@ -84,7 +96,7 @@ def clean_audit(raw: DataFrame, cfg: CleaningConfig = CleaningConfig()) -> DataF
     rules = cleaning_rules(cfg)
     aggs = [F.count(F.lit(1)).alias("rows_in")]
     aggs += [F.count_if(_fails(r)).alias(f"f{i}") for i, r in enumerate(rules)]
-    aggs.append(F.count_if(~keep_condition(cfg)).alias("f_all"))
+    aggs.append(F.count_if(~kept_flag(cfg)).alias("f_all"))
     totals = raw.agg(*aggs)
     entries = [F.struct(F.lit(i + 1).alias("rule_order"), F.lit(r.name).alias("rule"),
                         F.col(f"f{i}").alias("rows_failed")) for i, r in enumerate(rules)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripspark.functions.numeric import round_half
 from tripspark.operators.blend import blend_weather
-from tripspark.operators.clean import CleaningConfig, clean_trips, keep_condition
+from tripspark.operators.clean import CleaningConfig, clean_trips, kept_flag
 from tripspark.operators.ids import assign_dense_ids
 from tripspark.operators.transform import transform_trips
 from tripspark.plans.warehouse import (FACT_TRIP_COLUMNS, FACT_TRIP_WEATHER_COLUMNS, ID_ORDER,
@@ -37,7 +37,7 @@ def month_landing_report(raw: DataFrame, cfg: CleaningConfig = CleaningConfig())
     """Per monthly file: rows landed, rows kept by cleaning, removed share and rows that arrived late."""
     late = F.date_format("tpep_pickup_datetime", "yyyy-MM") != F.col(MONTH_COLUMN)
     return (raw.groupBy(MONTH_COLUMN)
-            .agg(F.count(F.lit(1)).alias("rows_landed"), F.count_if(keep_condition(cfg)).alias("rows_clean"),
+            .agg(F.count(F.lit(1)).alias("rows_landed"), F.count_if(kept_flag(cfg)).alias("rows_clean"),
                  F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
             .select(MONTH_COLUMN, "rows_landed", "rows_clean",
                     round_half((F.col("rows_landed") - F.col("rows_clean")) * 100.0 / F.col("rows_landed"), 2)
