@@ -12,7 +12,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripspark.operators.joins import broadcast_bounded
 
 _U_BITS = 53
 # Number of salt buckets per stratum for the first round of the per-stratum top-k.
@@ -71,17 +70,30 @@ def capped_stratified_sample(df: DataFrame, stratum: str, cap: int, floor: int,
 
 
 def proportional_stratified_sample(df: DataFrame, stratum: str, target: int, min_n: int, max_n: int,
-                                   seed: int, key_cols: list[str]) -> DataFrame:
-    """Per stratum min(clamp(round_half_even(c / N * target), min_n, max_n), c) random rows; NULL is a stratum."""
+                                   seed: int, key_cols: list[str], max_strata: int = 100_000) -> DataFrame:
+    """Per stratum min(clamp(round_half_even(c / N * target), min_n, max_n), c) random rows; NULL is a stratum.
+
+    Per-stratum sample sizes come from one grouped count. When there are at
+    most ``max_strata`` strata (zones: a few hundred) the sizes travel as a
+    literal lookup map, so the rows are never joined or shuffled for it;
+    otherwise they are joined back on the stratum.
+    """
     counts = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("_c"))
     total = F.sum("_c").over(Window.partitionBy())
     sizes = (counts.withColumn("_target", F.bround(F.col("_c") / total * float(target), 0))
              .withColumn("_final", F.least(F.greatest(F.col("_target"), F.lit(float(min_n))), F.lit(float(max_n))))
              .select(F.col(stratum).alias("_s"), F.least(F.col("_final"), F.col("_c").cast("double"))
                      .cast("bigint").alias("_take")))
-    sizes = broadcast_bounded(sizes)
-    keyed = (df.withColumn("_u", uniform_key(key_cols, seed))
-             .join(sizes, F.col(stratum).eqNullSafe(F.col("_s")), "inner").drop("_s"))
+    few = sizes.limit(max_strata + 1).collect()
+    keyed = df.withColumn("_u", uniform_key(key_cols, seed))
+    if len(few) <= max_strata:
+        null_take = next((r["_take"] for r in few if r["_s"] is None), 0)
+        pairs = [x for r in few if r["_s"] is not None for x in (F.lit(r["_s"]), F.lit(int(r["_take"])))]
+        lookup = F.create_map(*pairs) if pairs else F.create_map().cast(f"map<string,bigint>")
+        take = F.when(F.col(stratum).isNull(), F.lit(int(null_take))).otherwise(lookup[F.col(stratum)])
+        keyed = keyed.withColumn("_take", take.cast("bigint"))
+    else:
+        keyed = keyed.join(sizes, F.col(stratum).eqNullSafe(F.col("_s")), "inner").drop("_s")
     return _per_stratum_top(keyed, stratum, F.col("_take"), key_cols).drop("_take", "_u")
 
 

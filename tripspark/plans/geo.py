@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tripspark.functions.categories import UNKNOWN_SEGMENT
-from tripspark.operators.joins import broadcast_bounded
 from tripspark.sources.zones import MULTI_POLYGON_TYPE
 
 MAP_METRICS = ["trip_count", "avg_tip_rate", "avg_duration_min"]
@@ -41,8 +40,8 @@ def rounded_polygons(polygons: Column, digits: int) -> Column:
 
 def zone_geo_payload(shapes: DataFrame, zone_metrics: DataFrame, precision: int = 5) -> DataFrame:
     """One row per zone feature with rounded polygons and the zone's metrics (0 when it has none)."""
-    metrics = broadcast_bounded(zone_metrics.filter(F.col("zone_id").isNotNull())
-                                .select(F.col("zone_id").alias("_mz"), *MAP_METRICS))
+    # Metrics are one row per zone after an aggregate; adaptive execution broadcasts them at run time.
+    metrics = zone_metrics.filter(F.col("zone_id").isNotNull()).select(F.col("zone_id").alias("_mz"), *MAP_METRICS)
     joined = shapes.join(metrics, shapes["zone_id"] == metrics["_mz"], "left")
     return joined.select(
         "zone_id", F.col("zone_name").alias("zone"), "borough", "geometry_type",
@@ -63,7 +62,7 @@ def zones_missing_polygon(zone_metrics: DataFrame, shapes: DataFrame) -> DataFra
 
 def segment_map_payload(shapes: DataFrame, dominance: DataFrame, precision: int = 3) -> DataFrame:
     """One row per zone feature with its dominant segment, defaults where the zone has none."""
-    dom = broadcast_bounded(dominance.select(
+    dom = (dominance.select(
         F.col("zone_id").alias("_dz_id"), F.col("zone_name").alias("_dz"), F.col("borough").alias("_db"),
         F.col("cluster_id").alias("dominant_cluster_id"), F.col("customer_segment").alias("_seg"),
         "dominant_segment_trips", "zone_total_trips", "dominant_share_pct"))

@@ -1,13 +1,17 @@
 """Answering logged dashboard requests in bulk, each with its own filter.
 
-Trips are first reduced to *filter cells*: one row per combination of the
-attributes a filter can test (borough, hour, day, rush, weekend, weather),
-holding counts, sums and a bitmap of pickup zones. The number of cells is
-bounded by those small domains, not by the trip count, so the cells are
-broadcast (after a size check) and matched against the distinct filter
-signatures of the requests. Many requests share a signature (most use the
-defaults), so each distinct filter is evaluated once and its answer joined
-back to every request that uses it.
+A request's filter tests borough, hour range, rush/weekend modes, days and
+weather. Trips are reduced once to *cells*: one row per pickup zone, day of
+week and weather category, holding for every measure a 24-entry running sum
+over the pickup hour. Any hour range - and the rush-hour split, which is two
+fixed hour ranges on weekdays - is then a difference of two running sums, so
+a filter is answered per cell in constant time.
+
+The cells are bounded by zones x 7 days x weather categories, whatever the
+trip count, and are broadcast. Requests are reduced to
+their distinct filter signatures (most use the defaults), each signature is
+matched against the cells once, and the answers are joined back to every
+request sharing it.
 """
 
 from __future__ import annotations
@@ -19,12 +23,13 @@ from tripspark.functions.calendar import DAY_LABELS
 from tripspark.functions.numeric import round_half
 from tripspark.operators.filters import (ALL, ALL_DAYS, DEFAULT_HOURS, NON_RUSH_ONLY, RUSH_ONLY, WEEKDAYS_ONLY,
                                          WEEKEND_ONLY)
-from tripspark.operators.joins import broadcast_bounded
 
 # Pages whose queries also filter on weather.
 WEATHER_PAGES = ["temporal", "weather", "segmentation"]
-CELL_KEYS = ["pickup_borough", "pickup_hour", "pickup_day_of_week", "is_rush_hour", "is_weekend", "weather_category"]
-MAX_CELLS = 5_000_000
+# Rush hours on weekdays (Monday-Friday), inclusive ranges.
+RUSH_RANGES = [(7, 9), (17, 19)]
+CELL_KEYS = ["pickup_location_id", "pickup_zone", "pickup_borough", "pickup_day_of_week", "weather_category"]
+MEASURES = ["n", "s_dist", "c_dist", "s_dur", "c_dur", "s_tip", "c_tip"]
 
 
 def _no_all(values: Column, sentinel: str) -> Column:
@@ -51,69 +56,131 @@ def request_signatures(requests: DataFrame) -> DataFrame:
                   F.lit(None)).otherwise(F.array_sort(F.array_distinct(mapped)))
     use_weather = F.col("page").isin(*WEATHER_PAGES)
     weather = F.when(use_weather, _no_all(F.col("weather_categories"), ALL))
-    sig = F.struct(_no_all(F.col("boroughs"), ALL).alias("boroughs"), lo.cast("bigint").alias("hour_lo"),
-                   hi.cast("bigint").alias("hour_hi"), rush.alias("rush"), weekend.alias("weekend"),
+    sig = F.struct(_no_all(F.col("boroughs"), ALL).alias("boroughs"), lo.cast("int").alias("hour_lo"),
+                   hi.cast("int").alias("hour_hi"), rush.alias("rush"), weekend.alias("weekend"),
                    days.alias("days"), weather.alias("weather"))
     return requests.withColumn("sig", sig)
 
 
-def _matches(sig: Column) -> Column:
-    """The signature's condition on a cell's attributes (NULL values never match a list)."""
+def hour_cells(trips: DataFrame) -> DataFrame:
+    """Per (zone, day, weather): for each measure a 24-entry running sum over pickup hour 0..23.
+
+    Hourly sums are accumulated with a window over the (at most 24) hours of
+    each cell, then spread to all 24 hours by carrying the last running value
+    forward. Trips without an hour never pass a filter (the hour range is
+    always applied), so they are left out here.
+    """
+    per_hour = (trips.filter(F.col("pickup_hour").between(0, 23))
+                .groupBy(*CELL_KEYS, "pickup_hour")
+                .agg(F.count(F.lit(1)).cast("double").alias("n"),
+                     F.sum("trip_distance").alias("s_dist"), F.count("trip_distance").cast("double").alias("c_dist"),
+                     F.sum("trip_duration_min").alias("s_dur"),
+                     F.count("trip_duration_min").cast("double").alias("c_dur"),
+                     F.sum("tip_rate_pct").alias("s_tip"), F.count("tip_rate_pct").cast("double").alias("c_tip")))
+    upto = Window.partitionBy(*CELL_KEYS).orderBy("pickup_hour").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_hour.select(*CELL_KEYS, "pickup_hour",
+                              *[F.sum(F.coalesce(F.col(m), F.lit(0.0))).over(upto).alias(m) for m in MEASURES])
+    gathered = running.groupBy(*CELL_KEYS).agg(
+        F.array_sort(F.collect_list(F.struct("pickup_hour", *MEASURES))).alias("_h"))
+    zero = F.struct(F.lit(-1).cast("bigint").alias("pickup_hour"), *[F.lit(0.0).alias(m) for m in MEASURES])
+    spread = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.aggregate(
+        F.col("_h"), zero, lambda acc, e: F.when(e["pickup_hour"] <= h, e).otherwise(acc)))
+    return (gathered.select(*CELL_KEYS, spread.alias("_r"))
+            .select(*CELL_KEYS, *[F.transform(F.col("_r"), _field(m)).alias(m) for m in MEASURES]))
+
+
+def _field(name: str):
+    return lambda e: e[name]
+
+
+def _range_bounds(prefix_lo: Column, prefix_hi: Column) -> tuple[Column, Column, Column]:
+    """(1-based upper index, 1-based lower index or 0, non-empty flag) of hours lo..hi clipped to 0..23."""
+    a = F.greatest(prefix_lo, F.lit(0))
+    b = F.least(prefix_hi, F.lit(23))
+    return (b + 1), a, (a <= b)
+
+
+def _pair_terms(sig: Column) -> list[Column]:
+    """Per (signature, cell) scalars: index bounds of the whole range and the two rush ranges, and weights.
+
+    A filtered measure is ``w_whole * whole_range + w_rush * (rush range 1 + rush range 2)``:
+    no rush condition -> (1, 0); rush only -> (0, 1) on weekdays, (0, 0) at weekends;
+    non-rush only -> (1, -1) on weekdays, (1, 0) at weekends.
+    """
+    lo, hi = sig["hour_lo"], sig["hour_hi"]
+    cols = []
+    hi0, lo0, ok0 = _range_bounds(lo, hi)
+    cols += [hi0.alias("_hi0"), lo0.alias("_lo0"), ok0.alias("_ok0")]
+    for i, (ra, rb) in enumerate(RUSH_RANGES, start=1):
+        hi_i, lo_i, ok_i = _range_bounds(F.greatest(lo, F.lit(ra)), F.least(hi, F.lit(rb)))
+        cols += [hi_i.alias(f"_hi{i}"), lo_i.alias(f"_lo{i}"), ok_i.alias(f"_ok{i}")]
+    weekday = F.col("pickup_day_of_week").between(1, 5)
+    rush = sig["rush"]
+    cols.append(F.when(rush.isNull() | ~rush, F.lit(1.0)).otherwise(F.lit(0.0)).alias("_w_whole"))
+    cols.append(F.when(rush.isNull(), F.lit(0.0))
+                .when(rush, F.when(weekday, F.lit(1.0)).otherwise(F.lit(0.0)))
+                .otherwise(F.when(weekday, F.lit(-1.0)).otherwise(F.lit(0.0))).alias("_w_rush"))
+    return cols
+
+
+def _range(prefix: Column, i: int) -> Column:
+    upper = F.element_at(prefix, F.col(f"_hi{i}"))
+    lower = F.when(F.col(f"_lo{i}") > 0, F.element_at(prefix, F.greatest(F.col(f"_lo{i}"), F.lit(1))))
+    return F.when(F.col(f"_ok{i}"), upper - F.coalesce(lower, F.lit(0.0))).otherwise(F.lit(0.0))
+
+
+def _filtered(prefix: Column) -> Column:
+    """The measure over the signature's hours for this cell's day, honouring the rush-hour mode."""
+    return (F.col("_w_whole") * _range(prefix, 0)
+            + F.col("_w_rush") * (_range(prefix, 1) + _range(prefix, 2)))
+
+
+def _cell_matches(sig: Column) -> Column:
+    """Conditions that depend on the cell's zone, day and weather (NULL values never match a list)."""
     return (F.coalesce(sig["boroughs"].isNull() | F.array_contains(sig["boroughs"], F.col("pickup_borough")),
                        F.lit(False))
-            & F.coalesce(F.col("pickup_hour").between(sig["hour_lo"], sig["hour_hi"]), F.lit(False))
-            & (sig["rush"].isNull() | F.coalesce(F.col("is_rush_hour") == sig["rush"], F.lit(False)))
-            & (sig["weekend"].isNull() | F.coalesce(F.col("is_weekend") == sig["weekend"], F.lit(False)))
+            & (sig["weekend"].isNull() | (F.col("pickup_day_of_week").isin(0, 6) == sig["weekend"]))
             & F.coalesce(sig["days"].isNull() | F.array_contains(sig["days"], F.col("pickup_day_of_week")),
                          F.lit(False))
             & F.coalesce(sig["weather"].isNull() | F.array_contains(sig["weather"], F.col("weather_category")),
-                         F.lit(False)))
+                         F.lit(False))
+            & (sig["hour_lo"] <= sig["hour_hi"]))
 
 
-def _matched(signatures: DataFrame, cells: DataFrame) -> DataFrame:
-    return signatures.join(broadcast_bounded(cells, MAX_CELLS), _matches(F.col("sig")), "inner")
+def zone_answers(signatures: DataFrame, trips: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
+    """Per (signature, pickup zone id / name / borough): the measures of the trips the filter keeps."""
+    # Cells are bounded by construction: distinct pickup zone ids x 7 days x 5 weather categories
+    # (9,205 rows for the 263 valid zone ids), independent of the trip count.
+    cells = F.broadcast(hour_cells(trips).select(*CELL_KEYS, *measures))
+    # Signatures are few bytes each, so adaptive execution would pack them into one partition and run
+    # every cell comparison in a single task; spread them over all cores instead.
+    spread = signatures.repartition(signatures.sparkSession.sparkContext.defaultParallelism * 2)
+    matched = spread.join(cells, _cell_matches(F.col("sig")), "inner")
+    keys = ["sig", "pickup_location_id", "pickup_zone", "pickup_borough"]
+    terms = matched.select(*keys, *measures, *_pair_terms(F.col("sig")))
+    per_cell = terms.select(*keys, *[_filtered(F.col(m)).alias(m) for m in measures])
+    return (per_cell.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+            .filter(F.col("n") > 0))
 
 
-def kpi_cells(trips: DataFrame) -> DataFrame:
-    """Trips reduced to filter cells with sums, counts and a pickup-zone bitmap per bitmap bucket."""
-    zone = F.col("pickup_location_id")
-    return (trips.groupBy(*CELL_KEYS, F.bitmap_bucket_number(zone).alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum("trip_distance").alias("s_dist"), F.count("trip_distance").alias("c_dist"),
-                 F.sum("trip_duration_min").alias("s_dur"), F.count("trip_duration_min").alias("c_dur"),
-                 F.sum("tip_rate_pct").alias("s_tip"), F.count("tip_rate_pct").alias("c_tip"),
-                 F.bitmap_construct_agg(F.when(zone.isNotNull(), F.bitmap_bit_position(zone))).alias("zones")))
+def _mean(s: str, c: str) -> Column:
+    return round_half(F.when(F.col(c) > 0, F.col(s) / F.col(c)), 2)
 
 
 def dashboard_request_kpis(requests: DataFrame, trips: DataFrame) -> DataFrame:
     """One row per request: trips, rounded means and distinct pickup zones of the trips its filter keeps."""
     reqs = request_signatures(requests).select("request_id", "sig")
-    sigs = reqs.select("sig").distinct()
-    per_bucket = (_matched(sigs, kpi_cells(trips))
-                  .groupBy("sig", "bucket")
-                  .agg(*[F.sum(c).alias(c) for c in ["n", "s_dist", "c_dist", "s_dur", "c_dur", "s_tip", "c_tip"]],
-                       F.bitmap_count(F.bitmap_or_agg("zones")).alias("z")))
-    per_sig = per_bucket.groupBy("sig").agg(
-        *[F.sum(c).alias(c) for c in ["n", "s_dist", "c_dist", "s_dur", "c_dur", "s_tip", "c_tip"]],
-        F.sum(F.when(F.col("bucket").isNotNull(), F.col("z"))).alias("z"))
-
-    def mean(s: str, c: str) -> Column:
-        return round_half(F.when(F.col(c) > 0, F.col(s) / F.col(c)), 2)
-
-    answered = reqs.join(per_sig, "sig", "left")
-    return (answered.select(
-        "request_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("total_trips"),
-        mean("s_dist", "c_dist").alias("avg_trip_distance"), mean("s_dur", "c_dur").alias("avg_trip_duration_min"),
-        mean("s_tip", "c_tip").alias("avg_tip_rate_pct"),
-        F.coalesce("z", F.lit(0)).cast("bigint").alias("active_pickup_zones"))
-        .orderBy("request_id"))
-
-
-def zone_cells(trips: DataFrame) -> DataFrame:
-    return (trips.groupBy("pickup_zone", *CELL_KEYS)
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum("tip_rate_pct").alias("s_tip"), F.count("tip_rate_pct").alias("c_tip"),
-                 F.sum("trip_duration_min").alias("s_dur"), F.count("trip_duration_min").alias("c_dur")))
+    answers = zone_answers(reqs.select("sig").distinct(), trips)
+    per_sig = answers.groupBy("sig").agg(
+        *[F.sum(m).alias(m) for m in MEASURES],
+        F.countDistinct("pickup_location_id").alias("zones"))
+    return (reqs.join(per_sig, "sig", "left")
+            .select("request_id", F.coalesce(F.col("n"), F.lit(0.0)).cast("bigint").alias("total_trips"),
+                    _mean("s_dist", "c_dist").alias("avg_trip_distance"),
+                    _mean("s_dur", "c_dur").alias("avg_trip_duration_min"),
+                    _mean("s_tip", "c_tip").alias("avg_tip_rate_pct"),
+                    F.coalesce("zones", F.lit(0)).cast("bigint").alias("active_pickup_zones"))
+            .orderBy("request_id"))
 
 
 def dashboard_request_top_zones(requests: DataFrame, trips: DataFrame, default_limit: int = 15) -> DataFrame:
@@ -123,21 +190,17 @@ def dashboard_request_top_zones(requests: DataFrame, trips: DataFrame, default_l
         F.when(F.upper(F.col("sort_dir")) == "ASC", F.lit("ASC")).otherwise(F.lit("DESC")).alias("dir"),
         F.coalesce(F.col("top_n"), F.lit(default_limit)).alias("top_n"))
     wanted = reqs.filter(F.col("top_n") > 0)
-    sigs = wanted.select("sig").distinct()
-    groups = (_matched(sigs, zone_cells(trips))
+    groups = (zone_answers(wanted.select("sig").distinct(), trips, ["n", "s_tip", "c_tip", "s_dur", "c_dur"])
               .groupBy("sig", "pickup_zone", "pickup_borough")
-              .agg(F.sum("n").alias("trips"), F.sum("s_tip").alias("s_tip"), F.sum("c_tip").alias("c_tip"),
-                   F.sum("s_dur").alias("s_dur"), F.sum("c_dur").alias("c_dur")))
+              .agg(*[F.sum(m).alias(m) for m in ["n", "s_tip", "c_tip", "s_dur", "c_dur"]]))
     ties = [F.col("pickup_zone").asc_nulls_last(), F.col("pickup_borough").asc_nulls_last()]
     per_sig = Window.partitionBy("sig")
     ranked = groups.select(
-        "sig", "pickup_zone", "pickup_borough", F.col("trips").cast("bigint"),
-        round_half(F.when(F.col("c_tip") > 0, F.col("s_tip") / F.col("c_tip")), 2).alias("avg_tip_rate"),
-        round_half(F.when(F.col("c_dur") > 0, F.col("s_dur") / F.col("c_dur")), 2).alias("avg_duration_min"),
-        F.row_number().over(per_sig.orderBy(F.col("trips").desc(), *ties)).alias("_rank_desc"),
-        F.row_number().over(per_sig.orderBy(F.col("trips").asc(), *ties)).alias("_rank_asc"))
-    # Each request keeps at most top_n of its signature's groups, and a signature has at most one
-    # group per pickup zone, so this join is bounded by the number of zones per request.
+        "sig", "pickup_zone", "pickup_borough", F.col("n").cast("bigint").alias("trips"),
+        _mean("s_tip", "c_tip").alias("avg_tip_rate"), _mean("s_dur", "c_dur").alias("avg_duration_min"),
+        F.row_number().over(per_sig.orderBy(F.col("n").desc(), *ties)).alias("_rank_desc"),
+        F.row_number().over(per_sig.orderBy(F.col("n").asc(), *ties)).alias("_rank_asc"))
+    # A signature has at most one group per (zone, borough), so each request joins a bounded set.
     answered = wanted.join(ranked, "sig", "inner")
     rank = F.when(F.col("dir") == "ASC", F.col("_rank_asc")).otherwise(F.col("_rank_desc"))
     return (answered.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= F.col("top_n"))

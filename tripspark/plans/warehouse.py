@@ -47,6 +47,13 @@ class Warehouse:
     def __init__(self, tables: TripTables, cleaning: CleaningConfig = CleaningConfig()):
         self.tables = tables
         self.cleaning = cleaning
+        self._stages: dict[str, DataFrame] = {}
+
+    def _stage(self, name: str, build) -> DataFrame:
+        """Build a stage's (lazy) DataFrame once per warehouse object."""
+        if name not in self._stages:
+            self._stages[name] = build()
+        return self._stages[name]
 
     @property
     def spark(self):
@@ -56,16 +63,16 @@ class Warehouse:
         return self.tables.trip_records
 
     def cleaned(self) -> DataFrame:
-        return clean_trips(self.raw(), self.cleaning)
+        return self._stage("cleaned", lambda: clean_trips(self.raw(), self.cleaning))
 
     def transformed(self) -> DataFrame:
-        return transform_trips(self.cleaned(), self.tables.zone_lookup)
+        return self._stage("transformed", lambda: transform_trips(self.cleaned(), self.tables.zone_lookup))
 
     def weather_hourly(self) -> DataFrame:
-        return ingest_weather_hourly(self.tables.weather_fetches)
+        return self._stage("weather_hourly", lambda: ingest_weather_hourly(self.tables.weather_fetches))
 
     def blended(self) -> DataFrame:
-        return blend_weather(self.transformed(), self.weather_hourly())
+        return self._stage("blended", lambda: blend_weather(self.transformed(), self.weather_hourly()))
 
     def trips(self) -> DataFrame:
         """Blended trips without the surrogate id: every fact column but trip_id, fully lazy.
@@ -75,8 +82,8 @@ class Warehouse:
         return self.blended()
 
     def fact_with_ids(self) -> DataFrame:
-        """Blended trips numbered 1..n in pickup order (materialised once per call)."""
-        return assign_dense_ids(self.blended(), ID_ORDER, "trip_id")
+        """Blended trips numbered 1..n in pickup order (sorted and checkpointed once per warehouse object)."""
+        return self._stage("fact_with_ids", lambda: assign_dense_ids(self.blended(), ID_ORDER, "trip_id"))
 
     def fact_trips(self, with_ids: DataFrame | None = None) -> DataFrame:
         return (with_ids if with_ids is not None else self.fact_with_ids()).select(*FACT_TRIP_COLUMNS)
