@@ -449,3 +449,13 @@ def dashboard_request_top_zones(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.plans import requests
     return requests.dashboard_request_top_zones(TripTables(spark, folder).dashboard_requests,
                                                 warehouse(spark, folder).trips())
+
+
+def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    import logging
+
+    from tripspark.operators.density import dbscan, density_report
+    from tripspark.operators.features import SEGMENT_FEATURES, cluster_features
+    labelled = dbscan(cluster_features(_fact(spark, folder)), SEGMENT_FEATURES, eps=0.05, min_pts=50)
+    logging.getLogger(__name__).info("density clusters: %s", density_report(labelled))
+    return labelled

@@ -122,35 +122,52 @@ def gmm_soft_segments(fact: DataFrame, k: int = 3, seed: int = SEED, model_path:
 
 
 def cluster_quality_sweep(fact: DataFrame, ks: range = range(2, 9), seed: int = SEED,
-                          eval_size: int = 20000) -> DataFrame:
+                          eval_size: int = 20000, parallel: int = 8) -> DataFrame:
     """K-Means and Gaussian mixtures for each k on the PCA-reduced final features, scored three ways.
 
     Components are kept until 85 % of the variance is explained. Silhouette
     is exact Euclidean on a seeded evaluation sample; Calinski-Harabasz and
-    Davies-Bouldin use every row.
+    Davies-Bouldin use every row. The reduced rows are persisted once and the
+    fits and scores for different k run as concurrent Spark jobs.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import StorageLevel
+
     scaled = final_feature_scaling(fact)
     zcols = [f"z_{c}" for c in ft.FINAL_FEATURES]
     mean, cov = cl.covariance(scaled, zcols)
     vals, axes = cl.principal_axes(cov)
     cum = (vals / vals.sum()).cumsum() if vals.sum() > 0 else vals
     n_comp = next((i + 1 for i, c in enumerate(cum) if c >= 0.85 - 1e-12), len(zcols))
-    reduced = cl.project(scaled, zcols, mean, axes, n_comp, ["trip_id"])
     pcs = [f"pc{i + 1}" for i in range(n_comp)]
-    sample = sm.fixed_size_sample(reduced, eval_size, seed, ["trip_id"]).cache()
-    rows = []
-    for k in ks:
-        km = cl.fit_kmeans(reduced, pcs, k, seed, starts=1)
-        gm = cl.fit_gaussian_mixture(reduced, pcs, k, seed)
-        for name, labelled, labelled_sample in (
-                ("kmeans", km.assign(reduced, pcs), km.assign(sample, pcs)),
-                ("gmm", cl.soft_memberships(gm, reduced, pcs).join(reduced, "trip_id"),
-                 cl.soft_memberships(gm, sample, pcs).join(sample, "trip_id"))):
+    reduced = cl.project(scaled, zcols, mean, axes, n_comp, ["trip_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    sample = sm.fixed_size_sample(reduced, eval_size, seed, ["trip_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kmeans = cl.fit_kmeans_many(reduced, pcs, list(ks), seed, starts=10)
+
+        def mixture(k: int):
+            gm = cl.fit_gaussian_mixture(reduced, pcs, k, seed)
+            return (cl.soft_memberships(gm, reduced, pcs).select("trip_id", "cluster_id").join(reduced, "trip_id"),
+                    cl.soft_memberships(gm, sample, pcs).select("trip_id", "cluster_id").join(sample, "trip_id"))
+
+        def score(item):
+            name, k, labelled, labelled_sample = item
             _, sil = cl.silhouette_exact(labelled_sample, pcs)
             _, ch = cl.calinski_harabasz(labelled, pcs)
             _, db = cl.davies_bouldin(labelled, pcs)
-            rows.append((name, k, n_comp, sil, ch, db))
-    sample.unpersist()
+            return name, k, n_comp, sil, ch, db
+
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            mixtures = dict(zip(ks, pool.map(mixture, ks)))
+            items = []
+            for k in ks:
+                items.append(("kmeans", k, kmeans[k].assign(reduced, pcs), kmeans[k].assign(sample, pcs)))
+                items.append(("gmm", k, *mixtures[k]))
+            rows = list(pool.map(score, items))
+    finally:
+        sample.unpersist()
+        reduced.unpersist()
     return fact.sparkSession.createDataFrame(
         rows, "model string, k int, components int, silhouette double, calinski_harabasz double, davies_bouldin double")
 
