@@ -4,7 +4,8 @@ import pytest
 
 from frames import assert_same_rows, duck_connection
 from tripspark import jobs
-from tripspark.plans import dashboard, warehouse
+from tripspark.operators import clean, stats
+from tripspark.plans import dashboard, explore, insights, refresh, segments, warehouse
 
 CASES = {
     "clean_trips": warehouse.CLEANED_TRIPS_SQL,
@@ -23,6 +24,36 @@ CASES = {
     "weather_behavior_comparison": dashboard.WEATHER_BEHAVIOR_COMPARISON_SQL,
     "weather_tip_behavior": dashboard.WEATHER_TIP_BEHAVIOR_SQL,
     "filter_options": dashboard.FILTER_OPTIONS_SQL,
+    "explore_hourly_trips": explore.EXPLORE_HOURLY_TRIPS_SQL,
+    "explore_borough_trips": explore.EXPLORE_BOROUGH_TRIPS_SQL,
+    "explore_top10_zones": explore.EXPLORE_TOP10_ZONES_SQL,
+    "explore_tip_by_borough": explore.EXPLORE_TIP_BY_BOROUGH_SQL,
+    "explore_time_of_day": explore.EXPLORE_TIME_OF_DAY_SQL,
+    "explore_rush_split": explore.EXPLORE_RUSH_SPLIT_SQL,
+    "zone_map_stats": explore.ZONE_MAP_STATS_SQL,
+    "segment_profile": segments.SEGMENT_PROFILE_SQL,
+    "segment_borough_mix": segments.SEGMENT_BOROUGH_MIX_SQL,
+    "segment_hourly_pattern": segments.SEGMENT_HOURLY_PATTERN_SQL,
+    "segment_weather_pattern": segments.SEGMENT_WEATHER_PATTERN_SQL,
+    "segment_zone_dominance": segments.SEGMENT_ZONE_DOMINANCE_SQL,
+    "cluster_profile": segments.CLUSTER_PROFILE_SQL,
+    "zone_cluster_counts": segments.ZONE_CLUSTER_COUNTS_SQL,
+    "segment_options": segments.SEGMENT_OPTIONS_SQL,
+    "month_landing_report": refresh.MONTH_LANDING_REPORT_SQL,
+    "clean_audit": clean.CLEAN_AUDIT_SQL,
+    "null_counts": stats.NULL_COUNTS_SQL,
+    "duplicate_row_count": stats.DUPLICATE_ROW_COUNT_SQL,
+    "value_counts": stats.VALUE_COUNTS_SQL,
+    "numeric_describe": stats.NUMERIC_DESCRIBE_SQL,
+    "box_summary": stats.BOX_SUMMARY_SQL,
+    "zone_gini": insights.ZONE_GINI_SQL,
+    "hotspot_zone": insights.HOTSPOT_ZONE_SQL,
+    "volume_tip_contrast": insights.VOLUME_TIP_CONTRAST_SQL,
+    "borough_concentration": insights.BOROUGH_CONCENTRATION_SQL,
+    "peak_trough_hour": insights.PEAK_TROUGH_HOUR_SQL,
+    "weather_lift_vs_clear": insights.WEATHER_LIFT_VS_CLEAR_SQL,
+    "weather_tip_extremes": insights.WEATHER_TIP_EXTREMES_SQL,
+    "rush_deltas": insights.RUSH_DELTAS_SQL,
 }
 
 

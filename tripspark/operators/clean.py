@@ -108,3 +108,43 @@ def clean_audit(raw: DataFrame, cfg: CleaningConfig = CleaningConfig()) -> DataF
                     F.col("rows_failed").cast("bigint"),
                     round_half(F.try_divide(F.col("rows_failed") * 100.0, rows_in.cast("double")), 2)
                     .alias("removed_pct")))
+
+
+# Reference SQL (DuckDB dialect) of the audit over the raw trip table, for tests.
+CLEAN_AUDIT_SQL = """
+WITH f AS (
+  SELECT count(*) AS rows_in,
+    count(*) FILTER (WHERE NOT (tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+      AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL AND PULocationID IS NOT NULL
+      AND DOLocationID IS NOT NULL AND fare_amount IS NOT NULL AND tip_amount IS NOT NULL)) AS f1,
+    count(*) FILTER (WHERE NOT fare_amount > 0) AS f2,
+    count(*) FILTER (WHERE NOT trip_distance > 0) AS f3,
+    count(*) FILTER (WHERE NOT tip_amount >= 0) AS f4,
+    count(*) FILTER (WHERE NOT coalesce(total_amount > 0, false)) AS f5,
+    count(*) FILTER (WHERE NOT (passenger_count > 0 AND passenger_count <= 6)) AS f6,
+    count(*) FILTER (WHERE NOT tpep_dropoff_datetime > tpep_pickup_datetime) AS f7,
+    count(*) FILTER (WHERE NOT (tpep_pickup_datetime >= TIMESTAMP '2025-09-01'
+                                AND tpep_pickup_datetime < TIMESTAMP '2026-02-01')) AS f8,
+    count(*) FILTER (WHERE NOT (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) <= 18000000000)) AS f9,
+    count(*) FILTER (WHERE NOT trip_distance <= 100) AS f10,
+    count(*) FILTER (WHERE NOT (PULocationID BETWEEN 1 AND 263 AND DOLocationID BETWEEN 1 AND 263)) AS f11,
+    count(*) FILTER (WHERE NOT coalesce(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+      AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL AND PULocationID IS NOT NULL
+      AND DOLocationID IS NOT NULL AND fare_amount IS NOT NULL AND tip_amount IS NOT NULL AND fare_amount > 0
+      AND trip_distance > 0 AND tip_amount >= 0 AND total_amount > 0 AND passenger_count > 0 AND passenger_count <= 6
+      AND tpep_dropoff_datetime > tpep_pickup_datetime AND tpep_pickup_datetime >= TIMESTAMP '2025-09-01'
+      AND tpep_pickup_datetime < TIMESTAMP '2026-02-01'
+      AND epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) <= 18000000000 AND trip_distance <= 100
+      AND PULocationID BETWEEN 1 AND 263 AND DOLocationID BETWEEN 1 AND 263, false)) AS f12
+  FROM trip_records
+),
+rules AS (
+  SELECT * FROM (VALUES (1, 'not_null'), (2, 'fare_positive'), (3, 'distance_positive'), (4, 'tip_non_negative'),
+    (5, 'total_positive'), (6, 'passenger_range'), (7, 'dropoff_after_pickup'), (8, 'in_period'),
+    (9, 'duration_max'), (10, 'distance_max'), (11, 'zone_ids'), (12, 'all')) AS t(rule_order, rule)
+)
+SELECT rule_order, rule, rows_in,
+       [f1, f2, f3, f4, f5, f6, f7, f8, f9, f10, f11, f12][rule_order] AS rows_failed,
+       round([f1, f2, f3, f4, f5, f6, f7, f8, f9, f10, f11, f12][rule_order] * 100.0 / rows_in * 100) / 100
+         AS removed_pct
+FROM rules, f ORDER BY rule_order"""

@@ -7,6 +7,8 @@ only, so memory follows the number of distinct values, never the row count.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,33 +164,62 @@ def value_counts(df: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> D
             .orderBy("feature", F.col("count").desc(), F.col("value").asc_nulls_last()))
 
 
-def correlation_long(df: DataFrame, features: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered feature pair (self pairs included).
+def _pattern_sums(df: DataFrame, features: list[str]) -> DataFrame:
+    """Sufficient statistics per NULL pattern: count, sums and cross-product sums of the present values.
 
-    Each row is exploded into one (pair, x, y) entry per unordered pair where
-    both values are present, then grouped by pair with a partial aggregate:
-    the row stream grows by the pair count inside each task, but only one
-    small buffer per pair is shuffled. NULL when fewer than two rows or a
-    zero variance.
+    One grouped pass of plain sums; the number of groups is the number of
+    distinct NULL patterns (a handful), not the row count.
+    """
+    vals = [F.col(f).cast("double") for f in features]
+    present = [v.isNotNull() & ~F.isnan(v) for v in vals]
+    mask = sum((F.when(p, F.lit(1 << i)).otherwise(F.lit(0)) for i, p in enumerate(present)), F.lit(0))
+    zero = [F.when(p, v).otherwise(F.lit(0.0)) for p, v in zip(present, vals)]
+    cols = [mask.cast("long").alias("_mask")] + [z.alias(f"_v{i}") for i, z in enumerate(zero)]
+    d = len(features)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(f"_v{i}").alias(f"s{i}") for i in range(d)]
+    aggs += [F.sum(F.col(f"_v{i}") * F.col(f"_v{j}")).alias(f"p{i}_{j}") for i in range(d) for j in range(i, d)]
+    return df.select(*cols).groupBy("_mask").agg(*aggs)
+
+
+def correlation_long(df: DataFrame, features: list[str], max_patterns: int = 1 << 16) -> DataFrame:
+    """Pearson correlation of every ordered feature pair (self pairs included), pairwise-complete.
+
+    Each pair uses the rows where both values are present. Per NULL pattern
+    the rows are reduced to counts, sums and cross-product sums in one pass;
+    each pair then adds up the patterns where both of its features are
+    present. NULL when fewer than two such rows or a zero variance.
     """
     spark = df.sparkSession
-    cols = {f: F.col(f).cast("double") for f in features}
-    upper = [(i, j) for i in range(len(features)) for j in range(i, len(features))]
-    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), cols[features[i]].alias("x"),
-                                 cols[features[j]].alias("y")) for i, j in upper])
-    per_pair = (df.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-                .groupBy("i", "j")
-                .agg(F.covar_pop("x", "y").alias("cov"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
-                     F.count(F.lit(1)).alias("n")))
-    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    corr = F.col("cov") / F.sqrt(F.col("vx") * F.col("vy"))
-    value = F.when(defined, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(corr))
-    stats_ = per_pair.select("i", "j", value.alias("corr"))
-    grid = spark.createDataFrame(
-        [(a, b, fa, fb, min(a, b), max(a, b)) for a, fa in enumerate(features) for b, fb in enumerate(features)],
-        "_i int, _j int, feature_1 string, feature_2 string, lo int, hi int")
-    joined = grid.join(F.broadcast(stats_), (grid["lo"] == stats_["i"]) & (grid["hi"] == stats_["j"]), "left")
-    return joined.select("feature_1", "feature_2", "_i", "_j", "corr")
+    d = len(features)
+    patterns = _pattern_sums(df, features).limit(max_patterns + 1).collect()
+    if len(patterns) > max_patterns:
+        raise ValueError("too many NULL patterns for pairwise correlation")
+    rows = []
+    for i in range(d):
+        for j in range(d):
+            a, b = min(i, j), max(i, j)
+            n = sa = sb = saa = sbb = sab = 0.0
+            for r in patterns:
+                m = r["_mask"]
+                if (m >> a) & 1 and (m >> b) & 1:
+                    n += r["n"]
+                    sa += r[f"s{a}"]
+                    sb += r[f"s{b}"]
+                    saa += r[f"p{a}_{a}"]
+                    sbb += r[f"p{b}_{b}"]
+                    sab += r[f"p{a}_{b}"]
+            corr = None
+            if n >= 2:
+                ma, mb = sa / n, sb / n
+                va, vb = saa / n - ma * ma, sbb / n - mb * mb
+                cov = sab / n - ma * mb
+                tiny_a = 1e-12 * max(saa / n, 1e-300)
+                tiny_b = 1e-12 * max(sbb / n, 1e-300)
+                if va > tiny_a and vb > tiny_b:
+                    corr = 1.0 if i == j else max(-1.0, min(1.0, cov / math.sqrt(va * vb)))
+            rows.append((features[i], features[j], i, j, corr))
+    return spark.createDataFrame(rows, "feature_1 string, feature_2 string, _i int, _j int, corr double")
 
 
 def correlation_matrix(df: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -209,3 +240,50 @@ def correlation_ranking(df: DataFrame, features: list[str]) -> DataFrame:
     return (correlation_long(df, features).filter(F.col("_i") != F.col("_j"))
             .orderBy(F.col("corr").desc_nulls_last(), "_i", "_j").drop("_i", "_j"))
 
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+TRIP_RECORD_COLUMNS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+                       "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type",
+                       "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+                       "total_amount", "congestion_surcharge", "Airport_fee", "cbd_congestion_fee", "source_month"]
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, count(*) - count(\"{c}\") AS null_count, count(*) AS rows "
+    f"FROM trip_records" for i, c in enumerate(TRIP_RECORD_COLUMNS))
+
+DUPLICATE_ROW_COUNT_SQL = """
+WITH g AS (SELECT count(*) AS c FROM trip_records GROUP BY ALL_COLUMNS)
+SELECT CAST(sum(c) AS BIGINT) AS rows, CAST(coalesce(sum(c) FILTER (WHERE c > 1), 0) AS BIGINT) AS duplicated_rows,
+       count(*) AS distinct_rows, CAST(sum(c) - count(*) AS BIGINT) AS extra_copies FROM g""".replace(
+    "ALL_COLUMNS", ", ".join(f'"{c}"' for c in TRIP_RECORD_COLUMNS))
+
+
+def _blended_sql() -> str:
+    from tripspark.plans.warehouse import BLENDED_TRIPS_SQL_CTES
+    return BLENDED_TRIPS_SQL_CTES
+
+
+VALUE_COUNTS_SQL = _blended_sql() + ", long AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, CAST({f} AS VARCHAR) AS value FROM blended" for f in CATEGORICAL_FEATURES) + """)
+SELECT feature, value, count(*) AS count, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS share
+FROM long GROUP BY 1, 2"""
+
+NUMERIC_DESCRIBE_SQL = _blended_sql() + ", long AS (" + "\nUNION ALL\n".join(
+    f"SELECT {i} AS pos, '{f}' AS feature, CAST({f} AS DOUBLE) AS v FROM blended WHERE {f} IS NOT NULL"
+    for i, f in enumerate(NUMERIC_FEATURES)) + """)
+SELECT feature, count(*) AS n, min(v) AS min, max(v) AS max, avg(v) AS mean, stddev_samp(v) AS std,
+       count(DISTINCT v) AS distinct_values, quantile_cont(v, 0.1) AS p10, quantile_cont(v, 0.25) AS p25,
+       quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS p75, quantile_cont(v, 0.9) AS p90
+FROM long GROUP BY pos, feature ORDER BY pos"""
+
+BOX_SUMMARY_SQL = _blended_sql() + ", long AS (" + "\nUNION ALL\n".join(
+    f"SELECT {i} AS pos, '{f}' AS feature, CAST({f} AS DOUBLE) AS v FROM blended WHERE {f} IS NOT NULL"
+    for i, f in enumerate(NUMERIC_FEATURES)) + """),
+q AS (SELECT pos, feature, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM long GROUP BY 1, 2)
+SELECT q.feature, q1, median, q3, q3 - q1 AS iqr,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN long USING (pos, feature) GROUP BY q.pos, q.feature, q1, median, q3 ORDER BY q.pos"""

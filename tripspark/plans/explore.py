@@ -100,3 +100,43 @@ def approx_tip_quantiles_by_borough(fact: DataFrame, quantiles: list[float] = TI
     return (per.select("pickup_borough", "trips", F.inline(pairs))
             .select("pickup_borough", "q", "trips", F.col("value").cast("double"))
             .orderBy(F.col("pickup_borough").asc_nulls_last(), "q"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+def _fact_sql() -> str:
+    from tripspark.plans.warehouse import BLENDED_TRIPS_SQL_CTES
+    return BLENDED_TRIPS_SQL_CTES
+
+
+EXPLORE_HOURLY_TRIPS_SQL = _fact_sql() + """
+SELECT pickup_hour, count(*) AS trips FROM blended GROUP BY 1 ORDER BY pickup_hour NULLS LAST"""
+
+EXPLORE_BOROUGH_TRIPS_SQL = _fact_sql() + """
+SELECT pickup_borough, count(*) AS trips FROM blended WHERE pickup_borough IS NOT NULL
+GROUP BY 1 ORDER BY trips DESC, pickup_borough"""
+
+EXPLORE_TOP10_ZONES_SQL = _fact_sql() + """
+SELECT pickup_zone, count(*) AS trips FROM blended WHERE pickup_zone IS NOT NULL
+GROUP BY 1 ORDER BY trips DESC, pickup_zone LIMIT 10"""
+
+EXPLORE_TIP_BY_BOROUGH_SQL = _fact_sql() + """
+SELECT pickup_borough, round(avg(tip_rate_pct) * 10) / 10 AS avg_tip_rate,
+       round(avg(trip_duration_min) * 10) / 10 AS avg_duration
+FROM blended WHERE pickup_borough IS NOT NULL AND tip_rate_pct > 0
+GROUP BY 1 ORDER BY avg_tip_rate DESC, pickup_borough"""
+
+EXPLORE_TIME_OF_DAY_SQL = _fact_sql() + """
+SELECT time_of_day, count(*) AS trips, round(avg(tip_rate_pct) * 10) / 10 AS avg_tip_rate
+FROM blended WHERE time_of_day IS NOT NULL GROUP BY 1
+ORDER BY CASE time_of_day WHEN 'morning' THEN 1 WHEN 'afternoon' THEN 2 WHEN 'evening' THEN 3 ELSE 4 END, time_of_day"""
+
+EXPLORE_RUSH_SPLIT_SQL = _fact_sql() + """
+SELECT is_rush_hour, count(*) AS trips, round(avg(trip_duration_min) * 10) / 10 AS avg_duration,
+       round(avg(tip_rate_pct) * 10) / 10 AS avg_tip
+FROM blended GROUP BY 1"""
+
+ZONE_MAP_STATS_SQL = _fact_sql() + """
+SELECT pickup_location_id AS zone_id, pickup_zone AS zone_name, pickup_borough AS borough, count(*) AS trip_count,
+       round(avg(tip_rate_pct) * 100) / 100 AS avg_tip_rate, round(avg(trip_duration_min) * 100) / 100 AS avg_duration_min,
+       round(avg(trip_distance) * 100) / 100 AS avg_distance_mi, round(avg(avg_speed_mph) * 100) / 100 AS avg_speed_mph
+FROM blended WHERE pickup_location_id IS NOT NULL GROUP BY 1, 2, 3"""

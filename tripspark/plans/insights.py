@@ -178,3 +178,84 @@ def weather_tip_extremes(weather_tips: DataFrame) -> DataFrame:
                    F.max(F.when(F.col("_b") == 1, F.col("avg_tip_rate"))).alias("bottom_tip"),
                    F.count(F.lit(1)).alias("_n"))
     return out.filter(F.col("_n") > 0).drop("_n")
+
+
+# Reference SQL (DuckDB dialect) of the metrics with the default filter, over the raw tables, for tests.
+def _blended_sql() -> str:
+    from tripspark.plans.warehouse import BLENDED_TRIPS_SQL_CTES
+    return BLENDED_TRIPS_SQL_CTES + """,
+kept AS (SELECT * FROM blended WHERE pickup_hour BETWEEN 0 AND 23),
+zones AS (
+  SELECT pickup_location_id AS zone_id, pickup_zone AS zone_name, pickup_borough AS borough, count(*) AS trip_count,
+         round(avg(tip_rate_pct) * 100) / 100 AS avg_tip_rate
+  FROM kept GROUP BY 1, 2, 3
+)
+"""
+
+
+ZONE_GINI_SQL = _blended_sql() + """,
+ranked AS (SELECT CAST(trip_count AS DOUBLE) AS x, row_number() OVER (ORDER BY trip_count) AS i,
+                  row_number() OVER (ORDER BY trip_count DESC) AS d FROM zones),
+agg AS (SELECT count(*) AS n, sum(x) AS s, sum(i * x) AS ix, sum(x) FILTER (WHERE d <= 5) AS top5, max(x) AS top1
+        FROM ranked)
+SELECT n AS zones, least(greatest(2 * ix / (n * s) - (n + 1.0) / n, 0.0), 1.0) AS gini,
+       CASE WHEN least(greatest(2 * ix / (n * s) - (n + 1.0) / n, 0.0), 1.0) > 0.5 THEN 'high'
+            WHEN least(greatest(2 * ix / (n * s) - (n + 1.0) / n, 0.0), 1.0) > 0.3 THEN 'medium' ELSE 'low' END AS tone,
+       CASE WHEN n >= 5 THEN top5 ELSE top1 END * 100.0 / s AS top5_share_pct
+FROM agg WHERE n > 0 AND s > 0"""
+
+HOTSPOT_ZONE_SQL = _blended_sql() + """,
+med AS (SELECT quantile_cont(avg_tip_rate, 0.5) AS city_median_tip FROM zones)
+SELECT zone_id, zone_name, borough, trip_count, avg_tip_rate, city_median_tip,
+       coalesce(avg_tip_rate > city_median_tip, false) AS tips_above_median
+FROM (SELECT * FROM zones ORDER BY trip_count DESC, zone_id LIMIT 1), med"""
+
+VOLUME_TIP_CONTRAST_SQL = _blended_sql() + """,
+med AS (SELECT quantile_cont(avg_tip_rate, 0.5) AS median_tip FROM zones)
+SELECT zone_name, avg_tip_rate, median_tip,
+       CASE WHEN avg_tip_rate < median_tip THEN 'below' WHEN avg_tip_rate > median_tip THEN 'above' END AS relation
+FROM (SELECT * FROM zones ORDER BY trip_count DESC, zone_id LIMIT 1), med"""
+
+BOROUGH_CONCENTRATION_SQL = _blended_sql() + """,
+b AS (SELECT pickup_borough, count(*) AS trips FROM kept GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY trips DESC, pickup_borough NULLS LAST) AS rk, sum(trips) OVER () AS total
+      FROM b)
+SELECT max(pickup_borough) FILTER (WHERE rk = 1) AS dominant_borough,
+       max(trips) FILTER (WHERE rk = 1) * 100.0 / max(total) AS dominant_share_pct,
+       sum(trips) FILTER (WHERE rk <= 2) * 100.0 / max(total) AS top2_share_pct,
+       CASE WHEN max(trips) FILTER (WHERE rk = 1) * 100.0 / max(total) > 50 THEN 'high'
+            WHEN sum(trips) FILTER (WHERE rk <= 2) * 100.0 / max(total) > 65 THEN 'two_borough' ELSE 'none' END
+         AS concentration
+FROM r HAVING max(total) > 0"""
+
+PEAK_TROUGH_HOUR_SQL = _blended_sql() + """,
+h AS (SELECT pickup_hour, count(*) AS trips FROM kept GROUP BY 1)
+SELECT (SELECT pickup_hour FROM h ORDER BY trips DESC, pickup_hour LIMIT 1) AS peak_hour, max(trips) AS peak_trips,
+       (SELECT pickup_hour FROM h ORDER BY trips, pickup_hour LIMIT 1) AS trough_hour, min(trips) AS trough_trips,
+       min(trips) * 100.0 / max(trips) AS trough_pct_of_peak
+FROM h HAVING count(*) > 0"""
+
+WEATHER_LIFT_VS_CLEAR_SQL = _blended_sql() + """,
+w AS (SELECT weather_category, count(*) AS trips, count(DISTINCT pickup_hour_key) AS hours,
+             count(*) / count(DISTINCT pickup_hour_key) AS trips_per_hour FROM kept GROUP BY 1),
+c AS (SELECT max(trips_per_hour) FILTER (WHERE weather_category = 'clear') AS clear_tph FROM w)
+SELECT weather_category, trips, hours, trips_per_hour,
+       CASE WHEN weather_category = 'clear' THEN 0.0 ELSE trips_per_hour / clear_tph - 1 END AS trips_change_vs_clear,
+       CASE WHEN weather_category = 'clear' THEN 'flat' WHEN clear_tph IS NULL THEN NULL
+            WHEN trips_per_hour / clear_tph - 1 < -0.1 THEN 'down' WHEN trips_per_hour / clear_tph - 1 > 0.1 THEN 'up'
+            ELSE 'flat' END AS direction,
+       row_number() OVER (ORDER BY trips DESC, weather_category) = 1 AS is_dominant
+FROM w, c"""
+
+WEATHER_TIP_EXTREMES_SQL = _blended_sql() + """,
+w AS (SELECT weather_category, round(avg(tip_rate_pct) * 100) / 100 AS avg_tip_rate FROM kept GROUP BY 1)
+SELECT t.weather_category AS top_category, t.avg_tip_rate AS top_tip, b.weather_category AS bottom_category,
+       b.avg_tip_rate AS bottom_tip
+FROM (SELECT * FROM w ORDER BY avg_tip_rate DESC, weather_category LIMIT 1) t,
+     (SELECT * FROM w ORDER BY avg_tip_rate, weather_category LIMIT 1) b"""
+
+RUSH_DELTAS_SQL = _blended_sql() + """,
+r AS (SELECT is_rush_hour IS TRUE AS rush, round(avg(trip_duration_min) * 100) / 100 AS d,
+             round(avg(tip_rate_pct) * 100) / 100 AS t FROM kept GROUP BY 1)
+SELECT a.d - b.d AS duration_delta_min, a.t - b.t AS tip_delta_pct_points
+FROM r a, r b WHERE a.rush AND NOT b.rush"""

@@ -184,3 +184,24 @@ class WarehouseRefresh:
 def refresh_trip_warehouse(spark: SparkSession, tables: TripTables, output_root: str) -> DataFrame:
     refresh = WarehouseRefresh(spark, tables, output_root)
     return refresh.report(refresh.run())
+
+
+# Reference SQL (DuckDB dialect) of the per-month landing report over the raw trip table, for tests.
+MONTH_LANDING_REPORT_SQL = """
+WITH flagged AS (
+  SELECT source_month, tpep_pickup_datetime,
+         COALESCE(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL AND passenger_count IS NOT NULL
+           AND trip_distance IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+           AND fare_amount IS NOT NULL AND tip_amount IS NOT NULL
+           AND fare_amount > 0 AND trip_distance > 0 AND tip_amount >= 0 AND total_amount > 0
+           AND passenger_count > 0 AND passenger_count <= 6 AND tpep_dropoff_datetime > tpep_pickup_datetime
+           AND tpep_pickup_datetime >= TIMESTAMP '2025-09-01' AND tpep_pickup_datetime < TIMESTAMP '2026-02-01'
+           AND epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) <= 18000000000
+           AND trip_distance <= 100 AND PULocationID BETWEEN 1 AND 263 AND DOLocationID BETWEEN 1 AND 263, false)
+           AS kept
+  FROM trip_records
+)
+SELECT source_month, count(*) AS rows_landed, count(*) FILTER (WHERE kept) AS rows_clean,
+       round((count(*) - count(*) FILTER (WHERE kept)) * 100.0 / count(*) * 100) / 100 AS removed_pct,
+       count(*) FILTER (WHERE strftime(tpep_pickup_datetime, '%Y-%m') <> source_month) AS late_rows
+FROM flagged GROUP BY 1 ORDER BY 1"""

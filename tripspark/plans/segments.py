@@ -183,3 +183,71 @@ def segment_map_rows(dominance: DataFrame) -> DataFrame:
                             F.col("customer_segment").alias("dominant_segment"),
                             "dominant_segment_trips", "zone_total_trips", "dominant_share_pct")
 
+
+
+# Reference SQL (DuckDB dialect) over the raw tables with the distance-band segments, for tests.
+def _segmented_sql() -> str:
+    from tripspark.plans.warehouse import BLENDED_TRIPS_SQL_CTES
+    return BLENDED_TRIPS_SQL_CTES + """,
+segmented AS (
+  SELECT *, CAST(CASE WHEN trip_distance < 2 THEN 0 WHEN trip_distance < 8 THEN 1 ELSE 2 END AS INTEGER) AS cluster_id,
+         CASE WHEN trip_distance < 2 THEN 'Short Daily Commute' WHEN trip_distance < 8 THEN 'Mid-Range Travel'
+              ELSE 'Long-Distance / Airport' END AS customer_segment
+  FROM blended
+),
+kept AS (SELECT * FROM segmented WHERE pickup_hour BETWEEN 0 AND 23)
+"""
+
+
+SEGMENT_PROFILE_SQL = _segmented_sql() + """
+SELECT cluster_id, customer_segment, count(*) AS trips,
+       round(avg(trip_distance) * 100) / 100 AS avg_trip_distance,
+       round(avg(trip_duration_min) * 100) / 100 AS avg_trip_duration_min,
+       round(avg(tip_rate_pct) * 100) / 100 AS avg_tip_rate_pct,
+       round(avg(avg_speed_mph) * 100) / 100 AS avg_speed_mph,
+       round(avg(CASE WHEN is_rush_hour THEN 1.0 ELSE 0.0 END) * 1000) / 1000 AS rush_hour_ratio,
+       round(avg(CASE WHEN is_weekend THEN 1.0 ELSE 0.0 END) * 1000) / 1000 AS weekend_ratio
+FROM kept GROUP BY 1, 2 ORDER BY trips DESC"""
+
+SEGMENT_BOROUGH_MIX_SQL = _segmented_sql() + """
+SELECT cluster_id, customer_segment, pickup_borough, count(*) AS trips FROM kept GROUP BY 1, 2, 3"""
+
+SEGMENT_HOURLY_PATTERN_SQL = _segmented_sql() + """
+SELECT cluster_id, customer_segment, pickup_hour, count(*) AS trips FROM kept GROUP BY 1, 2, 3"""
+
+SEGMENT_WEATHER_PATTERN_SQL = _segmented_sql() + """
+SELECT cluster_id, customer_segment, weather_category, count(*) AS trips,
+       round(avg(tip_rate_pct) * 100) / 100 AS avg_tip_rate_pct,
+       round(avg(trip_duration_min) * 100) / 100 AS avg_trip_duration_min
+FROM kept GROUP BY 1, 2, 3"""
+
+SEGMENT_ZONE_DOMINANCE_SQL = _segmented_sql() + """,
+counts AS (
+  SELECT pickup_location_id AS zone_id, pickup_zone AS zone_name, pickup_borough AS borough, cluster_id,
+         customer_segment, count(*) AS trips
+  FROM kept GROUP BY 1, 2, 3, 4, 5
+),
+ranked AS (
+  SELECT *, sum(trips) OVER (PARTITION BY zone_id) AS zone_total_trips,
+         row_number() OVER (PARTITION BY zone_id ORDER BY trips DESC, cluster_id) AS rk
+  FROM counts
+)
+SELECT zone_id, zone_name, borough, cluster_id, customer_segment, trips AS dominant_segment_trips,
+       CAST(zone_total_trips AS BIGINT) AS zone_total_trips,
+       round(trips * 100.0 / zone_total_trips * 100) / 100 AS dominant_share_pct
+FROM ranked WHERE rk = 1 ORDER BY zone_total_trips DESC, zone_id LIMIT 20"""
+
+CLUSTER_PROFILE_SQL = _segmented_sql() + """
+SELECT cluster_id, count(*) AS trips, round(avg(trip_distance) * 100) / 100 AS avg_distance,
+       round(avg(trip_duration_min) * 100) / 100 AS avg_duration_min,
+       round(avg(tip_rate_pct) * 100) / 100 AS avg_tip_rate_pct, round(avg(fare_amount) * 100) / 100 AS avg_fare
+FROM segmented GROUP BY 1 ORDER BY cluster_id"""
+
+ZONE_CLUSTER_COUNTS_SQL = _segmented_sql() + """
+SELECT pickup_zone, cluster_id, count(*) AS trips FROM segmented GROUP BY 1, 2"""
+
+SEGMENT_OPTIONS_SQL = _segmented_sql() + """
+SELECT 1 AS position, 'Semua Segmen' AS value
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY min(cluster_id), customer_segment) + 1 AS INTEGER), customer_segment
+FROM segmented WHERE customer_segment IS NOT NULL GROUP BY customer_segment"""
