@@ -64,7 +64,9 @@ def weather_match_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.filter_trips(warehouse(spark, folder).fact_trips_weather(), DEFAULT_FILTER, use_weather=True)
+    kept = dashboard.filter_trips(warehouse(spark, folder).fact_trips_weather(), DEFAULT_FILTER, use_weather=True)
+    return modeling.with_listed_first(kept, ["trip_id", "pickup_borough", "pickup_hour", "pickup_day_of_week",
+                                             "is_rush_hour", "is_weekend", "weather_category"])
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +256,8 @@ def segment_behavior_class(spark: SparkSession, folder: str) -> DataFrame:
 def label_segments(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.functions.categories import distance_band_cluster
     fact = warehouse(spark, folder).fact_trips_weather()
-    return segments.label_segments(fact.withColumn("cluster_id", distance_band_cluster("trip_distance")))
+    labelled = segments.label_segments(fact.withColumn("cluster_id", distance_band_cluster("trip_distance")))
+    return modeling.with_listed_first(labelled, ["trip_id", "cluster_id", "customer_segment"])
 
 
 # --- profiling --------------------------------------------------------------------------------
