@@ -62,3 +62,15 @@ def test_stream_restart_neither_repeats_nor_loses(spark, sf0001):
     landed = read_landed_stream_output(spark, os.path.join(root, "landed"))
     assert landed.count() == trips.count()
     assert landed.exceptAll(trips.select(*landed.columns)).count() == 0
+
+
+def test_resolver_skips_tables_missing_columns(spark, sf0001):
+    from tripspark.sources.tables import resolve_table
+    root = tempfile.mkdtemp(prefix="resolve-test-")
+    spark.createDataFrame([(1, 2.0)], "trip_id bigint, tip_rate_pct double").write.parquet(f"{root}/base")
+    spark.createDataFrame([(1, 2.0, 0)], "trip_id bigint, tip_rate_pct double, cluster_id int") \
+        .write.parquet(f"{root}/segmented")
+    got = resolve_table(spark, [f"{root}/missing", f"{root}/base", f"{root}/segmented"], ["cluster_id"])
+    assert "cluster_id" in got.columns
+    assert resolve_table(spark, [f"{root}/base", f"{root}/segmented"], ["tip_rate_pct"]).columns == \
+        ["trip_id", "tip_rate_pct"]

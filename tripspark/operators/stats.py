@@ -287,3 +287,9 @@ SELECT q.feature, q1, median, q3, q3 - q1 AS iqr,
        max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
        count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
 FROM q JOIN long USING (pos, feature) GROUP BY q.pos, q.feature, q1, median, q3 ORDER BY q.pos"""
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns of a frame, in schema order."""
+    from pyspark.sql.types import NumericType
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]

@@ -42,3 +42,24 @@ class TripTables:
     @cached_property
     def dashboard_requests(self) -> DataFrame:
         return self.spark.read.parquet(self.path("dashboard_requests"))
+
+
+def resolve_table(spark: SparkSession, candidates: list[str], required_columns: list[str]) -> DataFrame:
+    """The first candidate Parquet table that exists and holds every required column.
+
+    Dashboards prefer richer artifacts (segmented trips, then the weather
+    fact, then the plain fact); a candidate that exists but lacks a needed
+    column is skipped rather than failing later in a query.
+    """
+    missing = {}
+    for path in candidates:
+        try:
+            df = spark.read.parquet(path)
+        except Exception as exc:  # absent or unreadable candidate
+            missing[path] = type(exc).__name__
+            continue
+        lacking = [c for c in required_columns if c not in df.columns]
+        if not lacking:
+            return df
+        missing[path] = f"lacks {lacking}"
+    raise FileNotFoundError(f"no table with columns {required_columns}: {missing}")
