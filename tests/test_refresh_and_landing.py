@@ -74,3 +74,18 @@ def test_resolver_skips_tables_missing_columns(spark, sf0001):
     assert "cluster_id" in got.columns
     assert resolve_table(spark, [f"{root}/base", f"{root}/segmented"], ["tip_rate_pct"]).columns == \
         ["trip_id", "tip_rate_pct"]
+
+
+def test_unreadable_month_is_skipped_and_reported(spark, sf0001):
+    from tripspark.sources.trips import land_trip_months
+    root = tempfile.mkdtemp(prefix="months-test-")
+    trips = TripTables(spark, sf0001).trip_records
+    good = f"{root}/good"
+    trips.filter(F.col("source_month") == "2025-09").write.parquet(good)
+    bad = os.path.join(root, "bad.parquet")
+    with open(bad, "w") as fh:
+        fh.write("made-up corrupt file for the test, not Parquet")
+    report = land_trip_months(spark, {"2025-09": good, "2025-10": bad}, f"{root}/landed")
+    assert list(report.landed) == ["2025-09"] and "2025-10" in report.unreadable
+    again = land_trip_months(spark, {"2025-09": good}, f"{root}/landed")
+    assert again.skipped_existing == ["2025-09"] and not again.landed
