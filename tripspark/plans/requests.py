@@ -9,9 +9,9 @@ a filter is answered per cell in constant time.
 
 The cells are bounded by zones x 7 days x weather categories, whatever the
 trip count, and are broadcast. Requests are reduced to
-their distinct filter signatures (most use the defaults), each signature is
-matched against the cells once, and the answers are joined back to every
-request sharing it.
+their distinct filter signatures (most use the defaults); each signature is
+expanded to the (day, weather) keys it allows and hash-joined with the cells
+once, and the answers are joined back to every request sharing it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripspark.functions.calendar import DAY_LABELS
+from tripspark.functions.categories import WEATHER_CATEGORIES
 from tripspark.functions.numeric import round_half
 from tripspark.operators.filters import (ALL, ALL_DAYS, DEFAULT_HOURS, NON_RUSH_ONLY, RUSH_ONLY, WEEKDAYS_ONLY,
                                          WEEKEND_ONLY)
@@ -135,31 +136,43 @@ def _filtered(prefix: Column) -> Column:
             + F.col("_w_rush") * (_range(prefix, 1) + _range(prefix, 2)))
 
 
-def _cell_matches(sig: Column) -> Column:
-    """Conditions that depend on the cell's zone, day and weather (NULL values never match a list)."""
-    return (F.coalesce(sig["boroughs"].isNull() | F.array_contains(sig["boroughs"], F.col("pickup_borough")),
-                       F.lit(False))
-            & (sig["weekend"].isNull() | (F.col("pickup_day_of_week").isin(0, 6) == sig["weekend"]))
-            & F.coalesce(sig["days"].isNull() | F.array_contains(sig["days"], F.col("pickup_day_of_week")),
-                         F.lit(False))
-            & F.coalesce(sig["weather"].isNull() | F.array_contains(sig["weather"], F.col("weather_category")),
-                         F.lit(False))
-            & (sig["hour_lo"] <= sig["hour_hi"]))
+def _allowed_keys(signatures: DataFrame) -> DataFrame:
+    """Each signature expanded to the (day of week, weather category) keys its filter allows.
+
+    At most 7 x 5 rows per signature: days come from its day list and weekend
+    mode, weather categories from its weather list (all five categories the
+    blend produces when there is no weather condition).
+    """
+    sig = F.col("sig")
+    every_day = F.sequence(F.lit(0), F.lit(6)).cast("array<bigint>")
+    days = F.coalesce(sig["days"], every_day)
+    days = F.filter(days, lambda d: sig["weekend"].isNull() | (d.isin(0, 6) == sig["weekend"]))
+    every_weather = F.array(*[F.lit(c) for c in WEATHER_CATEGORIES])
+    weather = F.coalesce(sig["weather"], every_weather)
+    return (signatures.filter(sig["hour_lo"] <= sig["hour_hi"])
+            .select("sig", F.explode(days).alias("pickup_day_of_week"))
+            .select("sig", "pickup_day_of_week", F.explode(weather).alias("weather_category")))
 
 
 def zone_answers(signatures: DataFrame, trips: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
-    """Per (signature, pickup zone id / name / borough): the measures of the trips the filter keeps."""
+    """Per (signature, pickup zone id / name / borough): the measures of the trips the filter keeps.
+
+    Signatures are expanded to the (day, weather) keys they allow and
+    hash-joined with the cells on those keys; the borough list is checked on
+    the joined rows.
+    """
     # Cells are bounded by construction: distinct pickup zone ids x 7 days x 5 weather categories
     # (9,205 rows for the 263 valid zone ids), independent of the trip count.
     cells = F.broadcast(hour_cells(trips).select(*CELL_KEYS, *measures))
-    # Signatures are few bytes each, so adaptive execution would pack them into one partition and run
-    # every cell comparison in a single task; spread them over all cores instead.
-    spread = signatures.repartition(signatures.sparkSession.sparkContext.defaultParallelism * 2)
-    matched = spread.join(cells, _cell_matches(F.col("sig")), "inner")
-    keys = ["sig", "pickup_location_id", "pickup_zone", "pickup_borough"]
-    terms = matched.select(*keys, *measures, *_pair_terms(F.col("sig")))
-    per_cell = terms.select(*keys, *[_filtered(F.col(m)).alias(m) for m in measures])
-    return (per_cell.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    keys = _allowed_keys(signatures)
+    sig = F.col("sig")
+    borough_ok = F.coalesce(sig["boroughs"].isNull() | F.array_contains(sig["boroughs"], F.col("pickup_borough")),
+                            F.lit(False))
+    matched = keys.join(cells, ["pickup_day_of_week", "weather_category"]).filter(borough_ok)
+    group = ["sig", "pickup_location_id", "pickup_zone", "pickup_borough"]
+    terms = matched.select(*group, *measures, *_pair_terms(sig))
+    per_cell = terms.select(*group, *[_filtered(F.col(m)).alias(m) for m in measures])
+    return (per_cell.groupBy(*group).agg(*[F.sum(m).alias(m) for m in measures])
             .filter(F.col("n") > 0))
 
 
