@@ -24,6 +24,7 @@ CASES = {
     "weather_behavior_comparison": dashboard.WEATHER_BEHAVIOR_COMPARISON_SQL,
     "weather_tip_behavior": dashboard.WEATHER_TIP_BEHAVIOR_SQL,
     "filter_options": dashboard.FILTER_OPTIONS_SQL,
+    "borough_flow_matrix": dashboard.BOROUGH_FLOW_MATRIX_SQL,
     "explore_hourly_trips": explore.EXPLORE_HOURLY_TRIPS_SQL,
     "explore_borough_trips": explore.EXPLORE_BOROUGH_TRIPS_SQL,
     "explore_top10_zones": explore.EXPLORE_TOP10_ZONES_SQL,

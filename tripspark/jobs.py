@@ -462,3 +462,7 @@ def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
     labelled = dbscan(cluster_features(_fact(spark, folder)), SEGMENT_FEATURES, eps=0.05, min_pts=50)
     logging.getLogger(__name__).info("density clusters: %s", density_report(labelled))
     return labelled
+
+
+def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.borough_flow_matrix(warehouse(spark, folder).trips())

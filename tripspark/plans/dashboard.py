@@ -251,3 +251,28 @@ UNION ALL SELECT 'day', 1, 'Semua'
 UNION ALL SELECT 'day', CAST(row_number() OVER (ORDER BY (d + 6) % 7) + 1 AS INTEGER),
   ['Minggu', 'Senin', 'Selasa', 'Rabu', 'Kamis', 'Jumat', 'Sabtu'][d + 1]
   FROM (SELECT DISTINCT pickup_day_of_week AS d FROM blended WHERE pickup_day_of_week IS NOT NULL)"""
+
+
+def borough_flow_matrix(trips: DataFrame, trip_filter: TripFilter | None = None) -> DataFrame:
+    """Origin-destination view: trips, mean duration and tip rate per (pickup borough, dropoff borough).
+
+    share_of_origin_pct is the pair's share of all trips leaving the pickup
+    borough. One grouped aggregate, then a window over the (few) pairs of
+    each origin borough.
+    """
+    from pyspark.sql import Window
+    pairs = (_kept(trips, trip_filter, False).groupBy("pickup_borough", "dropoff_borough")
+             .agg(F.count(F.lit(1)).alias("trips"),
+                  avg_rounded("trip_duration_min").alias("avg_duration_min"),
+                  avg_rounded("tip_rate_pct").alias("avg_tip_rate")))
+    origin = Window.partitionBy("pickup_borough")
+    return (pairs.withColumn("share_of_origin_pct", F.col("trips") * 100.0 / F.sum("trips").over(origin))
+            .orderBy(F.col("trips").desc(), F.col("pickup_borough").asc_nulls_last(),
+                     F.col("dropoff_borough").asc_nulls_last()))
+
+
+BOROUGH_FLOW_MATRIX_SQL = _fact_sql() + f"""
+SELECT pickup_borough, dropoff_borough, count(*) AS trips, {_r2('trip_duration_min')} AS avg_duration_min,
+       {_r2('tip_rate_pct')} AS avg_tip_rate,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY pickup_borough) AS share_of_origin_pct
+FROM blended {_DEFAULT_KEEP} GROUP BY 1, 2"""

@@ -150,26 +150,45 @@ def _allowed_keys(signatures: DataFrame) -> DataFrame:
     every_weather = F.array(*[F.lit(c) for c in WEATHER_CATEGORIES])
     weather = F.coalesce(sig["weather"], every_weather)
     return (signatures.filter(sig["hour_lo"] <= sig["hour_hi"])
-            .select("sig", F.explode(days).alias("pickup_day_of_week"))
-            .select("sig", "pickup_day_of_week", F.explode(weather).alias("weather_category")))
+            .select("sig", "sig_key", F.explode(days).alias("pickup_day_of_week"))
+            .select("sig", "sig_key", "pickup_day_of_week", F.explode(weather).alias("weather_category")))
+
+
+def _signature_keys(signatures: DataFrame) -> DataFrame:
+    """Distinct signatures with a compact ``sig_key`` for grouping.
+
+    The key is a 64-bit hash of the signature; it is used only after checking
+    that no two distinct signatures share it, otherwise the signature itself
+    is the key (exact either way).
+    """
+    distinct = signatures.select("sig").distinct()
+    hashed = distinct.withColumn("sig_key", F.xxhash64("sig"))
+    counts = hashed.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("sig_key").alias("k")).first()
+    if counts["n"] == counts["k"]:
+        return hashed
+    return distinct.withColumn("sig_key", F.col("sig"))
 
 
 def zone_answers(signatures: DataFrame, trips: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
-    """Per (signature, pickup zone id / name / borough): the measures of the trips the filter keeps.
+    """Per (signature key, pickup zone id / name / borough): the measures of the trips the filter keeps.
 
     Signatures are expanded to the (day, weather) keys they allow and
     hash-joined with the cells on those keys; the borough list is checked on
-    the joined rows.
+    the joined rows. Returns ``sig_key`` plus the measures; join it back with
+    :func:`_signature_keys` to reach the signature.
     """
     # Cells are bounded by construction: distinct pickup zone ids x 7 days x 5 weather categories
     # (9,205 rows for the 263 valid zone ids), independent of the trip count.
     cells = F.broadcast(hour_cells(trips).select(*CELL_KEYS, *measures))
     keys = _allowed_keys(signatures)
+    # The expanded keys are few bytes each; adaptive execution would pack them into one partition and
+    # run every cell match in one task, so they are spread over all cores.
+    keys = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism * 2)
     sig = F.col("sig")
     borough_ok = F.coalesce(sig["boroughs"].isNull() | F.array_contains(sig["boroughs"], F.col("pickup_borough")),
                             F.lit(False))
     matched = keys.join(cells, ["pickup_day_of_week", "weather_category"]).filter(borough_ok)
-    group = ["sig", "pickup_location_id", "pickup_zone", "pickup_borough"]
+    group = ["sig_key", "pickup_location_id", "pickup_zone", "pickup_borough"]
     terms = matched.select(*group, *measures, *_pair_terms(sig))
     per_cell = terms.select(*group, *[_filtered(F.col(m)).alias(m) for m in measures])
     return (per_cell.groupBy(*group).agg(*[F.sum(m).alias(m) for m in measures])
@@ -183,11 +202,12 @@ def _mean(s: str, c: str) -> Column:
 def dashboard_request_kpis(requests: DataFrame, trips: DataFrame) -> DataFrame:
     """One row per request: trips, rounded means and distinct pickup zones of the trips its filter keeps."""
     reqs = request_signatures(requests).select("request_id", "sig")
-    answers = zone_answers(reqs.select("sig").distinct(), trips)
-    per_sig = answers.groupBy("sig").agg(
+    sigs = _signature_keys(reqs)
+    answers = zone_answers(sigs, trips)
+    per_sig = answers.groupBy("sig_key").agg(
         *[F.sum(m).alias(m) for m in MEASURES],
         F.countDistinct("pickup_location_id").alias("zones"))
-    return (reqs.join(per_sig, "sig", "left")
+    return (reqs.join(sigs, "sig").join(per_sig, "sig_key", "left")
             .select("request_id", F.coalesce(F.col("n"), F.lit(0.0)).cast("bigint").alias("total_trips"),
                     _mean("s_dist", "c_dist").alias("avg_trip_distance"),
                     _mean("s_dur", "c_dur").alias("avg_trip_duration_min"),
@@ -203,18 +223,19 @@ def dashboard_request_top_zones(requests: DataFrame, trips: DataFrame, default_l
         F.when(F.upper(F.col("sort_dir")) == "ASC", F.lit("ASC")).otherwise(F.lit("DESC")).alias("dir"),
         F.coalesce(F.col("top_n"), F.lit(default_limit)).alias("top_n"))
     wanted = reqs.filter(F.col("top_n") > 0)
-    groups = (zone_answers(wanted.select("sig").distinct(), trips, ["n", "s_tip", "c_tip", "s_dur", "c_dur"])
-              .groupBy("sig", "pickup_zone", "pickup_borough")
+    sigs = _signature_keys(wanted)
+    groups = (zone_answers(sigs, trips, ["n", "s_tip", "c_tip", "s_dur", "c_dur"])
+              .groupBy("sig_key", "pickup_zone", "pickup_borough")
               .agg(*[F.sum(m).alias(m) for m in ["n", "s_tip", "c_tip", "s_dur", "c_dur"]]))
     ties = [F.col("pickup_zone").asc_nulls_last(), F.col("pickup_borough").asc_nulls_last()]
-    per_sig = Window.partitionBy("sig")
+    per_sig = Window.partitionBy("sig_key")
     ranked = groups.select(
-        "sig", "pickup_zone", "pickup_borough", F.col("n").cast("bigint").alias("trips"),
+        "sig_key", "pickup_zone", "pickup_borough", F.col("n").cast("bigint").alias("trips"),
         _mean("s_tip", "c_tip").alias("avg_tip_rate"), _mean("s_dur", "c_dur").alias("avg_duration_min"),
         F.row_number().over(per_sig.orderBy(F.col("n").desc(), *ties)).alias("_rank_desc"),
         F.row_number().over(per_sig.orderBy(F.col("n").asc(), *ties)).alias("_rank_asc"))
     # A signature has at most one group per (zone, borough), so each request joins a bounded set.
-    answered = wanted.join(ranked, "sig", "inner")
+    answered = wanted.join(sigs, "sig").join(ranked, "sig_key", "inner")
     rank = F.when(F.col("dir") == "ASC", F.col("_rank_asc")).otherwise(F.col("_rank_desc"))
     return (answered.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= F.col("top_n"))
             .select("request_id", "rank", "pickup_zone", "pickup_borough", "trips", "avg_tip_rate",
