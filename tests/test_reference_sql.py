@@ -5,7 +5,7 @@ import pytest
 from frames import assert_same_rows, duck_connection
 from tripspark import jobs
 from tripspark.operators import clean, stats
-from tripspark.plans import dashboard, explore, insights, refresh, segments, warehouse
+from tripspark.plans import dashboard, explore, geo, insights, refresh, segments, warehouse
 
 CASES = {
     "clean_trips": warehouse.CLEANED_TRIPS_SQL,
@@ -55,6 +55,12 @@ CASES = {
     "weather_lift_vs_clear": insights.WEATHER_LIFT_VS_CLEAR_SQL,
     "weather_tip_extremes": insights.WEATHER_TIP_EXTREMES_SQL,
     "rush_deltas": insights.RUSH_DELTAS_SQL,
+    "segment_kpis": segments.SEGMENT_KPIS_SQL,
+    "segment_ranges": segments.SEGMENT_RANGES_SQL,
+    "segment_behavior_class": segments.SEGMENT_BEHAVIOR_CLASS_SQL,
+    "metric_value_range": geo.METRIC_VALUE_RANGE_SQL,
+    "weather_match_audit": warehouse.WEATHER_MATCH_AUDIT_SQL,
+    "fixed_bin_histogram": stats.FIXED_BIN_HISTOGRAM_SQL,
 }
 
 

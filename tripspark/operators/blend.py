@@ -39,3 +39,4 @@ def weather_match_audit(blended: DataFrame, weather_hourly: DataFrame) -> DataFr
         .cast("bigint").alias("matched_trips"),
     ).select(F.lit(None).cast("timestamp_ntz").alias("pickup_hour_key"), "trips", "matched_trips")
     return missing.unionByName(summary)
+

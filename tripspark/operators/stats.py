@@ -293,3 +293,15 @@ def numeric_columns(df: DataFrame) -> list[str]:
     """Names of the numeric columns of a frame, in schema order."""
     from pyspark.sql.types import NumericType
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+
+FIXED_BIN_HISTOGRAM_SQL = _blended_sql() + """,
+vals AS (SELECT trip_distance AS v FROM blended WHERE trip_distance IS NOT NULL AND trip_distance < 20),
+b AS (SELECT min(v) AS m, max(v) AS mx, (max(v) - min(v)) / 50 AS w FROM vals),
+counted AS (
+  SELECT CAST(CASE WHEN w = 0 THEN 0 ELSE least(floor((v - m) / w), 49) END AS INTEGER) AS bin, count(*) AS c
+  FROM vals, b GROUP BY 1
+)
+SELECT CAST(g.bin AS INTEGER) AS bin, m + g.bin * w AS lo, m + g.bin * w + w AS hi,
+       CAST(coalesce(c, 0) AS BIGINT) AS count
+FROM (SELECT range AS bin FROM range(50)) g CROSS JOIN b LEFT JOIN counted USING (bin)
+WHERE (SELECT count(*) FROM vals) > 0 ORDER BY bin"""

@@ -109,3 +109,16 @@ def feature_collection_text(payload: DataFrame, property_cols: list[str]) -> Dat
 
 def write_feature_collection(payload: DataFrame, property_cols: list[str], path: str) -> None:
     feature_collection_text(payload, property_cols).coalesce(1).write.mode("overwrite").text(path)
+
+
+# Reference SQL (DuckDB dialect) with the default filter over the raw tables, for tests.
+def _blended_sql() -> str:
+    from tripspark.plans.warehouse import BLENDED_TRIPS_SQL_CTES
+    return BLENDED_TRIPS_SQL_CTES
+
+
+METRIC_VALUE_RANGE_SQL = _blended_sql() + """,
+zones AS (SELECT pickup_location_id, pickup_zone, pickup_borough, count(*) AS trip_count
+          FROM blended WHERE pickup_hour BETWEEN 0 AND 23 GROUP BY 1, 2, 3)
+SELECT 'trip_count' AS metric, CAST(min(trip_count) AS DOUBLE) AS vmin, CAST(max(trip_count) AS DOUBLE) AS vmax
+FROM zones"""

@@ -251,3 +251,35 @@ SELECT 1 AS position, 'Semua Segmen' AS value
 UNION ALL
 SELECT CAST(row_number() OVER (ORDER BY min(cluster_id), customer_segment) + 1 AS INTEGER), customer_segment
 FROM segmented WHERE customer_segment IS NOT NULL GROUP BY customer_segment"""
+
+_PROFILE_CTE = """,
+profile AS (
+  SELECT cluster_id, customer_segment, count(*) AS trips,
+         round(avg(trip_distance) * 100) / 100 AS avg_trip_distance,
+         round(avg(trip_duration_min) * 100) / 100 AS avg_trip_duration_min,
+         round(avg(tip_rate_pct) * 100) / 100 AS avg_tip_rate_pct,
+         round(avg(CASE WHEN is_rush_hour THEN 1.0 ELSE 0.0 END) * 1000) / 1000 AS rush_hour_ratio,
+         round(avg(CASE WHEN is_weekend THEN 1.0 ELSE 0.0 END) * 1000) / 1000 AS weekend_ratio
+  FROM kept GROUP BY 1, 2
+)
+"""
+
+SEGMENT_KPIS_SQL = _segmented_sql() + _PROFILE_CTE + """
+SELECT CAST(sum(trips) AS BIGINT) AS total_trips, count(DISTINCT customer_segment) AS active_segments,
+       (SELECT customer_segment FROM profile ORDER BY trips DESC, cluster_id LIMIT 1) AS dominant_segment,
+       avg(avg_tip_rate_pct) AS avg_segment_tip_pct
+FROM profile HAVING count(*) > 0"""
+
+SEGMENT_RANGES_SQL = _segmented_sql() + _PROFILE_CTE + """
+SELECT min(avg_trip_distance) AS distance_min, max(avg_trip_distance) AS distance_max,
+       min(avg_trip_duration_min) AS duration_min, max(avg_trip_duration_min) AS duration_max,
+       min(avg_tip_rate_pct) AS tip_min, max(avg_tip_rate_pct) AS tip_max
+FROM profile HAVING count(*) > 0"""
+
+SEGMENT_BEHAVIOR_CLASS_SQL = _segmented_sql() + _PROFILE_CTE + """
+SELECT cluster_id, customer_segment,
+       CASE WHEN coalesce(avg_trip_distance, 0) >= 8 AND coalesce(avg_tip_rate_pct, 0) <= 8 THEN 'long_haul'
+            WHEN coalesce(avg_trip_distance, 0) <= 2 AND coalesce(avg_tip_rate_pct, 0) >= 18 THEN 'urban_high_value'
+            WHEN coalesce(weekend_ratio, 0) >= 0.30 THEN 'leisure'
+            WHEN coalesce(rush_hour_ratio, 0) >= 0.25 THEN 'commuter' ELSE 'mixed' END AS behavior_class
+FROM profile ORDER BY cluster_id"""

@@ -181,3 +181,10 @@ WEATHER_HOURLY_SQL = BLENDED_TRIPS_SQL_CTES + "SELECT * FROM weather"
 BLENDED_TRIPS_SQL = BLENDED_TRIPS_SQL_CTES + "SELECT * FROM blended"
 DIM_ZONES_SQL = ("SELECT CAST(LocationID AS INTEGER) AS zone_id, Zone AS zone_name, Borough AS borough, service_zone "
                  "FROM zone_lookup ORDER BY zone_id")
+
+WEATHER_MATCH_AUDIT_SQL = BLENDED_TRIPS_SQL_CTES + """,
+flagged AS (SELECT pickup_hour_key, pickup_hour_key IN (SELECT datetime FROM weather) AS matched FROM blended)
+SELECT pickup_hour_key, count(*) AS trips, CAST(NULL AS BIGINT) AS matched_trips
+FROM flagged WHERE NOT matched GROUP BY 1
+UNION ALL
+SELECT CAST(NULL AS TIMESTAMP), count(*) FILTER (WHERE NOT matched), count(*) FILTER (WHERE matched) FROM flagged"""
