@@ -61,6 +61,10 @@ CASES = {
     "metric_value_range": geo.METRIC_VALUE_RANGE_SQL,
     "weather_match_audit": warehouse.WEATHER_MATCH_AUDIT_SQL,
     "fixed_bin_histogram": stats.FIXED_BIN_HISTOGRAM_SQL,
+    "tip_anomaly_zone": insights.TIP_ANOMALY_ZONE_SQL,
+    "tip_contrast_zones": insights.TIP_CONTRAST_ZONES_SQL,
+    "segment_metric_long": segments.SEGMENT_METRIC_LONG_SQL,
+    "zones_missing_polygon": geo.ZONES_MISSING_POLYGON_SQL,
 }
 
 

@@ -122,3 +122,10 @@ zones AS (SELECT pickup_location_id, pickup_zone, pickup_borough, count(*) AS tr
           FROM blended WHERE pickup_hour BETWEEN 0 AND 23 GROUP BY 1, 2, 3)
 SELECT 'trip_count' AS metric, CAST(min(trip_count) AS DOUBLE) AS vmin, CAST(max(trip_count) AS DOUBLE) AS vmax
 FROM zones"""
+
+ZONES_MISSING_POLYGON_SQL = _blended_sql() + """,
+ids AS (SELECT DISTINCT pickup_location_id AS zone_id FROM blended
+        WHERE pickup_hour BETWEEN 0 AND 23 AND pickup_location_id IS NOT NULL),
+shapes AS (SELECT CAST(trim(properties.LocationID) AS INTEGER) AS zone_id FROM zone_shapes
+           WHERE regexp_full_match(trim(properties.LocationID), '[0-9]{1,9}'))
+SELECT CAST(zone_id AS INTEGER) AS zone_id FROM ids WHERE zone_id NOT IN (SELECT zone_id FROM shapes) ORDER BY 1"""

@@ -259,3 +259,35 @@ r AS (SELECT is_rush_hour IS TRUE AS rush, round(avg(trip_duration_min) * 100) /
              round(avg(tip_rate_pct) * 100) / 100 AS t FROM kept GROUP BY 1)
 SELECT a.d - b.d AS duration_delta_min, a.t - b.t AS tip_delta_pct_points
 FROM r a, r b WHERE a.rush AND NOT b.rush"""
+
+_ZONE_TIPS_CTE = """,
+zone_tips AS (
+  SELECT pickup_zone, pickup_borough, round(avg(tip_rate_pct) * 100) / 100 AS avg_tip_rate, count(*) AS trips
+  FROM kept GROUP BY 1, 2 HAVING count(*) >= 1000
+  ORDER BY avg_tip_rate DESC NULLS LAST, trips DESC, pickup_zone NULLS LAST, pickup_borough NULLS LAST LIMIT 20
+)
+"""
+
+TIP_ANOMALY_ZONE_SQL = _blended_sql() + _ZONE_TIPS_CTE + """,
+s AS (SELECT quantile_cont(trips, 0.5) AS med, avg(avg_tip_rate) AS mu, stddev_samp(avg_tip_rate) AS sd,
+             count(*) AS n FROM zone_tips)
+SELECT pickup_zone, pickup_borough, avg_tip_rate, trips,
+       coalesce(n > 1 AND trips < med AND avg_tip_rate > mu + sd, false) AS low_volume_high_tip
+FROM (SELECT * FROM zone_tips ORDER BY avg_tip_rate DESC NULLS LAST, trips DESC, pickup_zone NULLS LAST,
+      pickup_borough NULLS LAST LIMIT 1), s"""
+
+TIP_CONTRAST_ZONES_SQL = _blended_sql() + _ZONE_TIPS_CTE + """,
+q AS (SELECT quantile_cont(avg_tip_rate, 0.9) AS p90, quantile_cont(avg_tip_rate, 0.1) AS p10,
+             quantile_cont(trips, 0.5) AS med, count(*) AS n FROM zone_tips),
+high AS (SELECT z.* FROM zone_tips z, q WHERE z.avg_tip_rate >= q.p90),
+high_pick AS (
+  SELECT pickup_zone, avg_tip_rate FROM high, q
+  WHERE trips <= q.med OR NOT EXISTS (SELECT 1 FROM high h2, q q2 WHERE h2.trips <= q2.med)
+  ORDER BY avg_tip_rate DESC, pickup_zone NULLS LAST LIMIT 1),
+low_pick AS (
+  SELECT z.pickup_zone, z.avg_tip_rate FROM zone_tips z, q WHERE z.avg_tip_rate <= q.p10 AND z.trips >= q.med
+  ORDER BY z.avg_tip_rate, z.pickup_zone NULLS LAST LIMIT 1)
+SELECT (SELECT pickup_zone FROM high_pick) AS high_zone, (SELECT avg_tip_rate FROM high_pick) AS high_tip,
+       (SELECT pickup_zone FROM low_pick) AS low_zone, (SELECT avg_tip_rate FROM low_pick) AS low_tip,
+       p90 - p10 AS spread
+FROM q WHERE n > 0"""

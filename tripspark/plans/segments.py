@@ -283,3 +283,16 @@ SELECT cluster_id, customer_segment,
             WHEN coalesce(weekend_ratio, 0) >= 0.30 THEN 'leisure'
             WHEN coalesce(rush_hour_ratio, 0) >= 0.25 THEN 'commuter' ELSE 'mixed' END AS behavior_class
 FROM profile ORDER BY cluster_id"""
+
+SEGMENT_METRIC_LONG_SQL = _segmented_sql() + _PROFILE_CTE.replace(
+    "round(avg(tip_rate_pct) * 100) / 100 AS avg_tip_rate_pct,",
+    "round(avg(tip_rate_pct) * 100) / 100 AS avg_tip_rate_pct, round(avg(avg_speed_mph) * 100) / 100 AS avg_speed_mph,"
+) + """
+SELECT customer_segment, metric, value FROM (
+  UNPIVOT (SELECT customer_segment, CAST(avg_trip_distance AS DOUBLE) AS avg_trip_distance,
+                  CAST(avg_trip_duration_min AS DOUBLE) AS avg_trip_duration_min,
+                  CAST(avg_tip_rate_pct AS DOUBLE) AS avg_tip_rate_pct, CAST(avg_speed_mph AS DOUBLE) AS avg_speed_mph,
+                  CAST(rush_hour_ratio AS DOUBLE) AS rush_hour_ratio, CAST(weekend_ratio AS DOUBLE) AS weekend_ratio
+           FROM profile)
+  ON avg_trip_distance, avg_trip_duration_min, avg_tip_rate_pct, avg_speed_mph, rush_hour_ratio, weekend_ratio
+  INTO NAME metric VALUE value)"""
