@@ -86,7 +86,7 @@ def _text_hash(text: Column) -> Column:
 def _segments(length: int, gram: int):
     """Batches of (doc, version, text) to batches of segments; copies found within a batch are already settled."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", 3 << 20):
             texts = [text.encode() for text in part.column("text").to_pylist()]
             sizes = np.array([len(text) for text in texts])
             long = np.flatnonzero(sizes >= length)
