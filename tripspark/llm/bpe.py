@@ -122,7 +122,7 @@ class TextCodec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.encoder = PrefixEncoder(ranks)
         self.split = regex.compile(pattern).findall
-        self.piece = functools.lru_cache(maxsize=300_000)(self._piece)
+        self.piece = functools.lru_cache(maxsize=200_000)(self._piece)
         self.words = PackedWords(self._part)
 
     def _piece(self, piece: str) -> bytes:

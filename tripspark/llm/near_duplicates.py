@@ -17,10 +17,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripspark.llm.common import text_slices
+from tripspark.llm.common import stored, text_slices
 from tripspark.operators.components import connected_components
 from tripspark.session import checkpoint_dir
 
@@ -169,8 +169,76 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          ["a", "b", "similarity"])
 
 
+def _neighbours(scored: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different classes that share a bucket's first member; each document meets about eight others."""
+    member = (scored.join(groups.select(F.col("node").alias("b"), "label"), "b", "left")
+              .join(scored.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / 8).alias("slots")), "a")
+              .select("a", "b", "similarity", F.coalesce("label", "b").alias("label"),
+                      F.expr("pmod(xxhash64(b), slots)").alias("slot")))
+    other = member.select("a", "slot", F.col("b").alias("b_2"), F.col("label").alias("label_2"))
+    return (member.filter(F.col("similarity") < similarity).join(other, ["a", "slot"])
+            .filter(F.col("label") != F.col("label_2"))
+            .select(F.least("b", "b_2").alias("a"), F.greatest("b", "b_2").alias("b")).distinct())
+
+
+_SLOTS = 1 << 16
+
+
+def _sharing_rare_runs(runs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different classes that can be linked, found by their rarest shingles.
+
+    Of two sets with similarity ``t``, in any common order of the elements, each
+    has one of the shared ones among its first ``n - ceil(t * n) + 1``. With rare
+    elements first, documents that only share a common passage don't meet; and if
+    too few elements follow the first shared one, a pair is out as well. How
+    common an element is comes from a table of fixed size; a coarse count costs
+    comparisons, never a pair.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_SLOTS, np.int64)
+        for batch in batches:
+            for own in batch.column("runs"):
+                total += np.bincount(np.frombuffer(own.as_buffer(), np.uint64) % _SLOTS, minlength=_SLOTS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    common = np.zeros(_SLOTS, np.int64)
+    for slot, n in runs.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n")).collect():
+        common[slot] = n
+    shared = runs.sparkSession.sparkContext.broadcast(common)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen, sizes = [], []
+            for own in batch.column("runs"):
+                elements = np.frombuffer(own.as_buffer(), np.uint64)
+                order = np.lexsort((elements, shared.value[elements % _SLOTS]))
+                first = len(order) - int(np.ceil(similarity * len(order) - 1e-9)) + 1
+                chosen.append(elements[order[:first]].view(np.int64))
+                sizes.append(len(order))
+            row = np.repeat(np.arange(len(sizes)), list(map(len, chosen)))
+            if len(row):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(chosen)), *(batch.column(c).take(pa.array(row)) for c in ("id", "label")),
+                     pa.array(np.array(sizes)[row]), pa.array(np.concatenate([np.arange(len(c)) for c in chosen]))],
+                    ["run", "id", "label", "size", "before"])
+
+    rare = (runs.join(groups.withColumnRenamed("node", "id"), "id", "left")
+            .select("id", F.coalesce("label", "id").alias("label"), "runs")
+            .mapInArrow(rarest, "run bigint, id bigint, label bigint, size bigint, before bigint"))
+    met = Window.partitionBy("run")  # runs within one class alone bring nothing together
+    rare = rare.withColumn("mixed", F.min("label").over(met) != F.max("label").over(met)).filter("mixed").drop("mixed")
+    rare = stored(rare, "rare-runs")
+    other = rare.select("run", *[F.col(c).alias(f"{c}_2") for c in ("id", "label", "size", "before")])
+    return (rare.join(other, "run")
+            .filter((F.col("id") < F.col("id_2")) & (F.col("label") != F.col("label_2"))
+                    & (F.least(F.col("size") - F.col("before"), F.col("size_2") - F.col("before_2"))
+                       >= similarity / (1 + similarity) * (F.col("size") + F.col("size_2")) - 1e-6))
+            .select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
-                           similarity: float = 0.8, bands: int = 24, rows: int = 5,
+                           similarity: float = 0.8, bands: int = 36, rows: int = 8,
                            weighted: bool = False) -> DataFrame:
     """Per row of ``docs``: ``id_col``, ``class_id`` (the smallest id of its class) and ``kept`` (the row has that id).
 
@@ -182,9 +250,10 @@ def near_duplicate_classes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
 
     Documents with equal shingles are merged before any comparison. Each bucket
     of a band then compares its members with its first one only. Members of one
-    bucket that this leaves in different classes are compared with each other,
-    unless their similarities to the first one rule a link out. ``bands`` of
-    ``rows`` coordinates miss a pair at 0.8 less than once in ten thousand times.
+    bucket that this leaves in different classes are compared with each other:
+    first with a few, then with all that share a rare enough shingle. ``bands`` of
+    ``rows`` coordinates miss a pair at 0.8 about once in 750 times, one at 0.85 hardly ever, and bring few
+    documents together that only share a passage.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -209,18 +278,13 @@ def near_duplicate_classes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     same = signed.join(firsts.select("same", F.col("id").alias("first")), "same").select("id", "first")
     links = scored.filter(F.col("similarity") >= similarity).select("a", "b")
     groups = connected_components(links, "a", "b")
-    # Members of a bucket whose first one does not link them may still be linked with each other.
-    member = (scored.join(groups.select(F.col("node").alias("b"), "label"), "b", "left")
-              .select("a", "b", "similarity", F.coalesce("label", "b").alias("label")))
-    loose = member.filter(F.col("similarity") < similarity)
-    other = member.select("a", *[F.col(c).alias(f"{c}_2") for c in ("b", "similarity", "label")])
-    left_over = (loose.join(other, "a").filter(
-        (F.col("label") != F.col("label_2")) & (F.abs(F.col("similarity") - F.col("similarity_2")) <= 1 - similarity)
-        & ((F.col("similarity_2") >= similarity) | (F.col("b") < F.col("b_2"))))
-        .select(F.least("b", "b_2").alias("a"), F.greatest("b", "b_2").alias("b")).distinct())
-    more = compared(left_over).filter(F.col("similarity") >= similarity).select("a", "b").checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), "a", "b")
+    # Members of a bucket whose first one does not link them may still be linked with each other. Most of these are
+    # found by comparing each with a few other members, the rest by the rare shingles that linked documents share.
+    for find in (lambda: _neighbours(scored, groups, similarity), lambda: _sharing_rare_runs(runs, groups, similarity)):
+        more = compared(find()).filter(F.col("similarity") >= similarity).select("a", "b").checkpoint()
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = connected_components(links, "a", "b")
     classes = (same.join(groups.withColumnRenamed("node", "first"), "first", "left")
                .groupBy("id").agg(F.min(F.coalesce("label", "first")).alias("class_id")))
     return (texts.select("id").join(classes, "id", "left")
