@@ -68,7 +68,7 @@ def fingerprint_edits(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("key"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    bounds = sorted(set(range_bounds(rows, "key", 4 * shuffle_partitions(spark))))
+    bounds = sorted(set(range_bounds(rows, "key", 4 * shuffle_partitions(spark)))) or [0]
     cut = Bucketizer(splits=[-math.inf, *map(float, bounds), math.inf], inputCol="_number", outputCol="_range",
                      handleInvalid="keep")
     placed = (cut.transform(rows.withColumn("_number", F.col("key").cast("double")))

@@ -44,7 +44,7 @@ def source_targets(sizes: DataFrame, weights: list[float], *, total_share: float
 
 def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: list[float], *, id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source", total_share: float = 1.5,
-                most_passes: float = 2.0, bucket_rows: int = 50_000) -> DataFrame:
+                most_passes: float = 2.0, bucket_rows: int = 2_000) -> DataFrame:
     """Per row of ``docs``: ``id_col``, ``size``, ``source_size``, ``target`` (both of its source), ``taken``, ``copies``.
 
     ``copies`` counts the passes that hold the document, ``taken`` is its size times that. The last
