@@ -367,6 +367,20 @@ def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.kmeans_segments(_fact(spark, folder), model_path=scratch_path(spark, "kmeans-model"))
 
 
+def kmeans_label_all_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip with the segment that the stored three-cluster model gives it, written for the segment pages."""
+    import logging
+
+    from tripspark.session import scratch_path
+    fact, model, output = _fact(spark, folder), scratch_path(spark, "segment-model"), scratch_path(spark, "all-trips")
+    modeling.save_segment_model(fact, model)
+    modeling.label_all_trips(fact, model).write.parquet(output)
+    labelled = spark.read.parquet(output)
+    logging.getLogger(__name__).info("segments: %s", [r.asDict() for r in segments.cluster_profile(
+        labelled.filter("cluster_id is not null")).collect()])
+    return labelled
+
+
 def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.kmeans_k_sweep(_fact(spark, folder))
 
@@ -408,6 +422,13 @@ def refresh_trip_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return refresh(spark, TripTables(spark, folder), scratch_path(spark, "warehouse"))
 
 
+def refresh_new_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily refresh while monthly trip files arrive one by one: rows of every stage after each run."""
+    from tripspark.plans.refresh import refresh_new_months as refresh
+    from tripspark.session import scratch_path
+    return refresh(spark, TripTables(spark, folder), scratch_path(spark, "warehouse"))
+
+
 # --- zone map payloads ------------------------------------------------------------------------
 
 def load_zone_shapes(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,12 @@ class Scaler:
         return (F.col(c).cast("double") - F.lit(m)) / F.lit(s)
 
 
+def segment_inputs(fact: DataFrame) -> DataFrame:
+    """The fact with the inputs of the segmentation features: ln(1 + distance), ln(1 + duration), tip rate."""
+    return fact.withColumns({"_a": F.log1p("trip_distance"), "_b": F.log1p("trip_duration_min"),
+                             "_c": F.col("tip_rate_pct").cast("double")})
+
+
 def cluster_features(fact: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per trip: z-scores of ln(1 + distance), ln(1 + duration) and tip rate (population deviation).
 

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripspark.functions.categories import distance_band_cluster
+from tripspark.functions.categories import distance_band_cluster, segment_name
 from tripspark.operators import clustering as cl
 from tripspark.operators import features as ft
 from tripspark.operators import sampling as sm
@@ -109,6 +109,32 @@ def kmeans_segments(fact: DataFrame, k: int = 3, seed: int = SEED, starts: int =
     return fit.assign(feats, ft.SEGMENT_FEATURES).select("trip_id", "cluster_id")
 
 
+def save_segment_model(fact: DataFrame, path: str, k: int = 3, seed: int = SEED, starts: int = 10) -> None:
+    """Fit the behaviour clusters on all trips and store their centres together with the features' scaling.
+
+    Clusters are numbered by the mean distance of their trips, so that the segment names fit.
+    """
+    inputs = ["_a", "_b", "_c"]
+    scaler = ft.Scaler.fit(ft.segment_inputs(fact).dropna(subset=inputs), inputs)
+    feats = ft.cluster_features(fact, keep=["trip_distance"])
+    fit = cl.fit_kmeans(feats, ft.SEGMENT_FEATURES, k, seed, starts)
+    means = cl.cluster_means(fit.assign(feats, ft.SEGMENT_FEATURES), ["trip_distance"])
+    centres = [fit.centres[i] for i in sorted(range(k), key=lambda i: means.get(i, [float("inf")]))]
+    model = json.dumps({"means": scaler.means, "deviations": scaler.sds, "centres": centres})
+    fact.sparkSession.createDataFrame([(model,)], "model string").coalesce(1).write.text(path)
+
+
+def label_all_trips(fact: DataFrame, model_path: str) -> DataFrame:
+    """Every trip with its ``cluster_id`` and ``customer_segment`` by a stored model; both NULL without its features."""
+    model = json.loads(fact.sparkSession.read.text(model_path).first()[0])
+    scaler = ft.Scaler(model["means"], model["deviations"])
+    scaled = ft.segment_inputs(fact).withColumns(
+        {z: scaler.z(c) for z, c in zip(ft.SEGMENT_FEATURES, ["_a", "_b", "_c"])})
+    complete = F.col("_a").isNotNull() & F.col("_b").isNotNull() & F.col("_c").isNotNull()
+    labelled = scaled.withColumn("cluster_id", F.when(complete, cl.nearest_centre(ft.SEGMENT_FEATURES, model["centres"])))
+    return labelled.select(*fact.columns, "cluster_id", segment_name("cluster_id").alias("customer_segment"))
+
+
 def kmeans_k_sweep(fact: DataFrame, ks: range = range(2, 11), seed: int = SEED, starts: int = 10) -> DataFrame:
     return cl.kmeans_sweep(ft.cluster_features(fact), ft.SEGMENT_FEATURES, ks, seed, starts)
 

@@ -61,6 +61,11 @@ class _Fs:
     def exists(self, p: str) -> bool:
         return self.fs(p).exists(self._path(p))
 
+    def newest(self, p: str) -> int:
+        """When the youngest file of a table was written."""
+        files = self.fs(p).listStatus(self._path(p))
+        return max([self.mtime(p), *(f.getModificationTime() for f in files)])
+
     def mtime(self, p: str) -> int:
         return self.fs(p).getFileStatus(self._path(p)).getModificationTime()
 
@@ -105,11 +110,13 @@ class WarehouseRefresh:
     def _marker(self, stage: str) -> str:
         return f"{self.path(stage)}/_ROWS"
 
-    def _done(self, stage: str, inputs: list[str]) -> bool:
+    def _done(self, stage: str, inputs: list[str], sources: list[str]) -> bool:
         marker = self._marker(stage)
         if not self.fs.exists(marker):
             return False
         stamp = self.fs.mtime(marker)
+        if any(self.fs.newest(self.tables.path(source)) > stamp for source in sources):
+            return False
         return all(self.fs.exists(self._marker(i)) and self.fs.mtime(self._marker(i)) <= stamp for i in inputs)
 
     def _read(self, stage: str) -> DataFrame:
@@ -126,8 +133,10 @@ class WarehouseRefresh:
         self.fs.write_text(self._marker(stage), json.dumps({"rows": rows}))
         return rows
 
-    def _run(self, stage: str, inputs: list[str], build: Callable[[], int]) -> StageResult:
-        if self._done(stage, inputs):
+    def _run(self, stage: str, inputs: list[str], build: Callable[[], int],
+             sources: list[str] | None = None) -> StageResult:
+        """Build a stage unless its table is younger than its input stages and raw source tables."""
+        if self._done(stage, inputs, sources or []):
             rows = json.loads(self.fs.read_text(self._marker(stage)))["rows"]
             log.info("stage %s up to date (%d rows)", stage, rows)
             return StageResult(stage, rows, True)
@@ -136,26 +145,16 @@ class WarehouseRefresh:
         return StageResult(stage, rows, False)
 
     def run(self) -> list[StageResult]:
-        results = []
-
-        def land() -> int:
-            report = land_trip_table(self.spark, self.tables.trip_records, self.path("ingest_trip_months"))
-            rows = read_landed(self.spark, self.path("ingest_trip_months")).count()
-            if report.unreadable:
-                log.warning("months not landed: %s", report.unreadable)
-            self.fs.write_text(self._marker("ingest_trip_months"), json.dumps({"rows": rows}))
-            return rows
-
-        results.append(self._run("ingest_trip_months", [], land))
+        results = [self._land()]
         results.append(self._run("ingest_weather_hourly", [], lambda: self._write(
-            "ingest_weather_hourly", ingest_weather_hourly(self.tables.weather_fetches))))
+            "ingest_weather_hourly", ingest_weather_hourly(self.tables.weather_fetches)), ["weather_fetches"]))
         results.append(self._run("clean_trips", ["ingest_trip_months"], lambda: self._clean()))
         results.append(self._run("transform_trips", ["clean_trips"], lambda: self._write(
-            "transform_trips", transform_trips(self._read("clean_trips"), self.tables.zone_lookup))))
+            "transform_trips", transform_trips(self._read("clean_trips"), self.tables.zone_lookup)), ["zone_lookup"]))
         results.append(self._run("blend_weather", ["transform_trips", "ingest_weather_hourly"], lambda: self._write(
             "blend_weather", blend_weather(self._read("transform_trips"), self._read("ingest_weather_hourly")))))
         results.append(self._run("build_dim_zones", [], lambda: self._write(
-            "build_dim_zones", build_dim_zones(self.tables.zone_lookup).orderBy("zone_id").coalesce(1))))
+            "build_dim_zones", build_dim_zones(self.tables.zone_lookup).orderBy("zone_id").coalesce(1)), ["zone_lookup"]))
         results.append(self._run("build_fact_trips", ["blend_weather"], lambda: self._write(
             "build_fact_trips", assign_dense_ids(self._read("blend_weather"), ID_ORDER).select(*FACT_TRIP_COLUMNS))))
         results.append(self._run("build_fact_trips_weather", ["build_fact_trips", "ingest_weather_hourly"],
@@ -166,6 +165,18 @@ class WarehouseRefresh:
                  100.0 * (landed - cleaned) / landed if landed else 0.0)
         return results
 
+    def _land(self) -> StageResult:
+        """Land the months that are not there yet; later stages are redone only if there were any."""
+        stage = "ingest_trip_months"
+        report = land_trip_table(self.spark, self.tables.trip_records, self.path(stage))
+        if report.unreadable:
+            log.warning("rows not landed: %s", report.unreadable)
+        if not report.landed and self.fs.exists(self._marker(stage)):
+            return StageResult(stage, json.loads(self.fs.read_text(self._marker(stage)))["rows"], True)
+        rows = read_landed(self.spark, self.path(stage)).count()
+        self.fs.write_text(self._marker(stage), json.dumps({"rows": rows}))
+        return StageResult(stage, rows, False)
+
     def _clean(self) -> int:
         landed = read_landed(self.spark, self.path("ingest_trip_months"))
         return self._write("clean_trips", clean_trips(landed, self.cleaning))
@@ -174,7 +185,7 @@ class WarehouseRefresh:
         """The trip fact with its weather re-attached, so both facts share one set of ids."""
         fact = self._read("build_fact_trips")
         weather = self._read("ingest_weather_hourly")
-        return blend_weather(fact, weather).select(*FACT_TRIP_WEATHER_COLUMNS)
+        return blend_weather(fact, weather).select(*FACT_TRIP_WEATHER_COLUMNS).orderBy("pickup_datetime", "trip_id")
 
     def report(self, results: list[StageResult]) -> DataFrame:
         rows = [(STAGES.index(r.stage) + 1, r.stage, r.rows_out) for r in results]
@@ -186,6 +197,27 @@ def refresh_trip_warehouse(spark: SparkSession, tables: TripTables, output_root:
     return refresh.report(refresh.run())
 
 
+class ArrivedTables(TripTables):
+    """The raw tables as they are when only some monthly trip files have arrived."""
+
+    def __init__(self, tables: TripTables, months: list[str]):
+        super().__init__(tables.spark, tables.folder)
+        self.trip_records = tables.trip_records.filter(F.col("source_month").isin(months))
+
+
+def refresh_new_months(spark: SparkSession, tables: TripTables, output_root: str) -> DataFrame:
+    """Refresh one warehouse after each monthly file arrives, and once more with nothing new.
+
+    One row per run and stage with the rows of the stage's table after that run.
+    """
+    months = sorted(r[0] for r in tables.trip_records.select("source_month").distinct().collect() if r[0])
+    rows = []
+    for run, month in enumerate([*months, None], 1):
+        results = WarehouseRefresh(spark, ArrivedTables(tables, months[:run]), output_root).run()
+        rows += [(run, month, STAGES.index(r.stage) + 1, r.stage, r.rows_out) for r in results]
+    return spark.createDataFrame(rows, "run int, new_month string, stage_order int, stage string, rows_out bigint")
+
+
 # Reference SQL (DuckDB dialect) of the per-month landing report over the raw trip table, for tests.
 MONTH_LANDING_REPORT_SQL = """
 WITH flagged AS (

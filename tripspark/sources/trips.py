@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,11 +107,14 @@ def land_trip_months(spark: SparkSession, months: dict[str, DataFrame | str], la
             report.skipped_existing.append(month)
             continue
         source = months[month]
-        try:
-            df = read_trip_records(spark, source) if isinstance(source, str) else source
-            report.landed[month] = land_month(spark, df, month, landed_path)
-        except Exception as exc:  # unreadable or corrupt month file
-            report.unreadable[month] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:200]}"
+        if isinstance(source, str):
+            try:
+                spark.read.parquet(source)  # opens the file's footer
+            except (PySparkException, Py4JJavaError) as exc:
+                report.unreadable[month] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:200]}"
+                continue
+            source = read_trip_records(spark, source)
+        report.landed[month] = land_month(spark, source, month, landed_path)
     if not report.landed and not report.skipped_existing:
         raise RuntimeError(f"no trip month could be landed: {report.unreadable}")
     return report
@@ -128,6 +133,9 @@ def land_trip_table(spark: SparkSession, trips: DataFrame, landed_path: str) ->
     months = sorted(r[0] for r in trips.select(MONTH_COLUMN).distinct().collect() if r[0] is not None)
     report.skipped_existing = [m for m in months if m in done]
     new = [m for m in months if m not in done]
+    nameless = trips.filter(F.col(MONTH_COLUMN).isNull()).count()
+    if nameless:
+        report.unreadable["(no month)"] = f"{nameless} rows do not say which monthly file they came in"
     if new:
         (conform_raw(trips).filter(F.col(MONTH_COLUMN).isin(new))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
