@@ -48,7 +48,7 @@ class PrefixEncoder:
         for token, rank in ranks.items():
             self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self.endings.make_automaton()
-        self.may_follow = functools.lru_cache(maxsize=1 << 18)(self._may_follow)
+        self.may_follow = functools.lru_cache(maxsize=1 << 17)(self._may_follow)
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether BPE encodes the joined bytes of two tokens as these two tokens."""
@@ -122,7 +122,7 @@ class TextCodec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.encoder = PrefixEncoder(ranks)
         self.split = regex.compile(pattern).findall
-        self.piece = functools.lru_cache(maxsize=200_000)(self._piece)
+        self.piece = functools.lru_cache(maxsize=150_000)(self._piece)
         self.words = PackedWords(self._part)
 
     def _piece(self, piece: str) -> bytes:

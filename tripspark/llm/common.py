@@ -26,7 +26,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str | int,
-                max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut incoming batches so that each part holds about ``max_bytes`` of the text column (one row at least)."""
     for batch in batches:
         rows = batch.num_rows

@@ -60,7 +60,7 @@ def build_model(counted: list[tuple[str, str, int]]) -> LanguageModel:
 class WordScores(dict):
     """Log frequencies by word; unknown words are scored by their n-grams and remembered up to ``limit``."""
 
-    def __init__(self, model: LanguageModel, limit: int = 200_000):
+    def __init__(self, model: LanguageModel, limit: int = 50_000):
         super().__init__(model.words)
         self.model, self.limit, self.met = model, limit, 0
         self.unknown = np.zeros(len(model.languages))

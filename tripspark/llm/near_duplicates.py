@@ -42,7 +42,7 @@ def _share(values: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hashes by word, emptied at ``limit`` entries."""
 
-    def __init__(self, limit: int = 300_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 

@@ -26,7 +26,7 @@ class PackedWords(dict):
     its memory and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 200_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 100_000):
         super().__init__()
         self.encode = encode
         self.limit = limit

@@ -41,7 +41,7 @@ def _words(tokenizer_json: str) -> PackedWords:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # a text that spells a special token is ordinary text
-    pieces = functools.lru_cache(maxsize=300_000)(
+    pieces = functools.lru_cache(maxsize=150_000)(
         lambda part: array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes())
     return PackedWords(pieces)
 
