@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +39,11 @@ def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     if not counts:
         return {}
     table = np.array(list(counts.values())) + 0.1
-    return dict(zip(counts, np.log(table / table.sum(0))))
+    return dict(zip(counts, np.log(table / table.sum(0)).astype(np.float32)))
 
 
-def build_model(counted: list[tuple[str, str, int]]) -> LanguageModel:
-    """A model from (language, word, count) rows."""
+def build_model(counted: list[tuple[str, str, int]], most_grams: int = 50_000) -> LanguageModel:
+    """A model from (language, word, count) rows, with the ``most_grams`` most frequent n-grams of these words."""
     languages = sorted({language for language, _, _ in counted})
     place = {language: i for i, language in enumerate(languages)}
     words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
@@ -53,7 +54,9 @@ def build_model(counted: list[tuple[str, str, int]]) -> LanguageModel:
         for n in GRAM_SIZES:
             for at in range(len(padded) - n + 1):
                 grams[n][padded[at:at + n]][place[language]] += count
-    by_gram = {gram: row for n in GRAM_SIZES for gram, row in _log_frequencies(grams[n]).items()}
+    totals = {gram: row.sum() for n in GRAM_SIZES for gram, row in grams[n].items()}
+    kept = set(nlargest(most_grams, totals, key=totals.__getitem__))
+    by_gram = {gram: row.copy() for n in GRAM_SIZES for gram, row in _log_frequencies(grams[n]).items() if gram in kept}
     return LanguageModel(languages, _log_frequencies(words), by_gram)
 
 
@@ -103,7 +106,7 @@ def predict(text: str | None, scores: WordScores) -> tuple[str, float]:
 
 
 def fit_language_model(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                       fit_rows: int = 10_000, vocabulary: int = 100_000) -> LanguageModel:
+                       fit_rows: int = 10_000, vocabulary: int = 50_000) -> LanguageModel:
     """Count the words of at most ``fit_rows`` labelled documents outside the held-out fifth.
 
     The documents are drawn by a hash of their key; the ``vocabulary`` most
