@@ -15,16 +15,17 @@ from __future__ import annotations
 import base64
 import functools
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripspark.llm.common import text_slices
+from tripspark.llm.common import text_slices, worker_state
 from tripspark.llm.pretokens import PackedWords
 
 # The split pattern of the rank files.
@@ -117,7 +118,7 @@ class PrefixEncoder:
 
 
 class TextCodec:
-    """Encodes whole texts to packed ids (little-endian unsigned 32-bit) and back to bytes."""
+    """Encodes whole texts to packed ids (little-endian unsigned 32-bit)."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.encoder = PrefixEncoder(ranks)
@@ -134,22 +135,18 @@ class TextCodec:
     def encode(self, text: str | None) -> bytes:
         return self.words.encode_text(text or "")
 
-    def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.encoder.tokens.__getitem__, memoryview(packed).cast("I").tolist()))
 
+def decode_packed(packed: bytes, tokens: Sequence[bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, memoryview(packed).cast("I").tolist()))
 
-@functools.lru_cache(maxsize=2)
-def _codec(vocabulary: tuple[bytes, ...], pattern: str) -> TextCodec:
-    return TextCodec({token: rank for rank, token in enumerate(vocabulary) if token}, pattern)
 
-
-def _shared_codec(spark, ranks: dict[bytes, int], pattern: str):
-    """A function that gives each worker its codec, built once for all of the worker's tasks."""
+def _shared_vocabulary(spark: SparkSession, ranks: dict[bytes, int]) -> Broadcast:
+    """Token bytes by rank: a few MB, whatever the size of the corpus."""
     vocabulary = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         vocabulary[rank] = token
-    shared = spark.sparkContext.broadcast(tuple(vocabulary))  # a vocabulary: a few MB, whatever the corpus
-    return lambda: _codec(shared.value, pattern)
+    return spark.sparkContext.broadcast(vocabulary)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], *, text_col: str = "text", ids_col: str = "token_ids",
@@ -159,11 +156,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], *, text_col: str = "t
     A null or empty text gives no ids. The other columns pass through, the text
     only with ``keep_text``; a column that is already named ``ids_col`` is replaced.
     """
-    codec = _shared_codec(docs.sparkSession, ranks, pattern)
+    vocabulary = _shared_vocabulary(docs.sparkSession, ranks)
+    key = ("bpe", pattern, hash(frozenset(ranks.items())))
     kept = [c for c in docs.columns if c != ids_col and (keep_text or c != text_col)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec()
+        own = worker_state(key, lambda: TextCodec({t: i for i, t in enumerate(vocabulary.value) if t}, pattern))
         for part in text_slices(batches, len(kept)):
             ids = pa.array(map(own.encode, part.column(len(kept)).to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*kept, ids_col])
@@ -175,13 +173,13 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], *, text_col: str = "t
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], *, ids_col: str = "token_ids",
                out_col: str = "decoded") -> DataFrame:
     """The rows with ``out_col`` instead of ``ids_col``: the bytes that the packed ids stand for (null: none)."""
-    codec = _shared_codec(encoded.sparkSession, ranks, SPLIT_PATTERN)
+    vocabulary = _shared_vocabulary(encoded.sparkSession, ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec()
+        tokens = vocabulary.value
         for part in text_slices(batches, ids_col):
             at = part.schema.get_field_index(ids_col)
-            texts: Iterable[bytes] = (own.decode(ids or b"") for ids in part.column(at).to_pylist())
+            texts: Iterable[bytes] = (decode_packed(ids or b"", tokens) for ids in part.column(at).to_pylist())
             yield part.set_column(at, out_col, pa.array(texts, pa.binary()))
 
     fields = [T.StructField(out_col, T.BinaryType()) if f.name == ids_col else f for f in encoded.schema]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,17 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str | int,
                 yield batch.slice(start, step)
 
 
+_kept_state: dict = {}
+
+
+def worker_state(key: object, build: Callable[[], object]) -> object:
+    """What a worker keeps from one task to the next; asking for another key lets go of it."""
+    if key not in _kept_state:
+        _kept_state.clear()
+        _kept_state[key] = build()
+    return _kept_state[key]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -8,6 +8,7 @@ n-grams: the longest ones first, and shorter ones only when no longer one is kno
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripspark.llm.common import bounded_sample, held_out, text_slices
+from tripspark.llm.common import bounded_sample, held_out, text_slices, worker_state
 
 UNDETERMINED = "und"
 GRAM_SIZES = (5, 4, 3, 2, 1)
@@ -143,10 +144,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the model's vocabulary
     rows = docs.drop(*(name for name in (lang_out, score_out) if name != text_col))
-    at = rows.columns.index(text_col)
+    at, key = rows.columns.index(text_col), ("languages", uuid.uuid4().hex)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = WordScores(shared.value)
+        scores = worker_state(key, lambda: WordScores(shared.value))
         for part in text_slices(batches, at):
             found = [predict(text, scores) for text in part.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array([x[0] for x in found], pa.string()),
