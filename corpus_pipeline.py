@@ -44,11 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document, and whether they decode to its text."""
     ranks = bpe.load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    rows = docs.select("doc_id", "lang", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("_digest"))
-    encoded = bpe.encode_texts(rows, ranks).withColumn("_ids", F.col("token_ids"))
-    return bpe.decode_ids(encoded, ranks, ids_col="_ids").select(
-        "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids",
-        (F.sha2("decoded", 256) == F.col("_digest")).alias("intact"))
+    encoded = bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks, intact_col="intact")
+    return encoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+                          "token_ids", "intact")
 
 
 STAGES = [

@@ -52,7 +52,8 @@ def by_id(frame, key="doc_id"):
 def test_bpe_equals_the_reference_encoder_and_round_trips(docs, texts, nothing):
     ranks = bpe.load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     want = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoded = bpe.encode_texts(docs, ranks, keep_text=True)
+    encoded = bpe.encode_texts(docs, ranks, keep_text=True, intact_col="intact")
+    assert encoded.filter("intact").count() == len(texts)
     for row in bpe.decode_ids(encoded.withColumn("ids", F.col("token_ids")), ranks, ids_col="ids").collect():
         assert np.frombuffer(row.token_ids, "<u4").tolist() == want.encode_ordinary(row.text or "")
         assert bytes(row.decoded).decode() == (row.text or "") and row.score == "clash"

@@ -150,24 +150,36 @@ def _shared_vocabulary(spark: SparkSession, ranks: dict[bytes, int]) -> Broadcas
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], *, text_col: str = "text", ids_col: str = "token_ids",
-                 keep_text: bool = False, pattern: str = SPLIT_PATTERN) -> DataFrame:
+                 keep_text: bool = False, intact_col: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """The rows with ``ids_col``: the ids of their texts, packed as little-endian unsigned 32-bit integers.
 
     A null or empty text gives no ids. The other columns pass through, the text
     only with ``keep_text``; a column that is already named ``ids_col`` is replaced.
+
+    ``intact_col`` names a further column that tells whether the ids decode to
+    the text's bytes. They are decoded right where they were made, so that no
+    second set of Python workers is needed.
     """
     vocabulary = _shared_vocabulary(docs.sparkSession, ranks)
     key = ("bpe", pattern, hash(frozenset(ranks.items())))
-    kept = [c for c in docs.columns if c != ids_col and (keep_text or c != text_col)]
+    kept = [c for c in docs.columns if c not in (ids_col, intact_col) and (keep_text or c != text_col)]
+    added = [T.StructField(ids_col, T.BinaryType())]
+    if intact_col:
+        added.append(T.StructField(intact_col, T.BooleanType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = worker_state(key, lambda: TextCodec({t: i for i, t in enumerate(vocabulary.value) if t}, pattern))
         for part in text_slices(batches, len(kept)):
-            ids = pa.array(map(own.encode, part.column(len(kept)).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*kept, ids_col])
+            texts = part.column(len(kept)).to_pylist()
+            ids = list(map(own.encode, texts))
+            new = [pa.array(ids, pa.binary())]
+            if intact_col:
+                new.append(pa.array([decode_packed(packed, vocabulary.value) == (text or "").encode()
+                                     for packed, text in zip(ids, texts)], pa.bool_()))
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], [*kept, *(field.name for field in added)])
 
     rows = docs.select(*kept, F.col(text_col).cast("string").alias("_text"))
-    return rows.mapInArrow(encode, T.StructType([*rows.schema.fields[:-1], T.StructField(ids_col, T.BinaryType())]))
+    return rows.mapInArrow(encode, T.StructType([*rows.schema.fields[:-1], *added]))
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], *, ids_col: str = "token_ids",
