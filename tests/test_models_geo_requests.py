@@ -123,6 +123,24 @@ def test_zone_shapes_and_payload(spark):
     assert [f["geometry"]["type"] for f in doc["features"]] == ["Polygon", "MultiPolygon"]
 
 
+def test_segment_map_document(spark, tmp_path):
+    dominance = spark.createDataFrame([(2, ' "Zwö" ', None, 1, "Short", 5, 9, 55.56)],
+                                      "zone_id int, zone_name string, borough string, cluster_id int, "
+                                      "customer_segment string, dominant_segment_trips bigint, "
+                                      "zone_total_trips bigint, dominant_share_pct double")
+    payload = geo.segment_map_payload(shapes(spark), dominance)
+    row = geo.segment_map_document(payload, str(tmp_path / "map")).first()
+    features = {f["properties"]["zone_id"]: f for f in json.loads(row.geojson)["features"]}
+    assert row.features == len(features) == 2
+    for own in payload.collect():
+        feature = features[own.zone_id]
+        assert feature["properties"] == {name: own[name] for name in geo.SEGMENT_PROPERTIES}
+        points = feature["geometry"]["coordinates"]
+        assert (points if feature["geometry"]["type"] == "MultiPolygon" else [points]) == own.polygons
+    assert features[1]["geometry"]["type"] == "Polygon" and features[1]["properties"]["dominant_cluster_id"] is None
+    assert geo.segment_map_document(payload.limit(0), str(tmp_path / "none")).first().features == 0
+
+
 TRIPS = ("pickup_location_id int, pickup_zone string, pickup_borough string, pickup_hour bigint, "
          "pickup_day_of_week bigint, is_rush_hour boolean, is_weekend boolean, weather_category string, "
          "trip_distance double, trip_duration_min double, tip_rate_pct double")

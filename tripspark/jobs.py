@@ -456,6 +456,13 @@ def segment_map_payload(spark: SparkSession, folder: str) -> DataFrame:
     return geo.segment_map_payload(load_zone_shapes(spark, folder), dominance)
 
 
+def segment_map_geojson(spark: SparkSession, folder: str) -> DataFrame:
+    """The segment map as one GeoJSON document, for map clients that load a file rather than rows."""
+    from tripspark.plans import geo
+    from tripspark.session import scratch_path
+    return geo.segment_map_document(segment_map_payload(spark, folder), scratch_path(spark, "segment-map"))
+
+
 def metric_value_range(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.plans import geo
     return geo.metric_value_range(zone_behavior_intensity(spark, folder))

@@ -81,6 +81,23 @@ def segment_map_payload(shapes: DataFrame, dominance: DataFrame, precision: int
     ).orderBy("zone_id")
 
 
+SEGMENT_PROPERTIES = ["zone_id", "zone", "borough", "dominant_cluster_id", "dominant_segment", "dominant_segment_trips",
+                      "zone_total_trips", "dominant_share_pct"]
+
+
+def segment_map_document(payload: DataFrame, path: str) -> DataFrame:
+    """Write the segment map as one GeoJSON file below ``path``; one row with its ``features`` count and text.
+
+    A zone of one polygon becomes a Polygon, any other a MultiPolygon. The row
+    is read from the written file, so the payload is computed once.
+    """
+    kind = F.when(F.size("polygons") == 1, "Polygon").otherwise("MultiPolygon")
+    write_feature_collection(payload.withColumn("geometry_type", kind), SEGMENT_PROPERTIES, path)
+    features = F.json_array_length(F.get_json_object("value", "$.features"))
+    return payload.sparkSession.read.text(path).select(features.cast("bigint").alias("features"),
+                                                       F.col("value").alias("geojson"))
+
+
 def metric_value_range(zone_metrics: DataFrame, metric: str = "trip_count") -> DataFrame:
     if metric not in MAP_METRICS:
         raise ValueError(f"metric must be one of {MAP_METRICS}")
@@ -92,13 +109,13 @@ def feature_collection_text(payload: DataFrame, property_cols: list[str]) -> Dat
     """The payload as one GeoJSON FeatureCollection document (a one-row ``value`` column).
 
     Polygon features are written with one polygon level, MultiPolygon with
-    all. The document is assembled in one aggregate, which is bounded by the
+    all. A property without a value is written as null. The document is assembled in one aggregate, which is bounded by the
     number of map features (a fixed zone map), not by trips.
     """
     gtype = F.col("geometry_type") if "geometry_type" in payload.columns else F.lit("MultiPolygon")
     coords = F.when(gtype == "Polygon", F.to_json(F.col("polygons")[0])).otherwise(F.to_json(F.col("polygons")))
     feature = F.concat(F.lit('{"type":"Feature","properties":'),
-                       F.to_json(F.struct(*[F.col(c) for c in property_cols])),
+                       F.to_json(F.struct(*[F.col(c) for c in property_cols]), {"ignoreNullFields": "false"}),
                        F.lit(',"geometry":{"type":"'), F.coalesce(gtype, F.lit("MultiPolygon")),
                        F.lit('","coordinates":'), F.coalesce(coords, F.lit("[]")), F.lit("}}"))
     ordered = F.array_sort(F.collect_list(F.struct(F.col("zone_id").alias("k"), feature.alias("f"))))
