@@ -47,6 +47,11 @@ def worker_state(key: object, build: Callable[[], object]) -> object:
     return _kept_state[key]
 
 
+def release_worker_state() -> None:
+    """Let go of what earlier tasks left in this worker, before work that needs much memory itself."""
+    _kept_state.clear()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripspark.llm.common import stored, text_slices
+from tripspark.llm.common import stored, text_slices, worker_state
 from tripspark.operators.components import connected_components
 from tripspark.session import checkpoint_dir
 
@@ -120,7 +120,7 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray
 def _sign(bands: int, rows: int, size: int, weighted: bool):
     """Batches of (id, text) to batches of (id, shingle set, band hashes)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = worker_state("word hashes", WordHashes)
         for part in text_slices(batches, "text", 1 << 20):
             sets = [shingles(text, hashes, size) for text in part.column("text").to_pylist()]
             owner = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
@@ -143,8 +143,8 @@ def _sign(bands: int, rows: int, size: int, weighted: bool):
 def _sets(size: int, weighted: bool):
     """Batches of (id, text) to batches of (id, sorted shingle hashes); repeats are elements of their own if weighted."""
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for part in text_slices(batches, "text", 4 << 20):
+        hashes = worker_state("word hashes", WordHashes)
+        for part in text_slices(batches, "text", 1 << 20):
             found = []
             for text in part.column("text").to_pylist():
                 runs, counts = shingles(text, hashes, size)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripspark.llm.common import stored, text_slices
+from tripspark.llm.common import release_worker_state, stored, text_slices
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # A place packs a hash of the text (24 bits), the first byte (31) and the number of strings that start from there on (8).
@@ -86,7 +86,8 @@ def _text_hash(text: Column) -> Column:
 def _segments(length: int, gram: int):
     """Batches of (doc, version, text) to batches of segments; copies found within a batch are already settled."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", 3 << 20):
+        release_worker_state()
+        for part in text_slices(batches, "text", 1 << 20):
             texts = [text.encode() for text in part.column("text").to_pylist()]
             sizes = np.array([len(text) for text in texts])
             long = np.flatnonzero(sizes >= length)
