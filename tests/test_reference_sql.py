@@ -5,7 +5,7 @@ import pytest
 from frames import assert_same_rows, duck_connection
 from tripspark import jobs
 from tripspark.operators import clean, stats
-from tripspark.plans import dashboard, explore, geo, insights, refresh, segments, warehouse
+from tripspark.plans import dashboard, demand, explore, geo, insights, refresh, segments, warehouse
 
 CASES = {
     "clean_trips": warehouse.CLEANED_TRIPS_SQL,
@@ -65,6 +65,7 @@ CASES = {
     "tip_contrast_zones": insights.TIP_CONTRAST_ZONES_SQL,
     "segment_metric_long": segments.SEGMENT_METRIC_LONG_SQL,
     "zones_missing_polygon": geo.ZONES_MISSING_POLYGON_SQL,
+    "zone_weather_demand": demand.ZONE_WEATHER_DEMAND_SQL,
 }
 
 

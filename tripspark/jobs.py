@@ -9,15 +9,21 @@ documented default parameters.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripspark.operators import stats
 from tripspark.operators.clean import clean_audit as _clean_audit
 from tripspark.operators.filters import DEFAULT_FILTER
 from tripspark.plans import dashboard, explore, insights, modeling, segments
+from tripspark.plans.stored import stored_stage
 from tripspark.plans.warehouse import Warehouse
+from tripspark.session import scratch_path
 from tripspark.sources.tables import TripTables
 
+log = logging.getLogger(__name__)
+
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(TripTables(spark, folder))
@@ -26,7 +32,12 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
 # --- warehouse stages -------------------------------------------------------------------------
 
 def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).cleaned()
+    """The cleaned trip table; the log tells how many rows cleaning removed."""
+    wh = warehouse(spark, folder)
+    cleaned = stored_stage(wh.tables, "clean_trips", wh.cleaned)
+    before, after = wh.raw().count(), cleaned.count()
+    log.info("cleaning kept %d of %d rows, %.2f%% removed", after, before, 100 * (before - after) / max(before, 1))
+    return cleaned
 
 
 def clean_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,27 +45,34 @@ def clean_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transform_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).transformed()
+    wh = warehouse(spark, folder)
+    return stored_stage(wh.tables, "transform_trips", wh.transformed)
 
 
 def ingest_weather_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).weather_hourly()
+    wh = warehouse(spark, folder)
+    return stored_stage(wh.tables, "ingest_weather_hourly", wh.weather_hourly)
 
 
 def blend_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).blended()
+    wh = warehouse(spark, folder)
+    return stored_stage(wh.tables, "blend_weather", wh.blended)
 
 
 def build_dim_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).dim_zones().orderBy("zone_id")
+    wh = warehouse(spark, folder)
+    return stored_stage(wh.tables, "build_dim_zones", lambda: wh.dim_zones().orderBy("zone_id")).orderBy("zone_id")
 
 
 def build_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).fact_trips()
+    wh = warehouse(spark, folder)
+    return stored_stage(wh.tables, "build_fact_trips", wh.fact_trips)
 
 
 def build_fact_trips_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).fact_trips_weather()
+    """The weather trip fact in pickup order; every job that needs trip ids reads this stored table."""
+    wh = warehouse(spark, folder)
+    return stored_stage(wh.tables, "build_fact_trips_weather", wh.fact_trips_weather)
 
 
 def weather_match_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +82,7 @@ def weather_match_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_trips(spark: SparkSession, folder: str) -> DataFrame:
-    kept = dashboard.filter_trips(warehouse(spark, folder).fact_trips_weather(), DEFAULT_FILTER, use_weather=True)
+    kept = dashboard.filter_trips(build_fact_trips_weather(spark, folder), DEFAULT_FILTER, use_weather=True)
     return modeling.with_listed_first(kept, ["trip_id", "pickup_borough", "pickup_hour", "pickup_day_of_week",
                                              "is_rush_hour", "is_weekend", "weather_category"])
 
@@ -189,7 +207,7 @@ def zone_map_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explore_tip_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    fact = warehouse(spark, folder).fact_trips()
+    fact = build_fact_trips_weather(spark, folder)
     return explore.explore_tip_distribution(fact, key_cols=["trip_id"])
 
 
@@ -255,9 +273,11 @@ def segment_behavior_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_segments(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.functions.categories import distance_band_cluster
-    fact = warehouse(spark, folder).fact_trips_weather()
+    fact = build_fact_trips_weather(spark, folder)
     labelled = segments.label_segments(fact.withColumn("cluster_id", distance_band_cluster("trip_distance")))
-    return modeling.with_listed_first(labelled, ["trip_id", "cluster_id", "customer_segment"])
+    output = scratch_path(spark, "segmented-trips")
+    modeling.with_listed_first(labelled, ["trip_id", "cluster_id", "customer_segment"]).write.parquet(output)
+    return spark.read.parquet(output)
 
 
 # --- profiling --------------------------------------------------------------------------------
@@ -296,107 +316,102 @@ def strong_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- samples, features, models ----------------------------------------------------------------
 
-def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).fact_trips_weather()
-
-
 def bounds_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.bounds_filter(_fact(spark, folder))
+    return modeling.bounds_filter(build_fact_trips_weather(spark, folder))
 
 
 def iqr_outlier_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.iqr_outlier_filter(_fact(spark, folder))
+    return modeling.iqr_outlier_filter(build_fact_trips_weather(spark, folder))
+
+
+def clip_extreme_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip, with the measures limited to the range between their 1st and 99th percentile."""
+    return modeling.clip_extreme_values(build_fact_trips_weather(spark, folder))
 
 
 def capped_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.capped_stratified_sample(_fact(spark, folder))
+    return modeling.capped_stratified_sample(build_fact_trips_weather(spark, folder))
 
 
 def proportional_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.proportional_stratified_sample(_fact(spark, folder))
+    return modeling.proportional_stratified_sample(build_fact_trips_weather(spark, folder))
 
 
 def systematic_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.systematic_sample(_fact(spark, folder))
+    return modeling.systematic_sample(build_fact_trips_weather(spark, folder))
 
 
 def fixed_size_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.fixed_size_sample(_fact(spark, folder))
+    return modeling.fixed_size_sample(build_fact_trips_weather(spark, folder))
 
 
 def cluster_features(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.operators.features import cluster_features as features
-    return features(_fact(spark, folder))
+    return features(build_fact_trips_weather(spark, folder))
 
 
 def cyclic_hour_encoding(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.operators.features import cyclic_hour_encoding as encode
-    return encode(_fact(spark, folder))
+    return encode(build_fact_trips_weather(spark, folder))
 
 
 def final_feature_scaling(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.final_feature_scaling(_fact(spark, folder))
+    return modeling.final_feature_scaling(build_fact_trips_weather(spark, folder))
 
 
 def final_feature_correlation_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.final_feature_correlation_ranking(_fact(spark, folder))
+    return modeling.final_feature_correlation_ranking(warehouse(spark, folder).trips())
 
 
 def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.pca_explained_variance(_fact(spark, folder))
+    return modeling.pca_explained_variance(build_fact_trips_weather(spark, folder))
 
 
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.pca_projection(_fact(spark, folder))
+    return modeling.pca_projection(build_fact_trips_weather(spark, folder))
 
 
 def davies_bouldin_index(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.davies_bouldin_index(modeling.banded_features(_fact(spark, folder)))
+    return modeling.davies_bouldin_index(modeling.banded_features(build_fact_trips_weather(spark, folder)))
 
 
 def calinski_harabasz_index(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.calinski_harabasz_index(modeling.banded_features(_fact(spark, folder)))
+    return modeling.calinski_harabasz_index(modeling.banded_features(build_fact_trips_weather(spark, folder)))
 
 
 def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.silhouette_score(modeling.banded_features(_fact(spark, folder)))
+    return modeling.silhouette_score(modeling.banded_features(build_fact_trips_weather(spark, folder)))
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
-    from tripspark.session import scratch_path
-    return modeling.kmeans_segments(_fact(spark, folder), model_path=scratch_path(spark, "kmeans-model"))
+    return modeling.kmeans_segments(build_fact_trips_weather(spark, folder), model_path=scratch_path(spark, "kmeans-model"))
 
 
 def kmeans_label_all_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip with the segment that the stored three-cluster model gives it, written for the segment pages."""
-    import logging
-
-    from tripspark.session import scratch_path
-    fact, model, output = _fact(spark, folder), scratch_path(spark, "segment-model"), scratch_path(spark, "all-trips")
+    fact, model, output = build_fact_trips_weather(spark, folder), scratch_path(spark, "segment-model"), scratch_path(spark, "all-trips")
     modeling.save_segment_model(fact, model)
     modeling.label_all_trips(fact, model).write.parquet(output)
     labelled = spark.read.parquet(output)
-    logging.getLogger(__name__).info("segments: %s", [r.asDict() for r in segments.cluster_profile(
+    log.info("segments: %s", [r.asDict() for r in segments.cluster_profile(
         labelled.filter("cluster_id is not null")).collect()])
     return labelled
 
 
 def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.kmeans_k_sweep(_fact(spark, folder))
+    return modeling.kmeans_k_sweep(build_fact_trips_weather(spark, folder))
 
 
 def gmm_soft_segments(spark: SparkSession, folder: str) -> DataFrame:
-    from tripspark.session import scratch_path
-    return modeling.gmm_soft_segments(_fact(spark, folder), model_path=scratch_path(spark, "mixture-model"))
+    return modeling.gmm_soft_segments(build_fact_trips_weather(spark, folder), model_path=scratch_path(spark, "mixture-model"))
 
 
 def cluster_quality_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.cluster_quality_sweep(_fact(spark, folder))
+    return modeling.cluster_quality_sweep(build_fact_trips_weather(spark, folder))
 
 
 def segment_trips(spark: SparkSession, folder: str) -> DataFrame:
-    from tripspark.session import scratch_path
-    return modeling.segment_trips(_fact(spark, folder), output_path=scratch_path(spark, "segmented-trips"))
+    return modeling.segment_trips(build_fact_trips_weather(spark, folder), output_path=scratch_path(spark, "segmented-trips"))
 
 
 def month_landing_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,7 +424,6 @@ def approx_tip_quantiles_by_borough(spark: SparkSession, folder: str) -> DataFra
 
 
 def ingest_trip_months(spark: SparkSession, folder: str) -> DataFrame:
-    from tripspark.session import scratch_path
     from tripspark.sources.trips import land_trip_table, read_landed
     landed = scratch_path(spark, "landed-trips")
     land_trip_table(spark, TripTables(spark, folder).trip_records, landed)
@@ -418,14 +432,12 @@ def ingest_trip_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_trip_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.plans.refresh import refresh_trip_warehouse as refresh
-    from tripspark.session import scratch_path
     return refresh(spark, TripTables(spark, folder), scratch_path(spark, "warehouse"))
 
 
 def refresh_new_months(spark: SparkSession, folder: str) -> DataFrame:
     """The daily refresh while monthly trip files arrive one by one: rows of every stage after each run."""
     from tripspark.plans.refresh import refresh_new_months as refresh
-    from tripspark.session import scratch_path
     return refresh(spark, TripTables(spark, folder), scratch_path(spark, "warehouse"))
 
 
@@ -438,7 +450,6 @@ def load_zone_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_geo_payload(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.plans import geo
-    from tripspark.session import scratch_path
     payload = geo.zone_geo_payload(load_zone_shapes(spark, folder), zone_behavior_intensity(spark, folder))
     geo.write_feature_collection(payload, ["zone_id", "zone", "borough", *geo.MAP_METRICS],
                                  scratch_path(spark, "zone-map"))
@@ -459,7 +470,6 @@ def segment_map_payload(spark: SparkSession, folder: str) -> DataFrame:
 def segment_map_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """The segment map as one GeoJSON document, for map clients that load a file rather than rows."""
     from tripspark.plans import geo
-    from tripspark.session import scratch_path
     return geo.segment_map_document(segment_map_payload(spark, folder), scratch_path(spark, "segment-map"))
 
 
@@ -483,14 +493,26 @@ def dashboard_request_top_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    import logging
-
     from tripspark.operators.density import dbscan, density_report
     from tripspark.operators.features import SEGMENT_FEATURES, cluster_features
-    labelled = dbscan(cluster_features(_fact(spark, folder)), SEGMENT_FEATURES, eps=0.05, min_pts=50)
-    logging.getLogger(__name__).info("density clusters: %s", density_report(labelled))
+    labelled = dbscan(cluster_features(build_fact_trips_weather(spark, folder)), SEGMENT_FEATURES, eps=0.05, min_pts=50)
+    log.info("density clusters: %s", density_report(labelled))
     return labelled
 
 
 def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.borough_flow_matrix(warehouse(spark, folder).trips())
+
+
+def request_weather_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather lift against clear weather for every logged request, over the trips its own filter keeps."""
+    from tripspark.plans import requests
+    return requests.request_weather_lift(TripTables(spark, folder).dashboard_requests,
+                                         warehouse(spark, folder).trips())
+
+
+def zone_weather_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that each pickup zone gains or loses in bad weather, to plan where the fleet is needed."""
+    from tripspark.plans.demand import zone_weather_demand as demand
+    wh = warehouse(spark, folder)
+    return demand(wh.trips(), wh.weather_hourly(), wh.cleaning)

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripspark.operators.stats import quantile_columns, to_long, value_frequencies
+
 # Fixed plausible bounds (inclusive) for the modelling rows.
 PLAUSIBLE_BOUNDS = {
     "trip_distance": (0.0, 80.0),
@@ -20,6 +22,10 @@ PLAUSIBLE_BOUNDS = {
 }
 # Features the IQR filter visits, in order.
 IQR_FEATURES = ["trip_distance", "trip_duration_min", "fare_amount", "tip_rate_pct", "avg_speed_mph"]
+# Measures whose extreme values are limited before modelling.
+CLIPPED_FEATURES = ["temperature_2m", "apparent_temperature", "precipitation", "snowfall", "windspeed_10m",
+                    "trip_distance", "trip_duration_min", "avg_speed_mph", "fare_amount", "tip_amount",
+                    "total_amount", "tip_rate_pct"]
 # The ten final modelling features.
 FINAL_FEATURES = ["temperature_2m", "precipitation", "snowfall", "windspeed_10m", "trip_distance",
                   "passenger_count", "tip_rate_pct", "pickup_hour", "pickup_day_of_week", "pickup_month"]
@@ -52,6 +58,19 @@ def iqr_outlier_filter(df: DataFrame, features: list[str] = IQR_FEATURES, k: flo
     return kept
 
 
+def quantile_limits(df: DataFrame, features: list[str], low: float, high: float) -> dict[str, tuple[float, float]]:
+    """The two quantiles of each feature that has any value, over all rows."""
+    limits = (value_frequencies(to_long(df, features)).groupBy("feature")
+              .agg(*quantile_columns({"low": low, "high": high})))
+    return {row["feature"]: (row["low"], row["high"]) for row in limits.collect()}
+
+
+def clip(df: DataFrame, limits: dict[str, tuple[float, float]]) -> DataFrame:
+    """Values beyond a column's limits become the limit; NULL stays, and NaN counts as above every number."""
+    return df.withColumns({c: F.when(F.col(c) < low, F.lit(low)).when(F.col(c) > high, F.lit(high)).otherwise(F.col(c))
+                           for c, (low, high) in limits.items()})
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Population mean and deviation per column, fitted once and applied as column expressions."""

@@ -34,6 +34,16 @@ def iqr_outlier_filter(fact: DataFrame) -> DataFrame:
     return with_listed_first(ft.iqr_outlier_filter(fact), ["trip_id", *ft.IQR_FEATURES])
 
 
+def clip_extreme_values(fact: DataFrame, low: float = 0.01, high: float = 0.99) -> DataFrame:
+    """Every trip with its measures limited to two quantiles; the log tells the limits and how many values changed."""
+    limits = ft.quantile_limits(fact, ft.CLIPPED_FEATURES, low, high)
+    if limits:
+        changed = fact.agg(*[F.count_if((F.col(c) < lo) | (F.col(c) > hi)).alias(c) for c, (lo, hi) in limits.items()])
+        for c, n in changed.first().asDict().items():
+            log.info("%s: %d values clipped to %s..%s", c, n, *limits[c])
+    return ft.clip(fact, limits)
+
+
 def capped_stratified_sample(fact: DataFrame, cap: int = 10000, floor: int = 2000, seed: int = SEED) -> DataFrame:
     return with_listed_first(sm.capped_stratified_sample(fact, "pickup_zone", cap, floor, seed, ["trip_id"]),
                              ["trip_id", "pickup_zone"])

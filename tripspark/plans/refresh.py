@@ -45,7 +45,7 @@ def month_landing_report(raw: DataFrame, cfg: CleaningConfig = CleaningConfig())
             .orderBy(MONTH_COLUMN))
 
 
-class _Fs:
+class TableFiles:
     """Small Hadoop file-system helper for markers and modification times."""
 
     def __init__(self, spark: SparkSession):
@@ -102,7 +102,7 @@ class WarehouseRefresh:
         self.tables = tables
         self.root = output_root.rstrip("/")
         self.cleaning = cleaning
-        self.fs = _Fs(spark)
+        self.fs = TableFiles(spark)
 
     def path(self, stage: str) -> str:
         return f"{self.root}/{stage}"

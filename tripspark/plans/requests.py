@@ -241,3 +241,53 @@ def dashboard_request_top_zones(requests: DataFrame, trips: DataFrame, default_l
             .select("request_id", "rank", "pickup_zone", "pickup_borough", "trips", "avg_tip_rate",
                     "avg_duration_min")
             .orderBy("request_id", "rank"))
+
+
+def _hours_per_selection(signatures: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per borough selection, hour of the week and weather category: trips, and pickup hours that had any.
+
+    A pickup hour has one weather category, so hours add up over these rows.
+    There are at most 168 x 5 of them for each distinct selection.
+    """
+    week = ["pickup_day_of_week", "pickup_hour", "is_rush_hour", "is_weekend", "weather_category"]
+    per_hour = (trips.filter(F.col("pickup_hour").between(0, 23))
+                .groupBy(*week, "pickup_hour_key", "pickup_borough").agg(F.count(F.lit(1)).alias("n")))
+    everywhere, named = F.lit("all"), F.concat(F.lit("borough "), F.col("pickup_borough"))
+    areas = per_hour.select(*week, "pickup_hour_key", "n", F.explode(F.array(everywhere, named)).alias("area"))
+    boroughs = F.col("sig")["boroughs"]
+    chosen = F.when(boroughs.isNull(), F.array(everywhere)).otherwise(
+        F.transform(boroughs, lambda borough: F.concat(F.lit("borough "), borough)))
+    selections = (signatures.select(boroughs.alias("selection"), chosen.alias("areas")).distinct()
+                  .select("selection", F.explode("areas").alias("area")))
+    return (selections.join(areas, "area").groupBy("selection", *week)
+            .agg(F.sum("n").alias("trips"), F.countDistinct("pickup_hour_key").alias("hours")))
+
+
+def request_weather_lift(requests: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per request and weather category: trips per active pickup hour, and the change against clear weather.
+
+    Requests that share a filter are answered once. A request that keeps no trips has no row.
+    """
+    reqs = request_signatures(requests).select("request_id", "sig")
+    sigs = _signature_keys(reqs)
+    sig = F.col("sig")
+    allowed = (F.col("pickup_hour").between(sig["hour_lo"], sig["hour_hi"])
+               & (sig["rush"].isNull() | (sig["rush"] == F.col("is_rush_hour")))
+               & (sig["weekend"].isNull() | (sig["weekend"] == F.col("is_weekend")))
+               & (sig["days"].isNull() | F.array_contains(sig["days"], F.col("pickup_day_of_week")))
+               & (sig["weather"].isNull() | F.array_contains(sig["weather"], F.col("weather_category"))))
+    kept = (sigs.join(_hours_per_selection(sigs, trips), sig["boroughs"].eqNullSafe(F.col("selection")))
+            .filter(allowed).groupBy("sig_key", "weather_category")
+            .agg(F.sum("trips").alias("trips"), F.sum("hours").alias("hours"))
+            .withColumn("trips_per_hour", F.col("trips") / F.col("hours")))
+    mine = Window.partitionBy("sig_key")
+    clear = F.max(F.when(F.col("weather_category") == "clear", F.col("trips_per_hour"))).over(mine)
+    change = F.col("trips_change_vs_clear")
+    lifts = (kept.withColumn("trips_change_vs_clear", F.col("trips_per_hour") / clear - 1)
+             .withColumn("direction", F.when(change < -0.1, "down").when(change > 0.1, "up")
+                         .when(change.isNotNull(), "flat"))
+             .withColumn("is_dominant", F.row_number().over(
+                 mine.orderBy(F.col("trips").desc(), "weather_category")) == 1))
+    return (reqs.join(sigs, "sig").join(lifts, "sig_key")
+            .select("request_id", "weather_category", "trips", "hours", "trips_per_hour", "trips_change_vs_clear",
+                    "direction", "is_dominant"))
