@@ -98,6 +98,14 @@ def test_repeats_equal_brute_force(docs, texts, nothing, crowded):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_repeats_tell_texts_without_a_key_apart(spark):
+    # Made-up texts; hashes of the second and third agree in their first 24 bits.
+    first, other = (" ".join(hashlib.sha256(f"{i} {j}".encode()).hexdigest() for j in range(4)) for i in (1398, 5087))
+    rows = spark.createDataFrame([(1, first), (None, first), (None, other)], "doc_id bigint, text string")
+    got = {(r.doc_id, r.text): r.n_removed for r in repeats.remove_repeats(rows).collect()}
+    assert got == {(1, first): 0, (None, first): len(first), (None, other): 0}
+
+
 def test_near_duplicates_equal_brute_force(docs, texts, nothing):
     sets = []
     for text in texts:

@@ -20,15 +20,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripspark.llm.common import release_worker_state, stored, text_slices
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-# A place packs a hash of the text (24 bits), the first byte (31) and the number of strings that start from there on (8).
-_TEXT_BITS, _START_BITS, _COUNT_BITS = 24, 31, 8
+# A place packs the first byte (31 bits) and the number of strings that start from there on (8).
+_START_BITS, _COUNT_BITS = 31, 8
 _NO_KEY = (1 << 63) - 1
 
 
@@ -71,18 +71,14 @@ def _anchors(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.n
     return hashes[at], at
 
 
-def _pack(texts: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return texts << (_START_BITS + _COUNT_BITS) | starts << _COUNT_BITS | counts
+def _pack(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return starts << _COUNT_BITS | counts
 
 
 def _unpack(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places >> _COUNT_BITS & (1 << _START_BITS) - 1, places & (1 << _COUNT_BITS) - 1
 
 
-def _text_hash(text: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(text), 64 - _TEXT_BITS)
-
-
 def _segments(length: int, gram: int):
     """Batches of (doc, version, text) to batches of segments; copies found within a batch are already settled."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,16 +104,17 @@ def _segments(length: int, gram: int):
             anchor = anchors[first]
             content = _mixed(strings[first] * _ODD + strings[first + count - 1])
             row = owner[first]
-            doc = part.column("doc").to_numpy()[long][row]
-            place = _pack(part.column("version").to_numpy()[long][row], first - begins[row], count)
-            order = np.lexsort((place, doc, content, anchor))
-            anchor, content, doc, place = anchor[order], content[order], doc[order], place[order]
+            doc, version = (part.column(c).to_numpy()[long][row] for c in ("doc", "version"))
+            place = _pack(first - begins[row], count)
+            order = np.lexsort((place, version, doc, content, anchor))
+            anchor, content, doc, version, place = (x[order] for x in (anchor, content, doc, version, place))
             settled = np.zeros(len(order), bool)
             settled[1:] = (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])
-            anchor = np.where(settled, _mixed(doc.astype(np.uint64) * _ODD + place.astype(np.uint64)), anchor)
+            own = (doc ^ version).astype(np.uint64) * _ODD + place.astype(np.uint64)
+            anchor = np.where(settled, _mixed(own), anchor)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc), pa.array(place),
-                 pa.array(settled)], ["anchor", "content", "doc", "place", "settled"])
+                [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc), pa.array(version),
+                 pa.array(place), pa.array(settled)], ["anchor", "content", "doc", "version", "place", "settled"])
     return find
 
 
@@ -128,8 +125,9 @@ def _contexts(length: int):
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", 2 << 20):
-            keys, docs, places, texts = [], [], [], []
-            for doc, text, asked in zip(*(part.column(c).to_pylist() for c in ("doc", "text", "asked"))):
+            keys, docs, versions, places, texts = [], [], [], [], []
+            for doc, version, text, asked in zip(*(part.column(c).to_pylist()
+                                                   for c in ("doc", "version", "text", "asked"))):
                 data = text.encode()
                 for segment in asked:
                     place = segment["place"]
@@ -138,16 +136,18 @@ def _contexts(length: int):
                     if not segment["crowded"]:
                         keys.append(segment["anchor"])
                         docs.append(doc)
+                        versions.append(version)
                         places.append(place)
                         texts.append(context)
                         continue
                     keys += _window_hashes(np.frombuffer(context, np.uint8), length).view(np.int64).tolist()
                     docs += [doc] * count
+                    versions += [version] * count
                     places += [place - count + 1 + (i << _COUNT_BITS) for i in range(count)]
                     texts += [None] * count
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(docs, pa.int64()),
-                                              pa.array(places, pa.int64()), pa.array(texts, pa.binary())],
-                                             ["anchor", "doc", "place", "context"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in (keys, docs, versions, places)),
+                                              pa.array(texts, pa.binary())],
+                                             ["anchor", "doc", "version", "place", "context"])
     return send
 
 
@@ -183,8 +183,9 @@ def earlier_matches(ranks: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 def _copies(length: int, enough: int = 1 << 20):
     """Batches of contexts, sorted by anchor, document and place, to the places of copies."""
-    def out(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(place)], ["doc", "place"])
+    def out(batch: pa.RecordBatch, row: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+        doc, version = (pa.array(batch.column(c).to_numpy()[row]) for c in ("doc", "version"))
+        return pa.RecordBatch.from_arrays([doc, version, pa.array(place)], ["doc", "version", "place"])
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         """Contexts of whole anchors: the strings that an earlier context holds."""
@@ -203,7 +204,7 @@ def _copies(length: int, enough: int = 1 << 20):
         lengths = np.diff(np.append(first, len(row)))
         row, nth = row[first], nth[first]
         place = batch.column("place").to_numpy()[row]
-        return out(batch.column("doc").to_numpy()[row], place - counts[row] + lengths + (nth << _COUNT_BITS))
+        return out(batch, row, place - counts[row] + lengths + (nth << _COUNT_BITS))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
@@ -213,7 +214,7 @@ def _copies(length: int, enough: int = 1 << 20):
                 keys = alone.column("anchor").to_numpy()
                 copy = np.concatenate([[keys[0] == last], keys[1:] == keys[:-1]])
                 last = keys[-1]
-                yield out(alone.column("doc").to_numpy()[copy], alone.column("place").to_numpy()[copy])
+                yield out(alone, copy, alone.column("place").to_numpy()[copy])
             batch = batch.filter(batch.column("context").is_valid())
             if batch.num_rows:
                 held.append(batch)
@@ -251,27 +252,28 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     docs = docs.drop(*(c for c in added if c not in (id_col, text_col)))
     doc = F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_KEY))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(doc.alias("doc"), _text_hash(text).alias("version"), text.alias("text"))
-    segments = texts.mapInArrow(_segments(length, gram),
-                                "anchor bigint, content bigint, doc bigint, place bigint, settled boolean")
-    by_content = Window.partitionBy("anchor", "settled").orderBy("content", "doc", "place")
+    texts = docs.select(doc.alias("doc"), F.xxhash64(text).alias("version"), text.alias("text"))
+    segments = texts.mapInArrow(
+        _segments(length, gram),
+        "anchor bigint, content bigint, doc bigint, version bigint, place bigint, settled boolean")
+    by_content = Window.partitionBy("anchor", "settled").orderBy("content", "doc", "version", "place")
     whole = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     copy = F.col("settled") | F.coalesce(F.lag("content").over(by_content) == F.col("content"), F.lit(False))
     found = stored(
-        segments.select("anchor", "doc", "place", copy.alias("copy"),
+        segments.select("anchor", "doc", "version", "place", copy.alias("copy"),
                         (F.first("content").over(whole) != F.last("content").over(whole)).alias("differ"),
                         (F.count("content").over(whole) > crowded).alias("crowded"))
         .filter("copy or differ"), "repeats")
-    version = F.shiftright("place", _START_BITS + _COUNT_BITS).alias("version")
-    asked = (found.filter("not copy").groupBy("doc", version)
+    asked = (found.filter("not copy").groupBy("doc", "version")
              .agg(F.collect_list(F.struct("place", "anchor", "crowded")).alias("asked")))
     more = (texts.join(asked, ["doc", "version"])
-            .mapInArrow(_contexts(length), "anchor bigint, doc bigint, place bigint, context binary")
-            .repartition("anchor").sortWithinPartitions("anchor", "doc", "place")
-            .mapInArrow(_copies(length), "doc bigint, place bigint"))
-    removed = (found.filter("copy").select("doc", "place").unionByName(more)
-               .groupBy(F.col("doc").alias("_doc"), version.alias("_version")).agg(F.collect_list("place").alias("_places")))
-    marked = docs.withColumns({"_doc": doc, "_version": _text_hash(text)}).join(removed, ["_doc", "_version"], "left")
+            .mapInArrow(_contexts(length), "anchor bigint, doc bigint, version bigint, place bigint, context binary")
+            .repartition("anchor").sortWithinPartitions("anchor", "doc", "version", "place")
+            .mapInArrow(_copies(length), "doc bigint, version bigint, place bigint"))
+    removed = (found.filter("copy").select("doc", "version", "place").unionByName(more)
+               .groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
+               .agg(F.collect_list("place").alias("_places")))
+    marked = docs.withColumns({"_doc": doc, "_version": F.xxhash64(text)}).join(removed, ["_doc", "_version"], "left")
     marked = marked.drop("_doc", "_version")
     at = marked.columns.index(text_col)
 
