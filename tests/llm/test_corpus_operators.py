@@ -84,9 +84,16 @@ def test_token_files_hold_every_document(spark, docs, texts, nothing, tmp_path):
 
 
 @pytest.mark.parametrize("crowded", [20_000, 0])
-def test_repeats_equal_brute_force(docs, texts, nothing, crowded):
-    got, seen = by_id(repeats.remove_repeats(docs, crowded=crowded)), set()
-    for i, text in enumerate(texts):
+def test_repeats_equal_brute_force(spark, docs, texts, nothing, crowded):
+    # Rows that repeat key and text are one document; those without a key come last.
+    nameless = f"{texts[9][::-1]} {texts[3]} {texts[8][::-1]}"
+    rows = docs.unionByName(docs.filter("doc_id % 3 = 0")).unionByName(
+        spark.createDataFrame([(None, nameless, None, None, None, None)] * 3, DOCS)).repartition(7)
+    found = repeats.remove_repeats(rows, crowded=crowded).collect()
+    got, seen = {row.doc_id: row for row in found}, set()
+    assert len(found) == rows.count() and len({(r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in found}) == len(got)
+    got[len(texts)] = got.pop(None)
+    for i, text in enumerate([*texts, nameless]):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for at in range(len(data) - 99):

@@ -86,7 +86,9 @@ def _segments(length: int, gram: int):
         for part in text_slices(batches, "text", 1 << 20):
             texts = [text.encode() for text in part.column("text").to_pylist()]
             sizes = np.array([len(text) for text in texts])
-            long = np.flatnonzero(sizes >= length)
+            keys = np.stack([part.column(c).to_numpy() for c in ("doc", "version")], 1)
+            once = np.sort(np.unique(keys, axis=0, return_index=True)[1])  # rows that repeat key and text are one document
+            long = once[sizes[once] >= length]
             if not len(long):
                 continue
             data = np.frombuffer(b"".join([texts[i] for i in long]), np.uint8)
@@ -104,7 +106,7 @@ def _segments(length: int, gram: int):
             anchor = anchors[first]
             content = _mixed(strings[first] * _ODD + strings[first + count - 1])
             row = owner[first]
-            doc, version = (part.column(c).to_numpy()[long][row] for c in ("doc", "version"))
+            doc, version = keys[long][row].T
             place = _pack(first - begins[row], count)
             order = np.lexsort((place, version, doc, content, anchor))
             anchor, content, doc, version, place = (x[order] for x in (anchor, content, doc, version, place))
@@ -258,15 +260,17 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         "anchor bigint, content bigint, doc bigint, version bigint, place bigint, settled boolean")
     by_content = Window.partitionBy("anchor", "settled").orderBy("content", "doc", "version", "place")
     whole = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    copy = F.col("settled") | F.coalesce(F.lag("content").over(by_content) == F.col("content"), F.lit(False))
+    as_before = {c: F.lag(c).over(by_content).eqNullSafe(F.col(c)) for c in ("content", "doc", "version", "place")}
+    copy = F.col("settled") | as_before["content"]
+    again = as_before["content"] & as_before["doc"] & as_before["version"] & as_before["place"]  # of a repeated row
     found = stored(
-        segments.select("anchor", "doc", "version", "place", copy.alias("copy"),
+        segments.select("anchor", "doc", "version", "place", copy.alias("copy"), again.alias("again"),
                         (F.first("content").over(whole) != F.last("content").over(whole)).alias("differ"),
                         (F.count("content").over(whole) > crowded).alias("crowded"))
-        .filter("copy or differ"), "repeats")
+        .filter("(copy or differ) and not again").drop("again"), "repeats")
     asked = (found.filter("not copy").groupBy("doc", "version")
              .agg(F.collect_list(F.struct("place", "anchor", "crowded")).alias("asked")))
-    more = (texts.join(asked, ["doc", "version"])
+    more = (texts.join(asked, ["doc", "version"]).dropDuplicates(["doc", "version"])
             .mapInArrow(_contexts(length), "anchor bigint, doc bigint, version bigint, place bigint, context binary")
             .repartition("anchor").sortWithinPartitions("anchor", "doc", "version", "place")
             .mapInArrow(_copies(length), "doc bigint, version bigint, place bigint"))
