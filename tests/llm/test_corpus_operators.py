@@ -162,6 +162,14 @@ def test_mix_meets_its_targets(docs, nothing):
     assert mixing.mix_sources(nothing, words, F.lit(1.0), [1.0]).count() == 0
 
 
+def test_mix_takes_sources_without_a_word(spark, docs):
+    blank = spark.createDataFrame([(100 + i, t, None, "blank", None, None) for i, t in enumerate([None, "", " \n "])], DOCS)
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
+    got = by_id(mixing.mix_sources(docs.unionByName(blank), words, F.lit(1.0), [3.0, 1.0, 2.0]))
+    assert len(got) == docs.count() + 3 and sum(row.taken for row in got.values()) > 0
+    assert all((got[i].source_size, got[i].target, got[i].taken) == (0, 0, 0) for i in (100, 101, 102))
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow")],
                                   "host string, path string, verdict string")

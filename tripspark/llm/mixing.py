@@ -67,7 +67,7 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: list[fl
                              most_passes=most_passes)
     plan = (targets.join(sources.select(F.col("source").alias("_source"), "_rows"),
                          F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-            .withColumn("_passes", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)))
+            .withColumn("_passes", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
             .withColumn("_rest", F.col("target") - F.col("_passes") * F.col("source_size"))
             .withColumn("_buckets", F.ceil(F.col("_rows") / bucket_rows)))
     named = plan.withColumnRenamed("source", "_source")
