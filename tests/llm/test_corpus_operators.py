@@ -212,6 +212,15 @@ def test_languages_and_quality_on_held_out_documents(spark, data_root):
     assert (judged.quality == judged.predicted).mean() > 0.95
 
 
+def test_languages_with_few_documents_keep_their_words(spark):
+    rng = random.Random(8)  # two made-up languages with the same letters
+    common, scarce = (["".join(rng.choices("abdeinorst", k=6)) for _ in range(300)] for _ in range(2))
+    rows = [(i, " ".join(common), "aa") for i in range(40)] + [(i, " ".join(scarce[:60]), "bb") for i in range(40, 45)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language.identify_languages(docs, language.fit_language_model(docs, vocabulary=200))
+    assert found.filter("lang = lang_pred").count() == len(rows)
+
+
 def test_models_take_odd_rows(docs, nothing):
     model = language.fit_language_model(docs)
     found = by_id(language.identify_languages(docs, model))

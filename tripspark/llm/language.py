@@ -12,11 +12,11 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import nlargest
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,63 +28,73 @@ _WORDS = re.compile(r"[^\W\d_]+").findall
 
 
 @dataclass
-class LanguageModel:
-    """Languages and, by word and by n-gram, the log frequency in each of them."""
+class Frequencies:
+    """Log frequencies of strings: ``places`` has each one's row of ``table``, which has a column a language."""
 
-    languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    places: dict[str, int]
+    table: np.ndarray
 
+    @classmethod
+    def of(cls, counts: list[Counter]) -> Frequencies:
+        places = {string: i for i, string in enumerate(dict.fromkeys(chain(*counts)))}
+        table = np.full((len(places), len(counts)), 0.1)
+        for i, own in enumerate(counts):
+            table[[places[string] for string in own], i] += list(own.values())
+        return cls(places, np.log(table / table.sum(0)).astype(np.float32))
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    if not counts:
-        return {}
-    table = np.array(list(counts.values())) + 0.1
-    return dict(zip(counts, np.log(table / table.sum(0)).astype(np.float32)))
 
+@dataclass
+class LanguageModel:
+    """Languages and the log frequencies in them of words and, by size, of n-grams."""
 
-def build_model(counted: list[tuple[str, str, int]], most_grams: int = 50_000) -> LanguageModel:
-    """A model from (language, word, count) rows, with the ``most_grams`` most frequent n-grams of these words."""
-    languages = sorted({language for language, _, _ in counted})
-    place = {language: i for i, language in enumerate(languages)}
-    words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    grams: dict[int, dict[str, np.ndarray]] = {n: defaultdict(lambda: np.zeros(len(languages))) for n in GRAM_SIZES}
+    languages: list[str]
+    words: Frequencies
+    grams: dict[int, Frequencies]
+
+
+def build_model(counted: list[tuple[str, str, int]]) -> LanguageModel:
+    """A model from (language, word, count) rows, with every n-gram of these words."""
+    words: dict[str, Counter] = defaultdict(Counter)
     for language, word, count in counted:
-        words[word][place[language]] += count
-        padded = f" {word} "
-        for n in GRAM_SIZES:
+        words[language][word] += count
+    languages = sorted(words)
+
+    def grams(own: Counter, n: int) -> Counter:
+        found: Counter = Counter()
+        for word, count in own.items():
+            padded = f" {word} "
             for at in range(len(padded) - n + 1):
-                grams[n][padded[at:at + n]][place[language]] += count
-    totals = {gram: row.sum() for n in GRAM_SIZES for gram, row in grams[n].items()}
-    kept = set(nlargest(most_grams, totals, key=totals.__getitem__))
-    by_gram = {gram: row.copy() for n in GRAM_SIZES for gram, row in _log_frequencies(grams[n]).items() if gram in kept}
-    return LanguageModel(languages, _log_frequencies(words), by_gram)
+                found[padded[at:at + n]] += count
+        return found
+
+    return LanguageModel(languages, Frequencies.of([words[x] for x in languages]),
+                         {n: Frequencies.of([grams(words[x], n) for x in languages]) for n in GRAM_SIZES})
 
 
 class WordScores(dict):
-    """Log frequencies by word; unknown words are scored by their n-grams and remembered up to ``limit``."""
+    """Log frequencies by word, remembered for up to ``limit`` words; unknown words are scored by their n-grams."""
 
     def __init__(self, model: LanguageModel, limit: int = 50_000):
-        super().__init__(model.words)
-        self.model, self.limit, self.met = model, limit, 0
+        super().__init__()
+        self.model, self.limit = model, limit
         self.unknown = np.zeros(len(model.languages))
 
     def __missing__(self, word: str) -> np.ndarray:
-        padded, row = f" {word} ", self.unknown
-        for n in GRAM_SIZES:
-            known = [self.model.grams[g] for g in {padded[i:i + n] for i in range(len(padded) - n + 1)}
-                     if g in self.model.grams]
-            if known:
-                row = sum(known) / len(known)
-                break
-        if self.met >= self.limit:
+        if len(self) >= self.limit:
             self.clear()
-            self.update(self.model.words)
-            self.met = 0
-        self.met += 1
-        self[word] = row
+        place = self.model.words.places.get(word)
+        self[word] = row = self.by_grams(word) if place is None else self.model.words.table[place]
         return row
 
+    def by_grams(self, word: str) -> np.ndarray:
+        padded = f" {word} "
+        for n in GRAM_SIZES:
+            places = self.model.grams[n].places
+            known = [places[g] for g in {padded[i:i + n] for i in range(len(padded) - n + 1)} if g in places]
+            if known:
+                return self.model.grams[n].table[known].mean(0)
+        return self.unknown
+
 
 def predict(text: str | None, scores: WordScores) -> tuple[str, float]:
     """The likeliest language and the model's belief in it, from 0 to 1.
@@ -107,11 +117,12 @@ def predict(text: str | None, scores: WordScores) -> tuple[str, float]:
 
 
 def fit_language_model(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                       fit_rows: int = 10_000, vocabulary: int = 50_000) -> LanguageModel:
+                       fit_rows: int = 10_000, vocabulary: int = 100_000) -> LanguageModel:
     """Count the words of at most ``fit_rows`` labelled documents outside the held-out fifth.
 
-    The documents are drawn by a hash of their key; the ``vocabulary`` most
-    frequent pairs of language and word form the model.
+    The documents are drawn by a hash of their key. Each language brings its
+    ``vocabulary`` most frequent words into the model, so that one with few
+    documents keeps its words beside the others.
     """
     labelled = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull()
                            & ~held_out(F.col(id_col)))
@@ -131,8 +142,9 @@ def fit_language_model(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
                .select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
                .mapInArrow(count, "lang string, word string, n bigint")
                .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     return build_model([tuple(row) for row in
-                        counted.orderBy(F.desc("n"), "word", "lang").limit(vocabulary).collect()])
+                        counted.withColumn("place", place).filter(F.col("place") <= vocabulary).drop("place").collect()])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text",
