@@ -73,8 +73,8 @@ def range_bounds(rows: DataFrame, key: str, parts: int) -> list:
     return [keys[len(keys) * i // parts] for i in range(1, parts)] if keys else []
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, **options: str) -> DataFrame:
     """The rows written as a table to the session's shared folder and read back: cuts lineage, survives lost executors."""
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.llm import (bpe, fingerprint, language, mixing, near_duplicates, quality, repeats, token_files,
+from tripspark.llm import (alignment, bpe, fingerprint, language, mixing, near_duplicates, quality, repeats, token_files,
                            url_rules, vectors)
-from tripspark.llm.common import held_out, read_table, tokenizer_file
+from tripspark.llm.common import held_out, read_table, stored, tokenizer_file
 from tripspark.session import scratch_path
 
 
@@ -94,3 +94,12 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes or more that occur earlier."""
     cut = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary lie over each other in every text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    aligned = stored(alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"),
+                                               tokenizer_file("piece_bpe_32k.model")), "aligned", compression="zstd")
+    rated = alignment.rate_links(aligned, alignment.count_links(aligned))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

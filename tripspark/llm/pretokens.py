@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+import numpy as np
+
 # White space as Unicode defines it; Python's own \s also takes the separators U+001C to U+001F.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNEVEN = re.compile(f"[{WHITE}](?:[{WHITE}]|$)")
@@ -48,3 +50,66 @@ class PackedWords(dict):
         else:
             first, *rest = text.replace("\n", " \n").split(" ")
         return (self.encode(first) if first else b"") + b"".join(map(self.__getitem__, rest))
+
+
+_SINGLE = re.compile(f"(?<=[^{WHITE}]) (?=[^{WHITE}])")
+_ROUGH = re.compile(f"\u2581|.[{WHITE}]", re.DOTALL)  # U+2581 stands for a space in some vocabularies
+
+
+class WordTable(dict):
+    """Packed ids by part of a text, where all parts that a batch of texts brings anew are encoded in one call.
+
+    ``encode`` gives the ids of a text as unsigned 32-bit integers. ``opens``
+    tells for each id whether its token begins with a space or a line feed.
+    Parts begin with one of the two and, but for rough ones, hold no white space
+    after it, so the ids of many joined parts fall apart at these tokens. Texts
+    are cut only at a single separator between visible characters: there both
+    byte-level vocabularies and those that mark a word's first piece start anew.
+    Before a batch, a table of more than ``limit`` parts is emptied, which bounds
+    its memory and never changes a result.
+    """
+
+    def __init__(self, encode: Callable[[str], np.ndarray], opens: np.ndarray, limit: int = 700_000):
+        super().__init__()
+        self.encode, self.opens, self.limit = encode, opens, limit
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of whole texts."""
+        if len(self) > self.limit:
+            self.clear()
+        firsts, parts = [], []
+        for text in texts:
+            cut = _SINGLE.split(text) if _UNEVEN.search(text) else text.replace("\n", " \n").split(" ")
+            firsts.append(self.encode(cut[0]).tobytes() if cut[0] else b"")
+            parts.append(cut[1:])
+        long = self._learn(list(set().union(*parts).difference(self)))
+        packed = [first + b"".join(map(self.__getitem__, rest)) for first, rest in zip(firsts, parts)]
+        for part in long:
+            del self[part]
+        return packed
+
+    def _learn(self, new: list[str]) -> list[str]:
+        """Enter new parts; those too long to keep for later batches are returned."""
+        plain = [part for part in new if not _ROUGH.search(part)]
+        ids = self.encode("".join(part if part[:1] == "\n" else " " + part for part in plain))
+        starts = np.flatnonzero(self.opens[ids])
+        if len(starts) == len(plain) and (not len(starts) or starts[0] == 0):
+            packed, at = ids.tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
+            self.update(zip(plain, (packed[a:b] for a, b in zip(at, at[1:]))))
+        for part in new:
+            if part not in self:
+                self[part] = self.encode(part if part[:1] == "\n" else " " + part).tobytes()
+        return [part for part in new if len(part) > 64]
+
+
+def byte_bpe_table(tokenizer_json: str) -> WordTable:
+    """A table over a byte-level BPE given as the text of a tokenizers file; special tokens count as plain text."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    entries = tokenizer.get_vocab(with_added_tokens=True)
+    opens = np.zeros(max(entries.values()) + 1, bool)
+    opens[[i for entry, i in entries.items() if entry[:1] in ("\u0120", "\u010a")]] = True  # a space, a line feed
+    return WordTable(lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+                                           np.uint32), opens)
