@@ -53,7 +53,9 @@ class PackedWords(dict):
 
 
 _SINGLE = re.compile(f"(?<=[^{WHITE}]) (?=[^{WHITE}])")
-_ROUGH = re.compile(f"\u2581|.[{WHITE}]", re.DOTALL)  # U+2581 stands for a space in some vocabularies
+# Parts that hold white space after their separator, or U+2581, which stands for a space in some vocabularies.
+_ROUGH = re.compile(f"\u2581|.[{WHITE}]", re.DOTALL)
+_RARE = re.compile("[\u2581{}]".format(WHITE.replace(" ", "").replace("\t-\r", "\t\v-\r")))
 
 
 class WordTable(dict):
@@ -69,36 +71,50 @@ class WordTable(dict):
     its memory and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[str], np.ndarray], opens: np.ndarray, limit: int = 700_000):
+    def __init__(self, encode: Callable[[str], np.ndarray], opens: np.ndarray, limit: int = 1_000_000):
         super().__init__()
         self.encode, self.opens, self.limit = encode, opens, limit
+        self.new: dict[str, None] = {}  # parts of this batch without entry
+
+    def __missing__(self, part: str) -> None:
+        self.new[part] = None
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         """The packed ids of whole texts."""
         if len(self) > self.limit:
             self.clear()
-        firsts, parts = [], []
+        looked_up, rough = [], False
         for text in texts:
-            cut = _SINGLE.split(text) if _UNEVEN.search(text) else text.replace("\n", " \n").split(" ")
-            firsts.append(self.encode(cut[0]).tobytes() if cut[0] else b"")
-            parts.append(cut[1:])
-        long = self._learn(list(set().union(*parts).difference(self)))
-        packed = [first + b"".join(map(self.__getitem__, rest)) for first, rest in zip(firsts, parts)]
+            if _UNEVEN.search(text):
+                (first, *parts), rough = _SINGLE.split(text), True
+            else:
+                first, *parts = text.replace("\n", " \n").split(" ")
+            ids = list(map(self.__getitem__, parts))
+            looked_up.append((self.encode(first).tobytes() if first else b"", ids, parts if None in ids else ()))
+        new, self.new = list(self.new), {}
+        long = self._learn(new, rough)
+        packed = [first + b"".join([own or self[part] for own, part in zip(ids, parts)] if parts else ids)
+                  for first, ids, parts in looked_up]
         for part in long:
             del self[part]
         return packed
 
-    def _learn(self, new: list[str]) -> list[str]:
+    def _learn(self, new: list[str], rough: bool) -> list[str]:
         """Enter new parts; those too long to keep for later batches are returned."""
-        plain = [part for part in new if not _ROUGH.search(part)]
-        ids = self.encode("".join(part if part[:1] == "\n" else " " + part for part in plain))
-        starts = np.flatnonzero(self.opens[ids])
-        if len(starts) == len(plain) and (not len(starts) or starts[0] == 0):
-            packed, at = ids.tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
-            self.update(zip(plain, (packed[a:b] for a, b in zip(at, at[1:]))))
-        for part in new:
-            if part not in self:
-                self[part] = self.encode(part if part[:1] == "\n" else " " + part).tobytes()
+        plain, alone = new, []
+        if rough or _RARE.search("".join(new)):
+            plain, alone = ([part for part in new if bool(_ROUGH.search(part)) == kind] for kind in (False, True))
+        for first in range(0, len(plain), 1024):  # long texts cost some encoders more than their share
+            some = plain[first:first + 1024]
+            ids = self.encode("".join([part if part[:1] == "\n" else " " + part for part in some]))
+            starts = np.flatnonzero(self.opens[ids])
+            if len(starts) == len(some) and starts[0] == 0:
+                packed, at = ids.tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
+                self.update(zip(some, [packed[a:b] for a, b in zip(at, at[1:])]))
+            else:
+                alone += some
+        for part in alone:
+            self[part] = self.encode(part if part[:1] == "\n" else " " + part).tobytes()
         return [part for part in new if len(part) > 64]
 
 
