@@ -118,7 +118,7 @@ class WordTable(dict):
         return [part for part in new if len(part) > 64]
 
 
-def byte_bpe_table(tokenizer_json: str) -> WordTable:
+def byte_bpe_table(tokenizer_json: str, limit: int = 1_000_000) -> WordTable:
     """A table over a byte-level BPE given as the text of a tokenizers file; special tokens count as plain text."""
     from tokenizers import Tokenizer
 
@@ -128,4 +128,4 @@ def byte_bpe_table(tokenizer_json: str) -> WordTable:
     opens = np.zeros(max(entries.values()) + 1, bool)
     opens[[i for entry, i in entries.items() if entry[:1] in ("\u0120", "\u010a")]] = True  # a space, a line feed
     return WordTable(lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
-                                           np.uint32), opens)
+                                           np.uint32), opens, limit)

@@ -30,20 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.llm.common import text_slices
-from tripspark.llm.pretokens import PackedWords
+from tripspark.llm.pretokens import WordTable, byte_bpe_table
 
 FILES = "part int, path string, n_sequences bigint, n_ids bigint"
 
 
-@functools.lru_cache(maxsize=2)
-def _words(tokenizer_json: str) -> PackedWords:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # a text that spells a special token is ordinary text
-    pieces = functools.lru_cache(maxsize=150_000)(
-        lambda part: array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes())
-    return PackedWords(pieces)
+@functools.lru_cache(maxsize=1)
+def _words(tokenizer_json: str) -> WordTable:
+    return byte_bpe_table(tokenizer_json, limit=1_600_000)
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -123,8 +117,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, *, end_
         for batch in text_slices(batches, "text"):
             if writer is None:
                 writer = SequenceWriter(path, length, kind, batch.column("key").type, rows)
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                writer.add(key, np.frombuffer(words.encode_text(text or "") + end, np.uint32))
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for key, packed in zip(batch.column("key").to_pylist(), words.encode_texts(texts)):
+                writer.add(key, np.frombuffer(packed + end, np.uint32))
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "path": [path],
