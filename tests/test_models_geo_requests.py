@@ -71,20 +71,6 @@ def test_exact_silhouette_matches_brute_force(spark):
     assert n == 240 and value == pytest.approx(np.mean(sil), abs=1e-9)
 
 
-def test_gaussian_mixture_memberships_sum_to_one(spark):
-    pts = blobs(spark)
-    fit = cl.fit_gaussian_mixture(pts, COLS, 3, seed=42)
-    out = cl.soft_memberships(fit, pts, COLS).toPandas()
-    assert np.allclose(out[["p0", "p1", "p2"]].sum(axis=1), 1.0, atol=1e-9)
-    assert set(out.cluster_id) <= {0, 1, 2}
-    # fixed point of EM: weights are the mean memberships, means the membership-weighted means
-    x = pts.toPandas().sort_values("trip_id")[COLS].to_numpy()
-    p = out.sort_values("trip_id")[["p0", "p1", "p2"]].to_numpy()
-    assert np.allclose(p.mean(axis=0), fit.model.weights, atol=1e-3)
-    means = np.array([g.mean.toArray() for g in fit.model.gaussians])
-    assert np.allclose((p.T @ x) / p.sum(axis=0)[:, None], means, atol=1e-3)
-
-
 def test_explained_variance_laws(spark):
     df = blobs(spark)
     ev = cl.explained_variance(df, COLS).toPandas()

@@ -17,7 +17,7 @@ from tripspark.operators import stats
 from tripspark.operators.clean import clean_audit as _clean_audit
 from tripspark.operators.filters import DEFAULT_FILTER
 from tripspark.plans import dashboard, explore, insights, modeling, segments
-from tripspark.plans.stored import stored_stage
+from tripspark.plans.stored import stored_path, stored_stage
 from tripspark.plans.warehouse import Warehouse
 from tripspark.session import scratch_path
 from tripspark.sources.tables import TripTables
@@ -383,15 +383,25 @@ def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.silhouette_score(modeling.banded_features(build_fact_trips_weather(spark, folder)))
 
 
+def _segment_model(spark: SparkSession, folder: str) -> str:
+    """The folder of the three-cluster model of all trips: ``model`` and, labelled while fitting it, ``trips``."""
+    def build(path: str) -> None:
+        labelled = modeling.fit_segment_model(build_fact_trips_weather(spark, folder), f"{path}/model")
+        labelled.select("trip_id", "cluster_id").write.parquet(f"{path}/trips")
+        log.info("segment model: %s", spark.read.text(f"{path}/model").first()[0])
+
+    return stored_path(TripTables(spark, folder), "segment-model", build)
+
+
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.kmeans_segments(build_fact_trips_weather(spark, folder), model_path=scratch_path(spark, "kmeans-model"))
+    """The behaviour cluster of every trip; the fitted model stays stored and can label further trips."""
+    return spark.read.parquet(f"{_segment_model(spark, folder)}/trips")
 
 
 def kmeans_label_all_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip with the segment that the stored three-cluster model gives it, written for the segment pages."""
-    fact, model, output = build_fact_trips_weather(spark, folder), scratch_path(spark, "segment-model"), scratch_path(spark, "all-trips")
-    modeling.save_segment_model(fact, model)
-    modeling.label_all_trips(fact, model).write.parquet(output)
+    fact, output = build_fact_trips_weather(spark, folder), scratch_path(spark, "all-trips")
+    modeling.label_all_trips(fact, f"{_segment_model(spark, folder)}/model").write.parquet(output)
     labelled = spark.read.parquet(output)
     log.info("segments: %s", [r.asDict() for r in segments.cluster_profile(
         labelled.filter("cluster_id is not null")).collect()])
@@ -410,6 +420,16 @@ def cluster_quality_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.cluster_quality_sweep(build_fact_trips_weather(spark, folder))
 
 
+def weather_soft_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each trip belongs to each of five kinds of trips that weather, calendar and riders set apart."""
+    return modeling.weather_soft_segments(build_fact_trips_weather(spark, folder), scratch_path(spark, "soft-segments"))
+
+
+def segment_fit_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the customer segments fit the trips of each pickup zone, measured on every trip."""
+    return modeling.segment_fit_by_zone(build_fact_trips_weather(spark, folder))
+
+
 def segment_trips(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.segment_trips(build_fact_trips_weather(spark, folder), output_path=scratch_path(spark, "segmented-trips"))
 

@@ -115,13 +115,18 @@ def cluster_features(fact: DataFrame, keep: list[str] | None = None) -> DataFram
                        sc.z("_c").alias("z_tip"))
 
 
-def final_feature_scaling(rows: DataFrame, features: list[str] = FINAL_FEATURES) -> DataFrame:
-    """z-scores of the ten final features over rows where all are present and not NaN."""
-    present = reduce(lambda a, b: a & b,
-                     [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in features])
-    kept = rows.filter(present).select("trip_id", *[F.col(c).cast("double").alias(c) for c in features])
+def with_all_features(rows: DataFrame, features: list[str] = FINAL_FEATURES) -> DataFrame:
+    """The rows where every feature is present and not NaN."""
+    return rows.filter(reduce(lambda a, b: a & b,
+                              [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in features]))
+
+
+def final_feature_scaling(rows: DataFrame, features: list[str] = FINAL_FEATURES,
+                          keep: list[str] | None = None) -> DataFrame:
+    """z-scores of the ten final features over rows where all are present; ``keep`` lists columns to carry along."""
+    kept = with_all_features(rows, features)
     sc = Scaler.fit(kept, features)
-    return kept.select("trip_id", *[sc.z(c).alias(f"z_{c}") for c in features])
+    return kept.select("trip_id", *(keep or []), *[sc.z(c).alias(f"z_{c}") for c in features])
 
 
 def cyclic_hour_encoding(fact: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripspark.functions.categories import distance_band_cluster, segment_name
@@ -13,6 +15,9 @@ from tripspark.operators import clustering as cl
 from tripspark.operators import features as ft
 from tripspark.operators import sampling as sm
 from tripspark.operators import stats
+from tripspark.operators.cluster_fit import fit_by_group, score_clusterings
+from tripspark.operators.mixture import Mixture, add_memberships, fit_mixtures, single_gaussian
+from tripspark.operators.packed import PackedPoints
 from tripspark.plans.segments import cluster_profile, label_segments
 from tripspark.plans.warehouse import FACT_TRIP_WEATHER_COLUMNS
 
@@ -106,32 +111,28 @@ def silhouette_score(labelled: DataFrame, sample_size: int = 20000, seed: int =
     return labelled.sparkSession.createDataFrame([(n, v)], "rows_used bigint, silhouette double")
 
 
-def kmeans_segments(fact: DataFrame, k: int = 3, seed: int = SEED, starts: int = 10,
-                    model_path: str | None = None) -> DataFrame:
-    """Three behaviour clusters over all trips; the fitted model is saved when a path is given."""
-    feats = ft.cluster_features(fact)
-    fit = cl.fit_kmeans(feats, ft.SEGMENT_FEATURES, k, seed, starts)
-    if model_path:
-        fit.model.write().overwrite().save(model_path)
-        feats.sparkSession.createDataFrame(
-            [(json.dumps({"k": k, "seed": fit.seed, "wcss": fit.wcss, "centres": fit.centres}),)], "report string"
-        ).coalesce(1).write.mode("overwrite").text(model_path + "_report")
-    return fit.assign(feats, ft.SEGMENT_FEATURES).select("trip_id", "cluster_id")
-
+def fit_segment_model(fact: DataFrame, path: str, k: int = 3, seed: int = SEED, starts: int = 10) -> DataFrame:
+    """Fit behaviour clusters on all trips, store the model at ``path`` and return each trip's features and cluster.
 
-def save_segment_model(fact: DataFrame, path: str, k: int = 3, seed: int = SEED, starts: int = 10) -> None:
-    """Fit the behaviour clusters on all trips and store their centres together with the features' scaling.
-
-    Clusters are numbered by the mean distance of their trips, so that the segment names fit.
+    The stored model is one JSON line with the features' scaling and the centres,
+    so it can label further trips by itself. Clusters are numbered by the mean
+    distance of their trips, which is what the segment names go by.
     """
     inputs = ["_a", "_b", "_c"]
     scaler = ft.Scaler.fit(ft.segment_inputs(fact).dropna(subset=inputs), inputs)
     feats = ft.cluster_features(fact, keep=["trip_distance"])
-    fit = cl.fit_kmeans(feats, ft.SEGMENT_FEATURES, k, seed, starts)
-    means = cl.cluster_means(fit.assign(feats, ft.SEGMENT_FEATURES), ["trip_distance"])
-    centres = [fit.centres[i] for i in sorted(range(k), key=lambda i: means.get(i, [float("inf")]))]
-    model = json.dumps({"means": scaler.means, "deviations": scaler.sds, "centres": centres})
+    fit = _by_distance(cl.fit_kmeans(feats, ft.SEGMENT_FEATURES, k, seed, starts), feats)
+    model = json.dumps({"means": scaler.means, "deviations": scaler.sds, "centres": fit.centres, "wcss": fit.wcss,
+                        "seed": fit.seed})
     fact.sparkSession.createDataFrame([(model,)], "model string").coalesce(1).write.text(path)
+    return fit.assign(feats, ft.SEGMENT_FEATURES)
+
+
+def _by_distance(fit: cl.KMeansFit, feats: DataFrame) -> cl.KMeansFit:
+    """The fit with its clusters numbered by the mean trip distance."""
+    means = cl.cluster_means(fit.assign(feats, ft.SEGMENT_FEATURES), ["trip_distance"])
+    order = sorted(range(fit.k), key=lambda i: means.get(i, [float("inf")]))
+    return cl.KMeansFit(fit.k, [fit.centres[i] for i in order], fit.wcss, fit.seed)
 
 
 def label_all_trips(fact: DataFrame, model_path: str) -> DataFrame:
@@ -149,27 +150,65 @@ def kmeans_k_sweep(fact: DataFrame, ks: range = range(2, 11), seed: int = SEED,
     return cl.kmeans_sweep(ft.cluster_features(fact), ft.SEGMENT_FEATURES, ks, seed, starts)
 
 
+def _save_mixture(spark: SparkSession, mixture: Mixture, scaler: ft.Scaler | None, path: str) -> None:
+    """One JSON line with the mixture and, if given, the scaling of its features."""
+    model = {"weights": mixture.weights.tolist(), "means": mixture.means.tolist(),
+             "covariances": mixture.covariances.tolist(), "log_likelihood": mixture.log_likelihood}
+    if scaler:
+        model |= {"feature_means": scaler.means, "feature_deviations": scaler.sds}
+    spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1).write.text(path)
+
+
+def _fit_mixture(feats: DataFrame, cols: list[str], k: int, seed: int) -> Mixture:
+    """A mixture of ``k`` from the centres of a K-Means fit; the log tells how much better than one Gaussian it is."""
+    with PackedPoints(feats, cols) as points:
+        start = cl.fit_kmeans_packed(points, [k], seed, starts=3)
+        mixture = fit_mixtures(points, {k: np.array(start[k].centres)})[k]
+        log.info("mixture of %d: log-likelihood %.6f a row, one Gaussian %.6f", k, mixture.log_likelihood,
+                 single_gaussian(points).log_likelihood)
+    return mixture
+
+
 def gmm_soft_segments(fact: DataFrame, k: int = 3, seed: int = SEED, model_path: str | None = None) -> DataFrame:
+    """Each trip's membership in ``k`` soft behaviour segments, and the likeliest one (ties to the smaller id)."""
     feats = ft.cluster_features(fact)
-    fit = cl.fit_gaussian_mixture(feats, ft.SEGMENT_FEATURES, k, seed)
+    mixture = _fit_mixture(feats, ft.SEGMENT_FEATURES, k, seed)
     if model_path:
-        fit.model.write().overwrite().save(model_path)
-    return cl.soft_memberships(fit, feats, ft.SEGMENT_FEATURES)
+        _save_mixture(feats.sparkSession, mixture, None, model_path)
+    shares = [f"p{i}" for i in range(k)]
+    best = F.array_position(F.array(*shares), F.greatest(*shares)) - 1
+    return (add_memberships(feats, ft.SEGMENT_FEATURES, mixture)
+            .select("trip_id", *shares, best.cast("int").alias("cluster_id")))
 
 
-def cluster_quality_sweep(fact: DataFrame, ks: range = range(2, 9), seed: int = SEED,
-                          eval_size: int = 20000, parallel: int = 8) -> DataFrame:
-    """K-Means and Gaussian mixtures for each k on the PCA-reduced final features, scored three ways.
+def weather_soft_segments(fact: DataFrame, output: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    """How far each trip belongs to each of ``k`` kinds of trips by weather, distance, riders, tip and calendar.
 
-    Components are kept until 85 % of the variance is explained. Silhouette
-    is exact Euclidean on a seeded evaluation sample; Calinski-Harabasz and
-    Davies-Bouldin use every row. The reduced rows are persisted once and the
-    fits and scores for different k run as concurrent Spark jobs.
+    Written under ``output``: ``model`` (the mixture with the scaling of its
+    features), ``trips`` (the returned rows), and the mean memberships per pickup
+    zone and per weather category, ``zones`` and ``weather``.
+    """
+    rows, cols = ft.bounds_filter(fact), [f"z_{c}" for c in ft.FINAL_FEATURES]
+    scaler = ft.Scaler.fit(ft.with_all_features(rows), ft.FINAL_FEATURES)
+    keep = ["pickup_zone", "weather_category"]
+    feats = ft.final_feature_scaling(rows, keep=keep)
+    mixture = _fit_mixture(feats, cols, k, seed)
+    _save_mixture(fact.sparkSession, mixture, scaler, f"{output}/model")
+    add_memberships(feats, cols, mixture).write.parquet(f"{output}/trips")
+    trips = fact.sparkSession.read.parquet(f"{output}/trips")
+    shares = [F.avg(f"p{i}").alias(f"p{i}") for i in range(k)]
+    for column, name in zip(keep, ("zones", "weather")):
+        trips.groupBy(column).agg(F.count(F.lit(1)).alias("trips"), *shares).write.parquet(f"{output}/{name}")
+    return trips.drop(*keep)
+
+
+def cluster_quality_sweep(fact: DataFrame, ks: range = range(2, 9), seed: int = SEED) -> DataFrame:
+    """K-Means and Gaussian mixtures for each k on the PCA-reduced final features, scored three ways on every row.
+
+    Components are kept until 85 % of the variance is explained. All fits share
+    their scans: ten K-Means starts for each k, then a mixture for each k from the
+    best centres. The silhouette is in squared distances.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark import StorageLevel
-
     scaled = final_feature_scaling(fact)
     zcols = [f"z_{c}" for c in ft.FINAL_FEATURES]
     mean, cov = cl.covariance(scaled, zcols)
@@ -177,45 +216,46 @@ def cluster_quality_sweep(fact: DataFrame, ks: range = range(2, 9), seed: int =
     cum = (vals / vals.sum()).cumsum() if vals.sum() > 0 else vals
     n_comp = next((i + 1 for i, c in enumerate(cum) if c >= 0.85 - 1e-12), len(zcols))
     pcs = [f"pc{i + 1}" for i in range(n_comp)]
-    reduced = cl.project(scaled, zcols, mean, axes, n_comp, ["trip_id"]).persist(StorageLevel.MEMORY_AND_DISK)
-    sample = sm.fixed_size_sample(reduced, eval_size, seed, ["trip_id"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kmeans = cl.fit_kmeans_many(reduced, pcs, list(ks), seed, starts=10)
-
-        def mixture(k: int):
-            gm = cl.fit_gaussian_mixture(reduced, pcs, k, seed)
-            return (cl.soft_memberships(gm, reduced, pcs).select("trip_id", "cluster_id").join(reduced, "trip_id"),
-                    cl.soft_memberships(gm, sample, pcs).select("trip_id", "cluster_id").join(sample, "trip_id"))
-
-        def score(item):
-            name, k, labelled, labelled_sample = item
-            _, sil = cl.silhouette_exact(labelled_sample, pcs)
-            _, ch = cl.calinski_harabasz(labelled, pcs)
-            _, db = cl.davies_bouldin(labelled, pcs)
-            return name, k, n_comp, sil, ch, db
-
-        with ThreadPoolExecutor(max_workers=parallel) as pool:
-            mixtures = dict(zip(ks, pool.map(mixture, ks)))
-            items = []
-            for k in ks:
-                items.append(("kmeans", k, kmeans[k].assign(reduced, pcs), kmeans[k].assign(sample, pcs)))
-                items.append(("gmm", k, *mixtures[k]))
-            rows = list(pool.map(score, items))
-    finally:
-        sample.unpersist()
-        reduced.unpersist()
+    with PackedPoints(cl.project(scaled, zcols, mean, axes, n_comp, []), pcs) as points:
+        kmeans = cl.fit_kmeans_packed(points, list(ks), seed)
+        centres = {k: np.array(fit.centres) for k, fit in kmeans.items()}
+        mixtures = fit_mixtures(points, centres)
+        models = {("kmeans", k): (k, partial(_nearest, own)) for k, own in centres.items()}
+        models |= {("gmm", k): (k, partial(_likeliest, own)) for k, own in mixtures.items()}
+        scores = score_clusterings(points, models)
+    rows = [(name, k, n_comp, own.silhouette, own.calinski_harabasz, own.davies_bouldin)
+            for (name, k), own in scores.items()]
     return fact.sparkSession.createDataFrame(
         rows, "model string, k int, components int, silhouette double, calinski_harabasz double, davies_bouldin double")
 
 
+def _nearest(centres: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return np.argmin((centres * centres).sum(axis=1) - 2 * x @ centres.T, axis=1)
+
+
+def _likeliest(mixture: Mixture, x: np.ndarray) -> np.ndarray:
+    return np.argmax(mixture.memberships(x)[0], axis=1)
+
+
+def segment_fit_by_zone(fact: DataFrame) -> DataFrame:
+    """How well the distance-band segments fit the trips of each pickup zone; the log tells the fit of each segment."""
+    feats = ft.cluster_features(fact, keep=["trip_distance", "pickup_location_id"])
+    labelled = (feats.withColumn("cluster_id", distance_band_cluster("trip_distance"))
+                .withColumnRenamed("pickup_location_id", "zone_id"))
+    fits = fit_by_group(labelled, ft.SEGMENT_FEATURES, "zone_id")
+    weighted = F.try_divide(F.sum(F.col("mean_fit") * F.col("trips")), F.sum("trips")).alias("fit")
+    log.info("segment fit: %s", [row.asDict() for row in fits.rollup("cluster_id").agg(weighted).collect()])
+    return fits
+
+
 def segment_trips(fact: DataFrame, cap: int = 10000, floor: int = 2000, k: int = 3, seed: int = SEED,
                   starts: int = 10, output_path: str | None = None, eval_size: int = 20000) -> DataFrame:
     """The segmentation job: stratified sample -> features -> K-Means -> persona names -> segmented table."""
     sample = sm.capped_stratified_sample(fact, "pickup_zone", cap, floor, seed, ["trip_id"])
     sample = sample.filter(F.col("trip_distance").isNotNull() & F.col("trip_duration_min").isNotNull()
                            & F.col("tip_rate_pct").isNotNull())
-    feats = ft.cluster_features(sample)
-    fit = cl.fit_kmeans(feats, ft.SEGMENT_FEATURES, k, seed, starts)
+    feats = ft.cluster_features(sample, keep=["trip_distance"])
+    fit = _by_distance(cl.fit_kmeans(feats, ft.SEGMENT_FEATURES, k, seed, starts), feats)
     labels = fit.assign(feats, ft.SEGMENT_FEATURES)
     segmented = label_segments(sample.join(labels.select("trip_id", "cluster_id"), "trip_id"))
     segmented = segmented.select("trip_id", "cluster_id", "customer_segment",
