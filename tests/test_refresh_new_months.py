@@ -1,8 +1,12 @@
 """The refresh takes in months that arrive later, and segment labels come from the stored model alone."""
 
+import os
+
 import numpy as np
 
 from tripspark import jobs
+from tripspark.plans.refresh import ArrivedTables, WarehouseRefresh
+from tripspark.sources.tables import TripTables
 
 
 def test_each_run_lands_one_month_and_updates_every_stage(spark, sf0001):
@@ -29,3 +33,28 @@ def test_segments_of_all_trips_are_numbered_by_distance(spark, sf0001):
     centres = np.stack([z[own == i].mean(0) for i in range(3)])
     distances = ((z[:, None] - centres) ** 2).sum(2)
     assert (distances[np.arange(len(own)), own] <= distances.min(1) + 1e-9).all()
+
+
+def files_of(root: str, months: list[str]) -> dict[str, float]:
+    """When each file of these months was written, over all trip tables."""
+    found = [os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names]
+    return {path: os.path.getmtime(path) for path in found if any(f"source_month={m}/" in path for m in months)}
+
+
+def test_a_new_month_leaves_earlier_files_alone_and_ends_like_a_full_build(spark, sf0001, tmp_path):
+    tables = TripTables(spark, sf0001)
+    months = sorted(r[0] for r in tables.trip_records.select("source_month").distinct().collect())
+    order = [months[1], months[0], *months[2:]]  # one month arrives late
+    for count in (1, 2, len(months)):
+        before = files_of(f"{tmp_path}/steps", order[:count - 1])
+        steps = WarehouseRefresh(spark, ArrivedTables(tables, order[:count]), f"{tmp_path}/steps")
+        steps.run()
+        known = order[:1] if count == 2 else order[:2] if count > 2 else []
+        assert files_of(f"{tmp_path}/steps", known) == {p: t for p, t in before.items() if any(m in p for m in known)}
+    whole = WarehouseRefresh(spark, tables, f"{tmp_path}/whole")
+    whole.run()
+    for stage in ("clean_trips", "transform_trips", "blend_weather", "build_fact_trips", "build_fact_trips_weather"):
+        own, want = (refresh.read(stage).drop("trip_id") for refresh in (steps, whole))
+        assert own.exceptAll(want).count() == want.exceptAll(own).count() == 0
+    ids = sorted(r[0] for r in steps.read("build_fact_trips_weather").select("trip_id").collect())
+    assert ids == list(range(1, len(ids) + 1))

@@ -29,6 +29,12 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(TripTables(spark, folder))
 
 
+def stored_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip with its weather, without a trip id: the stored table that all pages and statistics read."""
+    wh = warehouse(spark, folder)
+    return stored_stage(wh.tables, "blend_weather", wh.blended)
+
+
 # --- warehouse stages -------------------------------------------------------------------------
 
 def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +61,7 @@ def ingest_weather_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def blend_weather(spark: SparkSession, folder: str) -> DataFrame:
-    wh = warehouse(spark, folder)
-    return stored_stage(wh.tables, "blend_weather", wh.blended)
+    return stored_trips(spark, folder)
 
 
 def build_dim_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,49 +93,49 @@ def filter_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.option_values(warehouse(spark, folder).trips())
+    return dashboard.option_values(stored_trips(spark, folder))
 
 
 # --- dashboard queries ------------------------------------------------------------------------
 
 def behavior_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.behavior_kpis(warehouse(spark, folder).trips())
+    return dashboard.behavior_kpis(stored_trips(spark, folder))
 
 
 def borough_mobility_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.borough_mobility_distribution(warehouse(spark, folder).trips())
+    return dashboard.borough_mobility_distribution(stored_trips(spark, folder))
 
 
 def zone_behavior_intensity(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.zone_behavior_intensity(warehouse(spark, folder).trips())
+    return dashboard.zone_behavior_intensity(stored_trips(spark, folder))
 
 
 def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.top_pickup_zones(warehouse(spark, folder).trips())
+    return dashboard.top_pickup_zones(stored_trips(spark, folder))
 
 
 def zone_tip_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.zone_tip_behavior(warehouse(spark, folder).trips())
+    return dashboard.zone_tip_behavior(stored_trips(spark, folder))
 
 
 def airport_corridor_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.airport_corridor_behavior(warehouse(spark, folder).trips())
+    return dashboard.airport_corridor_behavior(stored_trips(spark, folder))
 
 
 def hourly_mobility_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.hourly_mobility_trends(warehouse(spark, folder).trips())
+    return dashboard.hourly_mobility_trends(stored_trips(spark, folder))
 
 
 def rush_hour_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.rush_hour_comparison(warehouse(spark, folder).trips())
+    return dashboard.rush_hour_comparison(stored_trips(spark, folder))
 
 
 def weather_behavior_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.weather_behavior_comparison(warehouse(spark, folder).trips())
+    return dashboard.weather_behavior_comparison(stored_trips(spark, folder))
 
 
 def weather_tip_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.weather_tip_behavior(warehouse(spark, folder).trips())
+    return dashboard.weather_tip_behavior(stored_trips(spark, folder))
 
 
 # --- insight metrics --------------------------------------------------------------------------
@@ -148,7 +153,7 @@ def tip_anomaly_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_lift_vs_clear(spark: SparkSession, folder: str) -> DataFrame:
-    kept = DEFAULT_FILTER.apply(warehouse(spark, folder).trips(), use_weather=True)
+    kept = DEFAULT_FILTER.apply(stored_trips(spark, folder), use_weather=True)
     return insights.weather_lift_vs_clear(kept)
 
 
@@ -179,31 +184,31 @@ def weather_tip_extremes(spark: SparkSession, folder: str) -> DataFrame:
 # --- exploration ------------------------------------------------------------------------------
 
 def explore_hourly_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.explore_hourly_trips(warehouse(spark, folder).trips())
+    return explore.explore_hourly_trips(stored_trips(spark, folder))
 
 
 def explore_borough_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.explore_borough_trips(warehouse(spark, folder).trips())
+    return explore.explore_borough_trips(stored_trips(spark, folder))
 
 
 def explore_top10_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.explore_top10_zones(warehouse(spark, folder).trips())
+    return explore.explore_top10_zones(stored_trips(spark, folder))
 
 
 def explore_tip_by_borough(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.explore_tip_by_borough(warehouse(spark, folder).trips())
+    return explore.explore_tip_by_borough(stored_trips(spark, folder))
 
 
 def explore_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.explore_time_of_day(warehouse(spark, folder).trips())
+    return explore.explore_time_of_day(stored_trips(spark, folder))
 
 
 def explore_rush_split(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.explore_rush_split(warehouse(spark, folder).trips())
+    return explore.explore_rush_split(stored_trips(spark, folder))
 
 
 def zone_map_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.zone_map_stats(warehouse(spark, folder).trips())
+    return explore.zone_map_stats(stored_trips(spark, folder))
 
 
 def explore_tip_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +219,7 @@ def explore_tip_distribution(spark: SparkSession, folder: str) -> DataFrame:
 # --- segments (rule-based distance bands as cluster ids) ---------------------------------------
 
 def _segmented(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.distance_band_segments(warehouse(spark, folder).trips())
+    return segments.distance_band_segments(stored_trips(spark, folder))
 
 
 def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,27 +296,27 @@ def duplicate_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.value_counts(warehouse(spark, folder).trips())
+    return stats.value_counts(stored_trips(spark, folder))
 
 
 def numeric_describe(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.numeric_describe(warehouse(spark, folder).trips())
+    return stats.numeric_describe(stored_trips(spark, folder))
 
 
 def box_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.box_summary(warehouse(spark, folder).trips())
+    return stats.box_summary(stored_trips(spark, folder))
 
 
 def fixed_bin_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.fixed_bin_histogram(warehouse(spark, folder).trips())
+    return stats.fixed_bin_histogram(stored_trips(spark, folder))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.correlation_matrix(warehouse(spark, folder).trips())
+    return stats.correlation_matrix(stored_trips(spark, folder))
 
 
 def strong_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.strong_correlation_pairs(warehouse(spark, folder).trips())
+    return stats.strong_correlation_pairs(stored_trips(spark, folder))
 
 
 # --- samples, features, models ----------------------------------------------------------------
@@ -360,7 +365,7 @@ def final_feature_scaling(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def final_feature_correlation_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.final_feature_correlation_ranking(warehouse(spark, folder).trips())
+    return modeling.final_feature_correlation_ranking(stored_trips(spark, folder))
 
 
 def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,13 +445,15 @@ def month_landing_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_tip_quantiles_by_borough(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.approx_tip_quantiles_by_borough(warehouse(spark, folder).trips())
+    return explore.approx_tip_quantiles_by_borough(stored_trips(spark, folder))
 
 
 def ingest_trip_months(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.sources.trips import land_trip_table, read_landed
     landed = scratch_path(spark, "landed-trips")
-    land_trip_table(spark, TripTables(spark, folder).trip_records, landed)
+    report = land_trip_table(spark, TripTables(spark, folder).trip_records, landed)
+    log.info("rows landed by month: %s, %d in total; months that were there: %s; not landed: %s", report.landed,
+             report.total, report.skipped_existing, report.unreadable)
     return read_landed(spark, landed)
 
 
@@ -503,13 +510,13 @@ def metric_value_range(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_request_kpis(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.plans import requests
     return requests.dashboard_request_kpis(TripTables(spark, folder).dashboard_requests,
-                                           warehouse(spark, folder).trips())
+                                           stored_trips(spark, folder))
 
 
 def dashboard_request_top_zones(spark: SparkSession, folder: str) -> DataFrame:
     from tripspark.plans import requests
     return requests.dashboard_request_top_zones(TripTables(spark, folder).dashboard_requests,
-                                                warehouse(spark, folder).trips())
+                                                stored_trips(spark, folder))
 
 
 def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,18 +528,33 @@ def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.borough_flow_matrix(warehouse(spark, folder).trips())
+    return dashboard.borough_flow_matrix(stored_trips(spark, folder))
 
 
 def request_weather_lift(spark: SparkSession, folder: str) -> DataFrame:
     """The weather lift against clear weather for every logged request, over the trips its own filter keeps."""
     from tripspark.plans import requests
     return requests.request_weather_lift(TripTables(spark, folder).dashboard_requests,
-                                         warehouse(spark, folder).trips())
+                                         stored_trips(spark, folder))
 
 
 def zone_weather_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Trips that each pickup zone gains or loses in bad weather, to plan where the fleet is needed."""
     from tripspark.plans.demand import zone_weather_demand as demand
     wh = warehouse(spark, folder)
-    return demand(wh.trips(), wh.weather_hourly(), wh.cleaning)
+    return demand(stored_trips(spark, folder), wh.weather_hourly(), wh.cleaning)
+
+
+def publish_page_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The table each dashboard page reads while tables are added, and after a refresh with the latest month."""
+    from tripspark.plans import pages
+    from tripspark.plans.refresh import ArrivedTables
+    tables = TripTables(spark, folder)
+    months = sorted(r[0] for r in tables.trip_records.select("source_month").distinct().collect() if r[0])
+
+    def builds(wh: Warehouse) -> dict:
+        return {pages.FACT: wh.fact_trips, pages.WEATHER_FACT: wh.fact_trips_weather,
+                pages.SEGMENTED: lambda: modeling.segment_trips(wh.fact_trips_weather())}
+
+    return pages.publish_page_tables(pages.PageTables(spark, scratch_path(spark, "pages")),
+                                     builds(Warehouse(ArrivedTables(tables, months[:-1]))), builds(Warehouse(tables)))

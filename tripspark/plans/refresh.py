@@ -1,9 +1,10 @@
-"""The batch job from raw files to the star schema, stage by stage, resumable after a stop.
+"""The batch job from raw files to the star schema, stage by stage and month by month, resumable after a stop.
 
-Each stage writes its table under one output root and a small ``_ROWS``
-marker with its row count. A rerun skips a stage whose output is complete
-(marker present) and newer than every input it reads, so a job stopped
-mid-way resumes at the first unfinished stage and ends with the same tables.
+Each stage writes its table under one output root, the trip stages in one folder
+per monthly file, and a small ``_ROWS`` marker with the row count once a table or
+month is complete. A run computes only months whose marker is missing or older
+than what they are made from. So a new month leaves the files of earlier months
+alone, and a job stopped mid-way resumes at the first unfinished stage.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripspark.functions.numeric import round_half
 from tripspark.operators.blend import blend_weather
@@ -24,7 +27,7 @@ from tripspark.operators.transform import transform_trips
 from tripspark.plans.warehouse import (FACT_TRIP_COLUMNS, FACT_TRIP_WEATHER_COLUMNS, ID_ORDER,
                                        build_dim_zones)
 from tripspark.sources.tables import TripTables
-from tripspark.sources.trips import MONTH_COLUMN, land_trip_table, read_landed
+from tripspark.sources.trips import MONTH_COLUMN, land_trip_table, landed_months, read_landed
 from tripspark.sources.weather import ingest_weather_hourly
 
 log = logging.getLogger(__name__)
@@ -110,82 +113,113 @@ class WarehouseRefresh:
     def _marker(self, stage: str) -> str:
         return f"{self.path(stage)}/_ROWS"
 
-    def _done(self, stage: str, inputs: list[str], sources: list[str]) -> bool:
-        marker = self._marker(stage)
+    def _current(self, marker: str, inputs: list[str], sources: list[str]) -> bool:
+        """Whether a marker exists and is as young as the markers and source tables it depends on."""
         if not self.fs.exists(marker):
             return False
         stamp = self.fs.mtime(marker)
-        if any(self.fs.newest(self.tables.path(source)) > stamp for source in sources):
-            return False
-        return all(self.fs.exists(self._marker(i)) and self.fs.mtime(self._marker(i)) <= stamp for i in inputs)
+        return (all(self.fs.exists(i) and self.fs.mtime(i) <= stamp for i in inputs)
+                and all(self.fs.newest(self.tables.path(source)) <= stamp for source in sources))
+
+    def _month(self, stage: str, month: str, file: str = "_ROWS") -> str:
+        return f"{self.path(stage)}/{MONTH_COLUMN}={month}/{file}"
+
+    def _rows(self, marker: str) -> int:
+        return json.loads(self.fs.read_text(marker))["rows"]
 
-    def _read(self, stage: str) -> DataFrame:
-        if not self.fs.exists(self._marker(stage)):
+    def read(self, stage: str) -> DataFrame:
+        """The stored table of a stage; trip tables also tell the monthly file of each row."""
+        schema = f"{self.path(stage)}/_SCHEMA"
+        if not self.fs.exists(schema):
             raise RuntimeError(f"stage input missing: {stage} has not completed")
-        return self.spark.read.parquet(self.path(stage))
-
-    def _write(self, stage: str, df: DataFrame, partition_by: str | None = None) -> int:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(stage))
-        rows = self.spark.read.parquet(self.path(stage)).count()
+        return self.spark.read.schema(StructType.fromJson(json.loads(self.fs.read_text(schema)))).parquet(self.path(stage))
+
+    def _run(self, stage: str, source: str, build: Callable[[DataFrame], DataFrame]) -> StageResult:
+        """Build a table of one piece unless it is younger than its source table."""
+        if self._current(self._marker(stage), [], [source]):
+            return StageResult(stage, self._rows(self._marker(stage)), True)
+        table = build(getattr(self.tables, source))
+        table.write.mode("overwrite").parquet(self.path(stage))
+        self.fs.write_text(f"{self.path(stage)}/_SCHEMA", table.schema.json())
+        rows = self.read(stage).count()
         self.fs.write_text(self._marker(stage), json.dumps({"rows": rows}))
-        return rows
-
-    def _run(self, stage: str, inputs: list[str], build: Callable[[], int],
-             sources: list[str] | None = None) -> StageResult:
-        """Build a stage unless its table is younger than its input stages and raw source tables."""
-        if self._done(stage, inputs, sources or []):
-            rows = json.loads(self.fs.read_text(self._marker(stage)))["rows"]
-            log.info("stage %s up to date (%d rows)", stage, rows)
-            return StageResult(stage, rows, True)
-        rows = build()
         log.info("stage %s wrote %d rows", stage, rows)
         return StageResult(stage, rows, False)
 
+    def _run_months(self, stage: str, before: str, build: Callable[[DataFrame], DataFrame], *,
+                    inputs: list[str] | None = None, sources: list[str] | None = None,
+                    together: Callable[[DataFrame, list[str]], DataFrame] | None = None) -> StageResult:
+        """Build the months of a trip table that are missing or out of date, all in one job.
+
+        ``build`` maps one month of the table ``before`` to a month of this one, and
+        ``together`` works on the rows of all these months at last.
+        """
+        months = sorted(landed_months(self.spark, self.path("ingest_trip_months")))
+        mark = "_LANDED" if before == "ingest_trip_months" else "_ROWS"
+        others = [self._marker(i) for i in inputs or []]
+        due = [m for m in months
+               if not self._current(self._month(stage, m), [self._month(before, m, mark), *others], sources or [])]
+        if due:
+            rows = read_landed(self.spark, self.path(before)) if mark == "_LANDED" else self.read(before)
+            parts = [build(rows.filter(F.col(MONTH_COLUMN) == m).drop(MONTH_COLUMN)).withColumn(MONTH_COLUMN, F.lit(m))
+                     for m in due]
+            table = reduce(DataFrame.unionByName, parts)
+            table = together(table, [m for m in months if m not in due]) if together else table
+            (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN)
+             .parquet(self.path(stage)))
+            self.fs.write_text(f"{self.path(stage)}/_SCHEMA", table.schema.json())
+            written = self.read(stage).filter(F.col(MONTH_COLUMN).isin(due)).groupBy(MONTH_COLUMN).count().collect()
+            counts = dict(map(tuple, written))
+            for m in due:
+                self.fs.write_text(self._month(stage, m), json.dumps({"rows": counts.get(m, 0)}))
+            log.info("stage %s wrote %s", stage, counts)
+        return StageResult(stage, sum(self._rows(self._month(stage, m)) for m in months), not due)
+
     def run(self) -> list[StageResult]:
-        results = [self._land()]
-        results.append(self._run("ingest_weather_hourly", [], lambda: self._write(
-            "ingest_weather_hourly", ingest_weather_hourly(self.tables.weather_fetches)), ["weather_fetches"]))
-        results.append(self._run("clean_trips", ["ingest_trip_months"], lambda: self._clean()))
-        results.append(self._run("transform_trips", ["clean_trips"], lambda: self._write(
-            "transform_trips", transform_trips(self._read("clean_trips"), self.tables.zone_lookup)), ["zone_lookup"]))
-        results.append(self._run("blend_weather", ["transform_trips", "ingest_weather_hourly"], lambda: self._write(
-            "blend_weather", blend_weather(self._read("transform_trips"), self._read("ingest_weather_hourly")))))
-        results.append(self._run("build_dim_zones", [], lambda: self._write(
-            "build_dim_zones", build_dim_zones(self.tables.zone_lookup).orderBy("zone_id").coalesce(1)), ["zone_lookup"]))
-        results.append(self._run("build_fact_trips", ["blend_weather"], lambda: self._write(
-            "build_fact_trips", assign_dense_ids(self._read("blend_weather"), ID_ORDER).select(*FACT_TRIP_COLUMNS))))
-        results.append(self._run("build_fact_trips_weather", ["build_fact_trips", "ingest_weather_hourly"],
-                                 lambda: self._write("build_fact_trips_weather", self._fact_weather())))
-        cleaned = next(r.rows_out for r in results if r.stage == "clean_trips")
-        landed = next(r.rows_out for r in results if r.stage == "ingest_trip_months")
+        results = [self._land(), self._run("ingest_weather_hourly", "weather_fetches", ingest_weather_hourly)]
+        weather = self.read("ingest_weather_hourly")
+        results += [
+            self._run_months("clean_trips", "ingest_trip_months", lambda trips: clean_trips(trips, self.cleaning)),
+            self._run_months("transform_trips", "clean_trips",
+                             lambda trips: transform_trips(trips, self.tables.zone_lookup), sources=["zone_lookup"]),
+            self._run_months("blend_weather", "transform_trips", lambda trips: blend_weather(trips, weather),
+                             inputs=["ingest_weather_hourly"]),
+            self._run("build_dim_zones", "zone_lookup", lambda zones: build_dim_zones(zones).orderBy("zone_id").coalesce(1)),
+            self._run_months("build_fact_trips", "blend_weather", lambda trips: trips, together=self._number),
+            self._run_months("build_fact_trips_weather", "build_fact_trips",
+                             lambda fact: blend_weather(fact, weather).select(*FACT_TRIP_WEATHER_COLUMNS),
+                             inputs=["ingest_weather_hourly"], together=self._in_pickup_order)]
+        landed, cleaned = results[0].rows_out, results[2].rows_out
         log.info("cleaning removed %d of %d rows (%.2f%%)", landed - cleaned, landed,
                  100.0 * (landed - cleaned) / landed if landed else 0.0)
         return results
 
     def _land(self) -> StageResult:
-        """Land the months that are not there yet; later stages are redone only if there were any."""
+        """Land the months that are not there yet."""
         stage = "ingest_trip_months"
         report = land_trip_table(self.spark, self.tables.trip_records, self.path(stage))
-        if report.unreadable:
-            log.warning("rows not landed: %s", report.unreadable)
+        log.info("rows landed by month: %s, %d in total; not landed: %s", report.landed, report.total, report.unreadable)
         if not report.landed and self.fs.exists(self._marker(stage)):
-            return StageResult(stage, json.loads(self.fs.read_text(self._marker(stage)))["rows"], True)
+            return StageResult(stage, self._rows(self._marker(stage)), True)
         rows = read_landed(self.spark, self.path(stage)).count()
         self.fs.write_text(self._marker(stage), json.dumps({"rows": rows}))
         return StageResult(stage, rows, False)
 
-    def _clean(self) -> int:
-        landed = read_landed(self.spark, self.path("ingest_trip_months"))
-        return self._write("clean_trips", clean_trips(landed, self.cleaning))
-
-    def _fact_weather(self) -> DataFrame:
-        """The trip fact with its weather re-attached, so both facts share one set of ids."""
-        fact = self._read("build_fact_trips")
-        weather = self._read("ingest_weather_hourly")
-        return blend_weather(fact, weather).select(*FACT_TRIP_WEATHER_COLUMNS).orderBy("pickup_datetime", "trip_id")
+    def _number(self, trips: DataFrame, kept_months: list[str]) -> DataFrame:
+        """Trip ids for new months, after the last id of the months that stay as they are.
+
+        They follow the months, then pickup time, so a stop between two months leaves no gap.
+        """
+        last = 0
+        if kept_months:
+            last = self.read("build_fact_trips").filter(F.col(MONTH_COLUMN).isin(kept_months)).agg(F.max("trip_id")).first()[0] or 0
+        return (assign_dense_ids(trips, [MONTH_COLUMN, *ID_ORDER]).withColumn("trip_id", F.col("trip_id") + F.lit(last).cast("bigint"))
+                .select(*FACT_TRIP_COLUMNS, MONTH_COLUMN))
+
+    @staticmethod
+    def _in_pickup_order(trips: DataFrame, _: list[str]) -> DataFrame:
+        order = [MONTH_COLUMN, "pickup_datetime", "trip_id"]
+        return trips.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def report(self, results: list[StageResult]) -> DataFrame:
         rows = [(STAGES.index(r.stage) + 1, r.stage, r.rows_out) for r in results]
