@@ -558,3 +558,17 @@ def publish_page_tables(spark: SparkSession, folder: str) -> DataFrame:
 
     return pages.publish_page_tables(pages.PageTables(spark, scratch_path(spark, "pages")),
                                      builds(Warehouse(ArrivedTables(tables, months[:-1]))), builds(Warehouse(tables)))
+
+
+def request_trip_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and high values of the trips that each logged request keeps, from summaries stored month by month."""
+    from tripspark.plans.refresh import ArrivedTables
+    from tripspark.plans.summaries import TripSummaries
+    from tripspark.plans.summaries import request_trip_quantiles as answer
+    tables = TripTables(spark, folder)
+    summaries = TripSummaries(spark, scratch_path(spark, "trip-summaries"))
+    for month in sorted(r[0] for r in tables.trip_records.select("source_month").distinct().collect() if r[0]):
+        summaries.add(month, Warehouse(ArrivedTables(tables, [month])).trips())
+    cells = scratch_path(spark, "summary-cells")
+    summaries.cells().write.parquet(cells)
+    return answer(tables.dashboard_requests, spark.read.parquet(cells))
