@@ -104,3 +104,12 @@ def test_fixed_size_and_systematic(spark):
     assert fixed_size_sample(df, 10000, 42, ["trip_id"]).count() == 5000
     sys_ids = sorted(r.trip_id for r in systematic_sample(df, 200).collect())
     assert sys_ids == list(range(1, 5001, 200))
+
+
+def test_stratified_samples_do_not_depend_on_how_strata_are_looked_up(spark):
+    rows = [(i, "busy" if i % 3 else None if i % 2 else f"zone {i % 5}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "trip_id bigint, pickup_zone string")
+    for sample, sizes in ((capped_stratified_sample, (90, 20)), (proportional_stratified_sample, (500, 40, 300))):
+        few, many = (sample(df, "pickup_zone", *sizes, 7, ["trip_id"], max_strata=n) for n in (100, 1))
+        assert sorted(map(tuple, few.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
+    assert capped_stratified_sample(df.limit(0), "pickup_zone", 5, 1, 7, ["trip_id"]).count() == 0

@@ -116,3 +116,16 @@ def test_peak_trough(spark):
     r = insights.peak_trough_hour(h).first()
     assert (r.peak_hour, r.peak_trips, r.trough_hour, r.trough_trips) == (1, 9, 3, 1)
     assert r.trough_pct_of_peak == pytest.approx(100 / 9)
+
+
+def test_correlations_far_from_zero_keep_their_digits(spark):
+    import numpy as np
+    from tripspark.operators.stats import correlation_long
+    rng = np.random.default_rng(3)
+    x = rng.normal(0, 1, 2000)
+    y = 0.3 * x + rng.normal(0, 1, 2000)
+    rows = [(float(a + 1e8), float(b - 3e8), 7.1) for a, b in zip(x, y)]
+    got = {(r.feature_1, r.feature_2): r["corr"] for r in
+           correlation_long(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()}
+    assert abs(got["a", "b"] - np.corrcoef(x, y)[0, 1]) < 1e-6
+    assert got["a", "a"] == 1.0 and got["a", "c"] is None and got["c", "c"] is None

@@ -56,45 +56,57 @@ def _per_stratum_top(keyed: DataFrame, stratum: str, limit_col: Column, key_cols
     return second.drop("_salt", "_r1", "_r2")
 
 
+def _sample_strata(df: DataFrame, stratum: str, sizes: DataFrame, seed: int, key_cols: list[str],
+                   max_strata: int) -> DataFrame:
+    """``take`` rows of each stratum, those with the smallest seeded keys; ``sizes`` holds stratum, count and take.
+
+    With at most ``max_strata`` strata (zones: a few hundred) each one gets a
+    threshold on the key that lets a few more rows through than it takes. Only
+    those rows are shuffled. Their number is checked first, and a stratum that
+    falls short is let through whole.
+    """
+    sizes = sizes.select(F.col(stratum).alias("_s"), "count", F.col("take").cast("bigint").alias("_take"))
+    keyed = df.withColumn("_u", uniform_key(key_cols, seed))
+    few = sizes.limit(max_strata + 1).collect()
+    if len(few) > max_strata:
+        wanted = keyed.join(sizes.drop("count").filter("_take > 0"), F.col(stratum).eqNullSafe(F.col("_s"))).drop("_s")
+        return _per_stratum_top(wanted, stratum, F.col("_take"), key_cols).drop("_take", "_u")
+    takes = {row["_s"]: row["_take"] for row in few}
+    limits = {row["_s"]: min(1.0, (row["_take"] + 8.0 * math.sqrt(row["_take"]) + 64.0) / row["count"]) if row["_take"] else 0.0
+              for row in few}
+    passed = keyed.filter(F.col("_u") < _by_stratum(stratum, limits, "double")).groupBy(stratum).count()
+    found = {row[0]: row[1] for row in passed.collect()}
+    limits = {s: limit if found.get(s, 0) >= takes[s] else 1.0 for s, limit in limits.items()}
+    candidates = (keyed.filter(F.col("_u") < _by_stratum(stratum, limits, "double"))
+                  .withColumn("_take", _by_stratum(stratum, takes, "bigint")))
+    return _per_stratum_top(candidates, stratum, F.col("_take"), key_cols).drop("_take", "_u")
+
+
+def _by_stratum(stratum: str, values: dict, kind: str) -> Column:
+    """A stratum's value from a literal map, so that no join is needed; NULL is a stratum like any other."""
+    pairs = [part for s, value in values.items() if s is not None for part in (F.lit(s), F.lit(value).cast(kind))]
+    known = F.create_map(*pairs)[F.col(stratum)] if pairs else F.lit(None).cast(kind)
+    return F.when(F.col(stratum).isNull(), F.lit(values.get(None)).cast(kind)).otherwise(known)
+
+
 def capped_stratified_sample(df: DataFrame, stratum: str, cap: int, floor: int, seed: int,
-                             key_cols: list[str]) -> DataFrame:
+                             key_cols: list[str], max_strata: int = 100_000) -> DataFrame:
     """At most ``cap`` random rows per stratum; strata that cannot supply ``floor`` rows are dropped.
 
     Rows with a NULL stratum are never sampled.
     """
-    keyed = df.filter(F.col(stratum).isNotNull()).withColumn("_u", uniform_key(key_cols, seed))
-    picked = _per_stratum_top(keyed, stratum, F.lit(cap), key_cols)
-    # At most `cap` rows per stratum remain, so this count window is bounded.
-    return (picked.withColumn("_taken", F.count(F.lit(1)).over(Window.partitionBy(stratum)))
-            .filter(F.col("_taken") >= floor).drop("_taken", "_u"))
+    named = df.filter(F.col(stratum).isNotNull())
+    taken = F.least(F.col("count"), F.lit(cap))
+    sizes = named.groupBy(stratum).count().withColumn("take", F.when(taken >= floor, taken).otherwise(0))
+    return _sample_strata(named, stratum, sizes, seed, key_cols, max_strata)
 
 
 def proportional_stratified_sample(df: DataFrame, stratum: str, target: int, min_n: int, max_n: int,
                                    seed: int, key_cols: list[str], max_strata: int = 100_000) -> DataFrame:
-    """Per stratum min(clamp(round_half_even(c / N * target), min_n, max_n), c) random rows; NULL is a stratum.
-
-    Per-stratum sample sizes come from one grouped count. When there are at
-    most ``max_strata`` strata (zones: a few hundred) the sizes travel as a
-    literal lookup map, so the rows are never joined or shuffled for it;
-    otherwise they are joined back on the stratum.
-    """
-    counts = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("_c"))
-    total = F.sum("_c").over(Window.partitionBy())
-    sizes = (counts.withColumn("_target", F.bround(F.col("_c") / total * float(target), 0))
-             .withColumn("_final", F.least(F.greatest(F.col("_target"), F.lit(float(min_n))), F.lit(float(max_n))))
-             .select(F.col(stratum).alias("_s"), F.least(F.col("_final"), F.col("_c").cast("double"))
-                     .cast("bigint").alias("_take")))
-    few = sizes.limit(max_strata + 1).collect()
-    keyed = df.withColumn("_u", uniform_key(key_cols, seed))
-    if len(few) <= max_strata:
-        null_take = next((r["_take"] for r in few if r["_s"] is None), 0)
-        pairs = [x for r in few if r["_s"] is not None for x in (F.lit(r["_s"]), F.lit(int(r["_take"])))]
-        lookup = F.create_map(*pairs) if pairs else F.create_map().cast(f"map<string,bigint>")
-        take = F.when(F.col(stratum).isNull(), F.lit(int(null_take))).otherwise(lookup[F.col(stratum)])
-        keyed = keyed.withColumn("_take", take.cast("bigint"))
-    else:
-        keyed = keyed.join(sizes, F.col(stratum).eqNullSafe(F.col("_s")), "inner").drop("_s")
-    return _per_stratum_top(keyed, stratum, F.col("_take"), key_cols).drop("_take", "_u")
+    """Per stratum min(clamp(round_half_even(c / N * target), min_n, max_n), c) random rows; NULL is a stratum."""
+    share = F.bround(F.col("count") / F.sum("count").over(Window.partitionBy()) * float(target), 0)
+    final = F.least(F.greatest(share, F.lit(float(min_n))), F.lit(float(max_n)), F.col("count").cast("double"))
+    return _sample_strata(df, stratum, df.groupBy(stratum).count().withColumn("take", final), seed, key_cols, max_strata)
 
 
 def systematic_sample(fact: DataFrame, step: int = 200, id_col: str = "trip_id") -> DataFrame:

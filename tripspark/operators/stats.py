@@ -167,13 +167,15 @@ def value_counts(df: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> D
 def _pattern_sums(df: DataFrame, features: list[str]) -> DataFrame:
     """Sufficient statistics per NULL pattern: count, sums and cross-product sums of the present values.
 
-    One grouped pass of plain sums; the number of groups is the number of
-    distinct NULL patterns (a handful), not the row count.
+    Values are taken as differences from their column's mean, so that a mean far
+    from zero costs no digits. One grouped pass of plain sums; the number of groups
+    is the number of distinct NULL patterns (a handful), not the row count.
     """
     vals = [F.col(f).cast("double") for f in features]
     present = [v.isNotNull() & ~F.isnan(v) for v in vals]
+    means = df.agg(*[F.avg(F.when(p, v)).alias(f"m{i}") for i, (p, v) in enumerate(zip(present, vals))]).first()
     mask = sum((F.when(p, F.lit(1 << i)).otherwise(F.lit(0)) for i, p in enumerate(present)), F.lit(0))
-    zero = [F.when(p, v).otherwise(F.lit(0.0)) for p, v in zip(present, vals)]
+    zero = [F.when(p, v - F.lit(mean or 0.0)).otherwise(F.lit(0.0)) for p, v, mean in zip(present, vals, means)]
     cols = [mask.cast("long").alias("_mask")] + [z.alias(f"_v{i}") for i, z in enumerate(zero)]
     d = len(features)
     aggs = [F.count(F.lit(1)).alias("n")]
