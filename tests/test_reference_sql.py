@@ -66,6 +66,7 @@ CASES = {
     "segment_metric_long": segments.SEGMENT_METRIC_LONG_SQL,
     "zones_missing_polygon": geo.ZONES_MISSING_POLYGON_SQL,
     "zone_weather_demand": demand.ZONE_WEATHER_DEMAND_SQL,
+    "weather_route_shift": demand.WEATHER_ROUTE_SHIFT_SQL,
 }
 
 

@@ -10,6 +10,7 @@ documented default parameters.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -572,3 +573,18 @@ def request_trip_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     cells = scratch_path(spark, "summary-cells")
     summaries.cells().write.parquet(cells)
     return answer(tables.dashboard_requests, spark.read.parquet(cells))
+
+
+def weather_route_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How bad weather changes where the trips of each pickup zone go."""
+    from tripspark.plans.demand import weather_route_shift as shift
+    return shift(stored_trips(spark, folder), warehouse(spark, folder).weather_hourly())
+
+
+def forecast_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected and actual trips of every pickup zone for each hour of the last full week of the period."""
+    from tripspark.plans.forecast import forecast_zone_demand as forecast
+    wh = warehouse(spark, folder)
+    start, end = (datetime.fromisoformat(str(at)) for at in (wh.cleaning.period_start, wh.cleaning.period_end))
+    return forecast(stored_trips(spark, folder), wh.weather_hourly(), scratch_path(spark, "demand-model"), start,
+                    end - timedelta(days=7))
