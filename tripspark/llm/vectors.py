@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from tripspark.operators.components import connected_components
 from tripspark.session import checkpoint_dir
 
 SUBSPACES, CODES = 8, 64
+LINKS = "id bigint, n bigint, other bigint"
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -114,9 +116,9 @@ def link_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
     Two vectors are linked when their labels are equal and their cosine, in
     double precision, is at least ``cosine``. ``n_links`` counts the other rows
     linked directly, ``component_id`` is the smallest id reachable by links, and
-    ``kept`` marks the row that has it. Vectors that are null, zero, of another
-    length than most or hold null or non-finite numbers, and rows without label
-    or id, link with nothing.
+    ``kept`` marks the row that has it. Vectors that are null, zero or hold null or
+    non-finite numbers, and rows without label or id, link with nothing. Vectors of
+    different lengths have no cosine; each length is quantised and searched by itself.
 
     A vector at the linking distance ``r`` lies, in any one direction, within
     ``spread * r / sqrt(dimensions)`` nearly always; lists whose border is nearer
@@ -132,14 +134,28 @@ def link_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
              & F.exists("vector", lambda x: x != 0))
     classes = (rows.filter(sound).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
                .checkpoint())
-    sizes = classes.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    if sizes is None:
-        return _answer(rows, None, id_col)
-    usable, reach = classes.filter(F.size("vector") == sizes["d"]), math.sqrt(2 - 2 * cosine)
+    # Embeddings come from few models, so there are few lengths.
+    sizes = classes.groupBy(F.size("vector").alias("d")).count().filter("count > 1").orderBy("d").collect()
+    found = [_search(classes.filter(F.size("vector") == d), d, count, cosine, fit_rows, list_rows, most_lists, block_rows,
+                     spread) for d, count in sizes]
+    found = reduce(DataFrame.unionByName, found, spark.createDataFrame([], LINKS))
+    links = found.filter("other is null").groupBy("id").agg(F.sum("n").alias("links"))
+    groups = connected_components(found.filter("other is not null"), "id", "other")
+    answers = (classes.join(links, "id", "left")
+               .join(groups.select(F.col("node").alias("id"), F.col("label").alias("smallest")), "id", "left")
+               .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"),
+                       F.coalesce("smallest", "id").alias("smallest")))
+    return _answer(rows, answers, id_col)
+
+
+def _search(usable: DataFrame, dimensions: int, count: int, cosine: float, fit_rows: int, list_rows: int,
+            most_lists: int, block_rows: int, spread: float) -> DataFrame:
+    """The links among different vectors of one length, as link counts and as edges that join the linked ones."""
+    spark, reach = usable.sparkSession, math.sqrt(2 - 2 * cosine)
     sample = _units(bounded_sample(usable, "id", fit_rows).toArrow().column("vector").combine_chunks())
     shared = spark.sparkContext.broadcast(
-        Quantiser.fit(sample, max(1, min(most_lists, sizes["count"] // list_rows))))
-    border = min(1.0, spread / math.sqrt(sizes["d"])) * reach
+        Quantiser.fit(sample, max(1, min(most_lists, count // list_rows))))
+    border = min(1.0, spread / math.sqrt(dimensions)) * reach
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantiser = shared.value
@@ -185,15 +201,8 @@ def link_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
                 for first in range(0, part.num_rows if block else 0, 256):
                     yield from _links(quantiser, at[1], block[0], part.slice(first, 256), cosine, reach)
 
-    found = (members.unionByName(asking).repartition(*key).sortWithinPartitions(*key, "asks")
-             .mapInArrow(compare, "id bigint, n bigint, other bigint").checkpoint())
-    links = found.filter("other is null").groupBy("id").agg(F.sum("n").alias("links"))
-    groups = connected_components(found.filter("other is not null"), "id", "other")
-    answers = (classes.join(links, "id", "left")
-               .join(groups.select(F.col("node").alias("id"), F.col("label").alias("smallest")), "id", "left")
-               .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"),
-                       F.coalesce("smallest", "id").alias("smallest")))
-    return _answer(rows, answers, id_col)
+    return (members.unionByName(asking).repartition(*key).sortWithinPartitions(*key, "asks")
+            .mapInArrow(compare, LINKS).checkpoint())
 
 
 def _links(quantiser: Quantiser, number: int, block: pa.RecordBatch, asking: pa.RecordBatch, cosine: float,
