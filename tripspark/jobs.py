@@ -588,3 +588,10 @@ def forecast_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     start, end = (datetime.fromisoformat(str(at)) for at in (wh.cleaning.period_start, wh.cleaning.period_end))
     return forecast(stored_trips(spark, folder), wh.weather_hourly(), scratch_path(spark, "demand-model"), start,
                     end - timedelta(days=7))
+
+
+def refresh_late_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored weather fact while weather documents arrive after the trips: what each document changed."""
+    from tripspark.plans.late_weather import refresh_late_weather as refresh
+    return refresh(spark, build_fact_trips_weather(spark, folder), TripTables(spark, folder).weather_fetches,
+                   scratch_path(spark, "late-weather"))
