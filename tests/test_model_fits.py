@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripspark import jobs
 from tripspark.operators import clustering as cl
+from tripspark.operators import packed
 from tripspark.operators.cluster_fit import cluster_spreads, fit_by_group, row_fit, score_clusterings
 from tripspark.operators.features import FINAL_FEATURES
 from tripspark.operators.mixture import Mixture, add_memberships, fit_mixtures, single_gaussian
@@ -40,6 +41,41 @@ def test_packed_points_leave_out_incomplete_rows(spark):
         assert len(points.add_up(lambda x: x.sum(axis=0))) == 0 and len(points.sample(10, 1)) == 0
 
 
+def test_fits_to_many_points_begin_on_parts_of_them(spark, monkeypatch):
+    monkeypatch.setattr(packed, "PART_SIZES", (150, 400))
+    x = made_up_points()
+    with PackedPoints(frame(spark, x), COLS) as points:
+        assert all(100 < part.count() < 500 for part in points.parts(1))
+        assert len(points.sample(200, 1)) == 200
+        fits = cl.fit_kmeans_packed(points, [2, 4], seed=1, starts=3)
+        mixture = fit_mixtures(points, {3: x[[0, 950, 1250]]})[3]
+        assert mixture.improved(points.add_up(mixture.moments)).means == pytest.approx(mixture.means, abs=1e-2)
+    for fit in fits.values():  # at rest over all points, not only over a part
+        away = ((x[:, None] - np.array(fit.centres)) ** 2).sum(axis=2)
+        means = [x[away.argmin(axis=1) == i].mean(axis=0) for i in range(fit.k)]
+        assert np.array(fit.centres) == pytest.approx(np.array(means), abs=1e-9)
+        assert fit.wcss == pytest.approx(away.min(axis=1).sum())
+
+
+def test_last_rounds_look_at_points_between_clusters_only(spark, monkeypatch):
+    x = made_up_points()
+    first, looked_at = {"a": x[[0, 950, 1250]], "b": x[[3, 7]]}, []
+    derive = PackedPoints.derive
+
+    def watched(*args):
+        looked_at.append(derive(*args))
+        return looked_at[-1]
+
+    with PackedPoints(frame(spark, x), COLS) as points:
+        near = {key: centres for key, (centres, _) in cl._lloyd(points, first, 1e-2, 100).items()}
+        want = cl._lloyd(points, near, 1e-12, 100)
+        monkeypatch.setattr(PackedPoints, "derive", watched)
+        got = cl._settle(points, near, 0.02, 1e-12, 100)
+        assert looked_at and all(rest.count() < len(x) / 5 for rest in looked_at)
+    for key, (centres, cost) in want.items():
+        assert got[key][0] == pytest.approx(centres, abs=1e-9) and got[key][1] == pytest.approx(cost)
+
+
 def test_mixture_has_converged(spark):
     x = made_up_points()
     rows = frame(spark, x)
