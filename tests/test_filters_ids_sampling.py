@@ -66,6 +66,17 @@ def test_dense_ids_are_one_to_n_and_repeatable(spark):
     assert ordered == sorted(ordered)
 
 
+def test_dense_ids_move_rows_once_and_store_nothing(spark):
+    rows = [(dt.datetime(2025, 9, 1, i % 5, i % 60), i) for i in range(300)] + [(None, -1), (None, -2)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz, v int").withColumn("hour", F.date_trunc("hour", "ts"))
+    got = assign_dense_ids(df, ["ts", "v"], num_partitions=3, steps=["hour"])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "ExistingRDD" not in plan.replace("Scan ExistingRDD[ts", "")
+    assert [(r.ts, r.v) for r in got.orderBy("trip_id").collect()] == sorted(
+        rows, key=lambda r: (r[0] is not None, r[0] or dt.datetime.min, r[1]))
+    assert [r.trip_id for r in got.collect()] == list(range(1, 303))
+
+
 def zone_trips(spark, counts):
     rows, tid = [], 0
     for zone, n in counts.items():
