@@ -132,8 +132,9 @@ class SegmentFollower:
                             "centre_duration", "centre_tip", "trips")
 
 
-def follow_trip_files(follower: SegmentFollower, source_dir: str, checkpoint_location: str) -> None:
-    """Take in every trip file that has arrived since the last run, one after the other, and stop."""
-    query = (trip_file_stream(follower.spark, source_dir).writeStream.foreachBatch(follower.take_in)
+def follow_trip_files(follower: SegmentFollower, source_dir: str, checkpoint_location: str,
+                      max_files_per_trigger: int = 1) -> None:
+    """Take in every trip file that has arrived since the last run, so many as one delivery, and stop."""
+    query = (trip_file_stream(follower.spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(follower.take_in)
              .option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start())
     query.awaitTermination()
