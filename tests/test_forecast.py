@@ -24,4 +24,5 @@ def test_forecast_of_a_week(spark, sf001, tmp_path):
     without = forecast_zone_demand(trips.filter(F.col("pickup_hour_key") < F.lit(WEEK)), weather, f"{tmp_path}/other",
                                    HISTORY, WEEK).toPandas()
     both = found.merge(without, on=["zone_id", "hour_start"])
+    trips.unpersist()
     assert len(both) == len(found) and (both.expected_trips_x - both.expected_trips_y).abs().max() < 1e-9

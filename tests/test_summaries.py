@@ -39,6 +39,7 @@ def test_requests_are_answered_within_the_stated_error(spark, sf001):
         routes = len(kept[["pickup_location_id", "dropoff_location_id"]].drop_duplicates())
         assert abs(row.routes - routes) <= (0.05 * routes if routes > 20 else 0)
         checked += 1
+    trips.unpersist()
     assert checked > 10
 
 
