@@ -77,6 +77,14 @@ def test_dense_ids_move_rows_once_and_store_nothing(spark):
     assert [r.trip_id for r in got.collect()] == list(range(1, 303))
 
 
+def test_more_rows_are_numbered_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr("tripspark.operators.ids.PARTITION_ROWS", 100)
+    numbered = assign_dense_ids(spark.range(3000).withColumnRenamed("id", "v"), ["v"])
+    moved = numbered._jdf.queryExecution().executedPlan().toString().split("Exchange rangepartitioning")[1]
+    assert ", 30)" in moved.splitlines()[0]
+    assert [r.trip_id for r in numbered.orderBy("v").collect()] == list(range(1, 3001))
+
+
 def zone_trips(spark, counts):
     rows, tid = [], 0
     for zone, n in counts.items():
