@@ -171,3 +171,17 @@ def test_costs_fall_with_k_and_the_stored_model_labels_all_trips(spark, sf001):
     labelled = jobs.kmeans_label_all_trips(spark, sf001)
     same = trips.join(labelled.select("trip_id", F.col("cluster_id").alias("stored")), "trip_id")
     assert same.count() == trips.count() == same.filter("cluster_id = stored").count()
+
+
+def test_starts_that_reach_the_same_centres_go_on_as_one():
+    centres = np.array([[0.0, 0.0], [5.0, 0.0]])
+    fits = {(2, 1): centres, (2, 2): centres[::-1] + 1e-3, (2, 3): centres + 1, (3, 1): np.vstack([centres, [[9.0, 9.0]]])}
+    assert list(cl._without_doubles(fits, 1e-2)) == [(2, 1), (2, 3), (3, 1)]
+
+
+def test_packed_covariance_equals_numpy(spark):
+    x = np.random.default_rng(3).normal(size=(500, 3)) @ np.array([[1, 2, 0], [0, 1, 5], [0, 0, 1.0]]) + 7
+    with PackedPoints(spark.createDataFrame(x.tolist(), ["a", "b", "c"]), ["a", "b", "c"]) as points:
+        mean, cov = cl.packed_covariance(points)
+    np.testing.assert_allclose(mean, x.mean(axis=0), rtol=1e-12)
+    np.testing.assert_allclose(cov, np.cov(x.T, bias=True), rtol=1e-10)
