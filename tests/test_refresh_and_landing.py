@@ -89,3 +89,11 @@ def test_unreadable_month_is_skipped_and_reported(spark, sf0001):
     assert list(report.landed) == ["2025-09"] and "2025-10" in report.unreadable
     again = land_trip_months(spark, {"2025-09": good}, f"{root}/landed")
     assert again.skipped_existing == ["2025-09"] and not again.landed
+
+
+def test_larger_months_are_sorted_in_more_partitions(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripspark.operators.ids.PARTITION_ROWS", 100)
+    refresh = WarehouseRefresh(spark, TripTables(spark, sf0001), str(tmp_path))
+    refresh.run()
+    fact = refresh.read("build_fact_trips_weather")
+    assert len(fact.inputFiles()) >= fact.count() // 100
