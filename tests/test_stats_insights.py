@@ -129,3 +129,12 @@ def test_correlations_far_from_zero_keep_their_digits(spark):
            correlation_long(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()}
     assert abs(got["a", "b"] - np.corrcoef(x, y)[0, 1]) < 1e-6
     assert got["a", "a"] == 1.0 and got["a", "c"] is None and got["c", "c"] is None
+
+
+def test_more_rows_are_compared_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr("tripspark.operators.ids.PARTITION_ROWS", 100)
+    df = spark.range(3000).selectExpr("id % 2999 AS a", "cast(id % 2999 AS double) AS b")
+    counted = stats.duplicate_row_count(df)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and ", 30)" in plan
+    assert tuple(counted.first()) == (3000, 2, 2999, 1)

@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripspark.operators.ids import partitions_for
+
 
 def to_long(df: DataFrame, features: list[str], value_type: str = "double") -> DataFrame:
     """(feature, value) rows for every non-NULL value of the listed columns."""
@@ -139,10 +141,12 @@ def null_counts(df: DataFrame) -> DataFrame:
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """Rows, rows that have a full duplicate (each member counted), distinct rows and extra copies.
 
-    Grouping on every column is a partial aggregate, so even a group of
-    copies holding a large share of rows is counted map-side first.
+    Nearly all rows differ, so grouping them before they are moved would hold
+    whole tables in memory and save nothing. Rows are spread by their content
+    first, over as many partitions as their number asks for.
     """
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    groups = df.repartition(partitions_for(df.sparkSession, df.count()), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     return (groups.agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("rows"),
                        F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0)).cast("bigint")
                        .alias("duplicated_rows"),
