@@ -132,3 +132,10 @@ def test_stratified_samples_do_not_depend_on_how_strata_are_looked_up(spark):
         few, many = (sample(df, "pickup_zone", *sizes, 7, ["trip_id"], max_strata=n) for n in (100, 1))
         assert sorted(map(tuple, few.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
     assert capped_stratified_sample(df.limit(0), "pickup_zone", 5, 1, 7, ["trip_id"]).count() == 0
+
+
+def test_strata_are_looked_up_by_hash(spark):
+    df = zone_trips(spark, {"A": 60, "B": 30, None: 10})
+    got = proportional_stratified_sample(df, "pickup_zone", 50, 5, 20, 42, ["trip_id"])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "keys: [" not in plan
