@@ -1,11 +1,12 @@
 """Answers from stored summaries stay within their stated errors of the trips themselves."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tripspark import jobs
 from tripspark.operators.filters import TripFilter
 from tripspark.plans.requests import WEATHER_PAGES
-from tripspark.plans.summaries import TripSummaries
+from tripspark.plans.summaries import TripSummaries, request_trip_quantiles, summarize
 from tripspark.sources.tables import TripTables
 
 
@@ -48,3 +49,17 @@ def test_a_delivery_is_added_once(spark, sf0001, tmp_path):
     summaries = TripSummaries(spark, str(tmp_path))
     assert summaries.add("one", trips) and summaries.add("two", trips) and not summaries.add("one", trips)
     assert summaries.cells().groupBy().sum("trips").first()[0] == 2 * trips.count()
+
+
+def test_few_filters_are_answered_by_one_task(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripspark.plans.summaries.TASK_FILTERS", 1)
+    summarize(jobs.stored_trips(spark, sf0001)).write.parquet(f"{tmp_path}/cells")
+    requests = TripTables(spark, sf0001).dashboard_requests.filter("page = 'overview'").withColumns(
+        {"boroughs": F.lit(None).cast("array<string>"), "rush_hour_mode": F.lit("All"), "weekend_mode": F.lit("All"),
+         "pickup_days": F.lit(None).cast("array<string>")}).limit(1)
+    hours = spark.range(12).select(F.array(F.lit(0), F.col("id").cast("int") + 12).alias("hour_range"), "id")
+    asked = requests.drop("hour_range", "request_id").crossJoin(hours.withColumnRenamed("id", "request_id"))
+    answers = request_trip_quantiles(asked, spark.read.parquet(f"{tmp_path}/cells"))
+    assert "hashpartitioning(choice" in answers._jdf.queryExecution().executedPlan().toString()
+    assert ", 12), REPARTITION_BY_NUM" in answers._jdf.queryExecution().executedPlan().toString()
+    assert len({row.trips for row in answers.collect()}) == 12

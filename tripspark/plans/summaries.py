@@ -11,6 +11,7 @@ categories, whatever the number of trips.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ MEASURES = {"distance": "trip_distance", "duration": "trip_duration_min", "tip":
 QUANTILES = {"p50": 0.5, "p90": 0.9}
 # Ranks are off by 0.3 % of the trips at most in 99 of 100 cases, distinct counts by 0.8 % on average.
 RANK_SIZE, COUNT_BITS = 1000, 14
+# Filters that one task answers. An aggregate of more than 128 groups sorts its input, here several sketches for
+# every filter and cell, instead of merging them as they come.
+TASK_FILTERS = 64
 
 
 def summarize(trips: DataFrame) -> DataFrame:
@@ -88,6 +92,7 @@ def request_trip_quantiles(requests: DataFrame, cells: DataFrame) -> DataFrame:
     kept = kept.withColumn("choice", F.struct("marks", "n", "trips"))
     asked = kept.groupBy("choice").agg(F.min_by("sig", F.xxhash64("sig")).alias("sig"))
 
+    parts = math.ceil(max(asked.count(), 1) / TASK_FILTERS)
     merged = None
     for all_boroughs in (True, False):
         for all_weather in (True, False):
@@ -97,7 +102,7 @@ def request_trip_quantiles(requests: DataFrame, cells: DataFrame) -> DataFrame:
             condition = _allowed(sig)
             condition = condition if all_boroughs else condition & borough
             condition = condition if all_weather else condition & weather
-            part = _merge(mine.join(F.broadcast(_merge(cells, *names)), condition), "choice")
+            part = _merge(mine.repartition(parts, "choice").join(F.broadcast(_merge(cells, *names)), condition), "choice")
             merged = part if merged is None else merged.unionByName(part)
     figures = [F.when(F.kll_sketch_get_n_double(name) > 0, F.kll_sketch_get_quantile_double(name, F.lit(q)))
                .alias(f"{name}_{label}") for name in MEASURES for label, q in QUANTILES.items()]
