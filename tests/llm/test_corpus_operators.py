@@ -238,3 +238,11 @@ def test_pipeline_stages_keep_the_columns(spark, docs, nothing):
             kept = stage(spark, kept, "").checkpoint()
             assert kept.columns == table.columns, name
         assert corpus_pipeline.STAGES[-1][1](spark, kept, "").filter("not intact").count() == 0
+
+
+def test_words_of_a_large_vocabulary_are_encoded_once():
+    codec, again = bpe.TextCodec({bytes([b]): b for b in range(256)}), []
+    text = "the " + " ".join(map(str, range(150_000)))
+    first = codec.encode(text)
+    codec.words.encode = lambda part: again.append(part) or codec._part(part)
+    assert codec.encode(text) == first and again == ["the"]

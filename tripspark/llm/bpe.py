@@ -30,6 +30,8 @@ from tripspark.llm.pretokens import PackedWords
 
 # The split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Words whose ids a worker keeps, some 80 MB of them; large corpora have several hundred thousand different ones.
+WORDS_KEPT = 400_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -49,7 +51,7 @@ class PrefixEncoder:
         for token, rank in ranks.items():
             self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self.endings.make_automaton()
-        self.may_follow = functools.lru_cache(maxsize=1 << 17)(self._may_follow)
+        self.may_follow = functools.lru_cache(maxsize=1 << 18)(self._may_follow)
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether BPE encodes the joined bytes of two tokens as these two tokens."""
@@ -124,7 +126,7 @@ class TextCodec:
         self.encoder = PrefixEncoder(ranks)
         self.split = regex.compile(pattern).findall
         self.piece = functools.lru_cache(maxsize=150_000)(self._piece)
-        self.words = PackedWords(self._part)
+        self.words = PackedWords(self._part, WORDS_KEPT)
 
     def _piece(self, piece: str) -> bytes:
         return array("I", self.encoder.encode(piece.encode())).tobytes()
