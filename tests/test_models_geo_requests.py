@@ -193,3 +193,13 @@ def test_request_top_zones_equal_one_query_per_request(spark):
         mine = sorted((r for r in got if r.request_id == row[0]), key=lambda r: r.rank)
         assert [(r.pickup_zone, r.pickup_borough, r.trips) for r in mine] == \
             [(r.pickup_zone, r.pickup_borough, r.trips) for r in want], row[0]
+
+
+def test_a_trip_without_a_usable_tip_spoils_no_other_answer(spark):
+    trips = random_trips(spark)
+    early = F.col("pickup_hour") < 12
+    trips = trips.withColumn("tip_rate_pct", F.when(early, F.lit(float("nan"))).otherwise(F.col("tip_rate_pct")))
+    afternoon = spark.createDataFrame([(1, "overview", None, [12, 23], None, None, None, None, None, "DESC", 100)], REQUESTS)
+    got = requests.dashboard_request_top_zones(afternoon, trips)
+    assert got.count() and not got.filter(F.isnan("avg_tip_rate")).count()
+    assert requests.dashboard_request_kpis(afternoon, trips).filter(~F.isnan("avg_tip_rate_pct")).count() == 1

@@ -1,23 +1,24 @@
 """Answering logged dashboard requests in bulk, each with its own filter.
 
 A request's filter tests borough, hour range, rush/weekend modes, days and
-weather. Trips are reduced once to *cells*: one row per pickup zone, day of
-week and weather category, holding for every measure a 24-entry running sum
-over the pickup hour. Any hour range - and the rush-hour split, which is two
-fixed hour ranges on weekdays - is then a difference of two running sums, so
-a filter is answered per cell in constant time.
-
-The cells are bounded by zones x 7 days x weather categories, whatever the
-trip count, and are broadcast. Requests are reduced to
-their distinct filter signatures (most use the defaults); each signature is
-expanded to the (day, weather) keys it allows and hash-joined with the cells
-once, and the answers are joined back to every request sharing it.
+weather. Trips are reduced once to sums per pickup zone and *slot*: a day of the
+week, a weather category and a pickup hour. They are bounded by zones x 840 slots,
+whatever the trip count, and are sent to every task. Requests are reduced to their
+distinct filter signatures (most use the defaults). A signature keeps some slots and
+boroughs, so the answers to many of them are one product of matrices, and no row is
+made for a signature and a zone that the answer doesn't list. The answers are joined
+back to every request sharing the signature.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripspark.functions.calendar import DAY_LABELS
 from tripspark.functions.categories import WEATHER_CATEGORIES
@@ -29,8 +30,10 @@ from tripspark.operators.filters import (ALL, ALL_DAYS, DEFAULT_HOURS, NON_RUSH_
 WEATHER_PAGES = ["temporal", "weather", "segmentation"]
 # Rush hours on weekdays (Monday-Friday), inclusive ranges.
 RUSH_RANGES = [(7, 9), (17, 19)]
-CELL_KEYS = ["pickup_location_id", "pickup_zone", "pickup_borough", "pickup_day_of_week", "weather_category"]
-MEASURES = ["n", "s_dist", "c_dist", "s_dur", "c_dur", "s_tip", "c_tip"]
+# Sums that the answers are made of: trips, and for each mean its sum and the number of its values.
+MEASURES = {"n": "count(1)", "s_dist": "sum(trip_distance)", "c_dist": "count(trip_distance)",
+            "s_dur": "sum(trip_duration_min)", "c_dur": "count(trip_duration_min)",
+            "s_tip": "sum(tip_rate_pct)", "c_tip": "count(tip_rate_pct)"}
 
 
 def _no_all(values: Column, sentinel: str) -> Column:
@@ -63,97 +66,6 @@ def request_signatures(requests: DataFrame) -> DataFrame:
     return requests.withColumn("sig", sig)
 
 
-def hour_cells(trips: DataFrame) -> DataFrame:
-    """Per (zone, day, weather): for each measure a 24-entry running sum over pickup hour 0..23.
-
-    Hourly sums are accumulated with a window over the (at most 24) hours of
-    each cell, then spread to all 24 hours by carrying the last running value
-    forward. Trips without an hour never pass a filter (the hour range is
-    always applied), so they are left out here.
-    """
-    per_hour = (trips.filter(F.col("pickup_hour").between(0, 23))
-                .groupBy(*CELL_KEYS, "pickup_hour")
-                .agg(F.count(F.lit(1)).cast("double").alias("n"),
-                     F.sum("trip_distance").alias("s_dist"), F.count("trip_distance").cast("double").alias("c_dist"),
-                     F.sum("trip_duration_min").alias("s_dur"),
-                     F.count("trip_duration_min").cast("double").alias("c_dur"),
-                     F.sum("tip_rate_pct").alias("s_tip"), F.count("tip_rate_pct").cast("double").alias("c_tip")))
-    upto = Window.partitionBy(*CELL_KEYS).orderBy("pickup_hour").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_hour.select(*CELL_KEYS, "pickup_hour",
-                              *[F.sum(F.coalesce(F.col(m), F.lit(0.0))).over(upto).alias(m) for m in MEASURES])
-    gathered = running.groupBy(*CELL_KEYS).agg(
-        F.array_sort(F.collect_list(F.struct("pickup_hour", *MEASURES))).alias("_h"))
-    zero = F.struct(F.lit(-1).cast("bigint").alias("pickup_hour"), *[F.lit(0.0).alias(m) for m in MEASURES])
-    spread = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.aggregate(
-        F.col("_h"), zero, lambda acc, e: F.when(e["pickup_hour"] <= h, e).otherwise(acc)))
-    return (gathered.select(*CELL_KEYS, spread.alias("_r"))
-            .select(*CELL_KEYS, *[F.transform(F.col("_r"), _field(m)).alias(m) for m in MEASURES]))
-
-
-def _field(name: str):
-    return lambda e: e[name]
-
-
-def _range_bounds(prefix_lo: Column, prefix_hi: Column) -> tuple[Column, Column, Column]:
-    """(1-based upper index, 1-based lower index or 0, non-empty flag) of hours lo..hi clipped to 0..23."""
-    a = F.greatest(prefix_lo, F.lit(0))
-    b = F.least(prefix_hi, F.lit(23))
-    return (b + 1), a, (a <= b)
-
-
-def _pair_terms(sig: Column) -> list[Column]:
-    """Per (signature, cell) scalars: index bounds of the whole range and the two rush ranges, and weights.
-
-    A filtered measure is ``w_whole * whole_range + w_rush * (rush range 1 + rush range 2)``:
-    no rush condition -> (1, 0); rush only -> (0, 1) on weekdays, (0, 0) at weekends;
-    non-rush only -> (1, -1) on weekdays, (1, 0) at weekends.
-    """
-    lo, hi = sig["hour_lo"], sig["hour_hi"]
-    cols = []
-    hi0, lo0, ok0 = _range_bounds(lo, hi)
-    cols += [hi0.alias("_hi0"), lo0.alias("_lo0"), ok0.alias("_ok0")]
-    for i, (ra, rb) in enumerate(RUSH_RANGES, start=1):
-        hi_i, lo_i, ok_i = _range_bounds(F.greatest(lo, F.lit(ra)), F.least(hi, F.lit(rb)))
-        cols += [hi_i.alias(f"_hi{i}"), lo_i.alias(f"_lo{i}"), ok_i.alias(f"_ok{i}")]
-    weekday = F.col("pickup_day_of_week").between(1, 5)
-    rush = sig["rush"]
-    cols.append(F.when(rush.isNull() | ~rush, F.lit(1.0)).otherwise(F.lit(0.0)).alias("_w_whole"))
-    cols.append(F.when(rush.isNull(), F.lit(0.0))
-                .when(rush, F.when(weekday, F.lit(1.0)).otherwise(F.lit(0.0)))
-                .otherwise(F.when(weekday, F.lit(-1.0)).otherwise(F.lit(0.0))).alias("_w_rush"))
-    return cols
-
-
-def _range(prefix: Column, i: int) -> Column:
-    upper = F.element_at(prefix, F.col(f"_hi{i}"))
-    lower = F.when(F.col(f"_lo{i}") > 0, F.element_at(prefix, F.greatest(F.col(f"_lo{i}"), F.lit(1))))
-    return F.when(F.col(f"_ok{i}"), upper - F.coalesce(lower, F.lit(0.0))).otherwise(F.lit(0.0))
-
-
-def _filtered(prefix: Column) -> Column:
-    """The measure over the signature's hours for this cell's day, honouring the rush-hour mode."""
-    return (F.col("_w_whole") * _range(prefix, 0)
-            + F.col("_w_rush") * (_range(prefix, 1) + _range(prefix, 2)))
-
-
-def _allowed_keys(signatures: DataFrame) -> DataFrame:
-    """Each signature expanded to the (day of week, weather category) keys its filter allows.
-
-    At most 7 x 5 rows per signature: days come from its day list and weekend
-    mode, weather categories from its weather list (all five categories the
-    blend produces when there is no weather condition).
-    """
-    sig = F.col("sig")
-    every_day = F.sequence(F.lit(0), F.lit(6)).cast("array<bigint>")
-    days = F.coalesce(sig["days"], every_day)
-    days = F.filter(days, lambda d: sig["weekend"].isNull() | (d.isin(0, 6) == sig["weekend"]))
-    every_weather = F.array(*[F.lit(c) for c in WEATHER_CATEGORIES])
-    weather = F.coalesce(sig["weather"], every_weather)
-    return (signatures.filter(sig["hour_lo"] <= sig["hour_hi"])
-            .select("sig", "sig_key", F.explode(days).alias("pickup_day_of_week"))
-            .select("sig", "sig_key", "pickup_day_of_week", F.explode(weather).alias("weather_category")))
-
-
 def _signature_keys(signatures: DataFrame) -> DataFrame:
     """Distinct signatures with a compact ``sig_key`` for grouping.
 
@@ -169,30 +81,80 @@ def _signature_keys(signatures: DataFrame) -> DataFrame:
     return distinct.withColumn("sig_key", F.col("sig"))
 
 
-def zone_answers(signatures: DataFrame, trips: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
-    """Per (signature key, pickup zone id / name / borough): the measures of the trips the filter keeps.
+class TripSlots:
+    """Sums of the trips of every place by slot, small enough to be sent to every task.
 
-    Signatures are expanded to the (day, weather) keys they allow and
-    hash-joined with the cells on those keys; the borough list is checked on
-    the joined rows. Returns ``sig_key`` plus the measures; join it back with
-    :func:`_signature_keys` to reach the signature.
+    A slot is a day of the week, a weather category and a pickup hour. ``sums`` has a matrix of slots and
+    places for each measure; ``places`` are the distinct values of the place columns in ascending order, NULL last.
+    """
+
+    def __init__(self, trips: DataFrame, place: list[str], measures: list[str]):
+        weather = F.array_position(F.array(*[F.lit(c) for c in WEATHER_CATEGORIES]), F.col("weather_category")) - 1
+        slot = (F.col("pickup_day_of_week") * len(WEATHER_CATEGORIES) + weather) * 24 + F.col("pickup_hour")
+        found = (trips.filter(F.col("pickup_hour").between(0, 23) & F.col("pickup_day_of_week").between(0, 6) & (weather >= 0))
+                 .groupBy(*place, slot.alias("slot")).agg(*[F.expr(f"coalesce(double({MEASURES[m]}), 0)").alias(m) for m in measures]).toArrow())
+        keys = list(zip(*[found.column(c).to_pylist() for c in place]))
+        self.places = sorted(set(keys), key=lambda key: [(value is None, value) for value in key])
+        at = {key: i for i, key in enumerate(self.places)}
+        self.sums = np.zeros((len(measures), 7 * len(WEATHER_CATEGORIES) * 24, len(at)))
+        if keys:
+            self.sums[:, found.column("slot").to_numpy(), [at[key] for key in keys]] = [
+                found.column(m).to_numpy() for m in measures]
+        self.boroughs = np.array([key[place.index("pickup_borough")] for key in self.places], dtype=object)
+
+    def kept(self, filters: pa.RecordBatch) -> np.ndarray:
+        """For each measure a matrix of filters and places: the sums over the trips that the filter keeps.
+
+        A filter is a vector of zeros and ones over the slots, so many of them are one matrix product.
+        """
+        day, weather, hour = np.unravel_index(np.arange(self.sums.shape[1]), (7, len(WEATHER_CATEGORIES), 24))
+        rush_hour = (day >= 1) & (day <= 5) & np.logical_or.reduce([(hour >= a) & (hour <= b) for a, b in RUSH_RANGES])
+        lo, hi, rush, days, categories = (filters.column(c).to_numpy()[:, None] for c in FILTER_NUMBERS)
+        wanted = ((hour >= lo) & (hour <= hi) & ((rush < 0) | (rush == rush_hour)) & (days >> day & 1 > 0)
+                  & (categories >> weather & 1 > 0)).astype(float)
+        finite = np.isfinite(self.sums)
+        kept = wanted @ np.where(finite, self.sums, 0.0)
+        if not finite.all():
+            kept[wanted @ ~finite > 0] = np.nan
+        for i, names in enumerate(filters.column("boroughs").to_pylist()):
+            if names is not None:
+                kept[:, i, ~np.isin(self.boroughs, [name for name in names if name is not None])] = 0.0
+        return kept
+
+
+FILTER_NUMBERS = ["hour_lo", "hour_hi", "rush", "days", "weather"]
+
+
+def _answers(filters: DataFrame, slots: TripSlots, answer: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+             schema: str, keep: list[str], extra: list[str] | None = None) -> DataFrame:
+    """``answer(filters, kept sums)`` for all filters, some hundred at a time.
+
+    An answer has the ``keep`` columns of its filter, then those of ``schema``; it may look at the ``extra`` ones.
+
+    ``filters`` has a signature ``sig`` in each row. They are few bytes each, and adaptive
+    execution would pack them into one task, so they are spread over all cores.
     """
-    # Cells are bounded by construction: distinct pickup zone ids x 7 days x 5 weather categories
-    # (9,205 rows for the 263 valid zone ids), independent of the trip count.
-    cells = F.broadcast(hour_cells(trips).select(*CELL_KEYS, *measures))
-    keys = _allowed_keys(signatures)
-    # The expanded keys are few bytes each; adaptive execution would pack them into one partition and
-    # run every cell match in one task, so they are spread over all cores.
-    keys = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism * 2)
     sig = F.col("sig")
-    borough_ok = F.coalesce(sig["boroughs"].isNull() | F.array_contains(sig["boroughs"], F.col("pickup_borough")),
-                            F.lit(False))
-    matched = keys.join(cells, ["pickup_day_of_week", "weather_category"]).filter(borough_ok)
-    group = ["sig_key", "pickup_location_id", "pickup_zone", "pickup_borough"]
-    terms = matched.select(*group, *measures, *_pair_terms(sig))
-    per_cell = terms.select(*group, *[_filtered(F.col(m)).alias(m) for m in measures])
-    return (per_cell.groupBy(*group).agg(*[F.sum(m).alias(m) for m in measures])
-            .filter(F.col("n") > 0))
+    every_day = F.sequence(F.lit(0), F.lit(6)).cast("array<bigint>")
+    days = F.filter(F.coalesce(sig["days"], every_day), lambda d: sig["weekend"].isNull() | (d.isin(0, 6) == sig["weekend"]))
+
+    def bits(chosen: list[Column]) -> Column:
+        return sum((F.when(c, F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(chosen)), F.lit(0))
+
+    numbers = [sig["hour_lo"], sig["hour_hi"], F.coalesce(sig["rush"].cast("int"), F.lit(-1)),
+               bits([F.array_contains(days, F.lit(d).cast("bigint")) for d in range(7)]),
+               bits([sig["weather"].isNull() | F.array_contains(sig["weather"], c) for c in WEATHER_CATEGORIES])]
+    rows = (filters.repartition(filters.sparkSession.sparkContext.defaultParallelism * 2)
+            .select(*keep, *(extra or []), sig["boroughs"].alias("boroughs"), *[n.alias(name) for n, name in zip(numbers, FILTER_NUMBERS)]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                yield answer(part, slots.kept(part))
+
+    kept = T.StructType([rows.schema[c] for c in keep])
+    return rows.mapInArrow(run, T.StructType([*kept, *T.StructType.fromDDL(schema)]))
 
 
 def _mean(s: str, c: str) -> Column:
@@ -203,10 +165,16 @@ def dashboard_request_kpis(requests: DataFrame, trips: DataFrame) -> DataFrame:
     """One row per request: trips, rounded means and distinct pickup zones of the trips its filter keeps."""
     reqs = request_signatures(requests).select("request_id", "sig")
     sigs = _signature_keys(reqs)
-    answers = zone_answers(sigs, trips)
-    per_sig = answers.groupBy("sig_key").agg(
-        *[F.sum(m).alias(m) for m in MEASURES],
-        F.countDistinct("pickup_location_id").alias("zones"))
+    slots = TripSlots(trips, ["pickup_location_id", "pickup_borough"], list(MEASURES))
+    first = [i for i, key in enumerate(slots.places) if not i or key[0] != slots.places[i - 1][0]]  # place of each zone id
+
+    def answer(filters: pa.RecordBatch, kept: np.ndarray) -> pa.RecordBatch:
+        zones = np.logical_or.reduceat(kept[0] > 0, first, axis=1).sum(axis=1) if first else np.zeros(len(filters), int)
+        return pa.RecordBatch.from_arrays([filters.column("sig_key"), *map(pa.array, kept.sum(axis=2)), pa.array(zones)],
+                                          ["sig_key", *MEASURES, "zones"])
+
+    schema = ", ".join(f"{m} double" for m in MEASURES) + ", zones bigint"
+    per_sig = _answers(sigs, slots, answer, schema, ["sig_key"])
     return (reqs.join(sigs, "sig").join(per_sig, "sig_key", "left")
             .select("request_id", F.coalesce(F.col("n"), F.lit(0.0)).cast("bigint").alias("total_trips"),
                     _mean("s_dist", "c_dist").alias("avg_trip_distance"),
@@ -219,27 +187,34 @@ def dashboard_request_kpis(requests: DataFrame, trips: DataFrame) -> DataFrame:
 def dashboard_request_top_zones(requests: DataFrame, trips: DataFrame, default_limit: int = 15) -> DataFrame:
     """Per request, its own top-N (zone, borough) groups by trips in its sort direction."""
     reqs = request_signatures(requests).select(
-        "request_id", "sig",
-        F.when(F.upper(F.col("sort_dir")) == "ASC", F.lit("ASC")).otherwise(F.lit("DESC")).alias("dir"),
+        "request_id", "sig", F.coalesce(F.upper(F.col("sort_dir")) == "ASC", F.lit(False)).alias("rising"),
         F.coalesce(F.col("top_n"), F.lit(default_limit)).alias("top_n"))
     wanted = reqs.filter(F.col("top_n") > 0)
     sigs = _signature_keys(wanted)
-    groups = (zone_answers(sigs, trips, ["n", "s_tip", "c_tip", "s_dur", "c_dur"])
-              .groupBy("sig_key", "pickup_zone", "pickup_borough")
-              .agg(*[F.sum(m).alias(m) for m in ["n", "s_tip", "c_tip", "s_dur", "c_dur"]]))
-    ties = [F.col("pickup_zone").asc_nulls_last(), F.col("pickup_borough").asc_nulls_last()]
-    per_sig = Window.partitionBy("sig_key")
-    ranked = groups.select(
-        "sig_key", "pickup_zone", "pickup_borough", F.col("n").cast("bigint").alias("trips"),
-        _mean("s_tip", "c_tip").alias("avg_tip_rate"), _mean("s_dur", "c_dur").alias("avg_duration_min"),
-        F.row_number().over(per_sig.orderBy(F.col("n").desc(), *ties)).alias("_rank_desc"),
-        F.row_number().over(per_sig.orderBy(F.col("n").asc(), *ties)).alias("_rank_asc"))
-    # A signature has at most one group per (zone, borough), so each request joins a bounded set.
-    answered = wanted.join(sigs, "sig").join(ranked, "sig_key", "inner")
-    rank = F.when(F.col("dir") == "ASC", F.col("_rank_asc")).otherwise(F.col("_rank_desc"))
-    return (answered.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= F.col("top_n"))
-            .select("request_id", "rank", "pickup_zone", "pickup_borough", "trips", "avg_tip_rate",
-                    "avg_duration_min")
+    keyed = wanted.join(sigs, "sig")
+    # Requests with one filter and direction share a ranking, as long as the longest of them asks for.
+    rankings = keyed.groupBy("sig_key", "rising").agg(F.first("sig").alias("sig"), F.max("top_n").alias("longest"))
+    measures = ["n", "s_tip", "c_tip", "s_dur", "c_dur"]
+    slots = TripSlots(trips, ["pickup_zone", "pickup_borough"], measures)
+    names = [pa.array([key[i] for key in slots.places], pa.string()) for i in range(2)]
+
+    def answer(filters: pa.RecordBatch, kept: np.ndarray) -> pa.RecordBatch:
+        found = []
+        for trips_of, rising, longest in zip(kept[0], filters.column("rising").to_pylist(), filters.column("longest").to_pylist()):
+            order = np.argsort(trips_of if rising else -trips_of, kind="stable")  # ties stay in the order of the places
+            found.append(order[trips_of[order] > 0][:longest])
+        sizes = [len(places) for places in found]
+        row, places = np.repeat(np.arange(len(found)), sizes), np.concatenate(found)
+        rank = np.concatenate([np.arange(1, size + 1, dtype=np.int32) for size in sizes])
+        columns = [filters.column("sig_key").take(pa.array(row)), filters.column("rising").take(pa.array(row)), pa.array(rank),
+                   *[name.take(pa.array(places)) for name in names], *[pa.array(sums[row, places]) for sums in kept]]
+        return pa.RecordBatch.from_arrays(columns, ["sig_key", "rising", "rank", "pickup_zone", "pickup_borough", *measures])
+
+    schema = "rank int, pickup_zone string, pickup_borough string, " + ", ".join(f"{m} double" for m in measures)
+    ranked = _answers(rankings, slots, answer, schema, ["sig_key", "rising"], ["longest"])
+    return (keyed.join(ranked, ["sig_key", "rising"]).filter(F.col("rank") <= F.col("top_n"))
+            .select("request_id", "rank", "pickup_zone", "pickup_borough", F.col("n").cast("bigint").alias("trips"),
+                    _mean("s_tip", "c_tip").alias("avg_tip_rate"), _mean("s_dur", "c_dur").alias("avg_duration_min"))
             .orderBy("request_id", "rank"))
 
 
