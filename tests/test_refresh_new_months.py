@@ -58,3 +58,9 @@ def test_a_new_month_leaves_earlier_files_alone_and_ends_like_a_full_build(spark
         assert own.exceptAll(want).count() == want.exceptAll(own).count() == 0
     ids = sorted(r[0] for r in steps.read("build_fact_trips_weather").select("trip_id").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_the_weather_fact_is_ordered_without_moving_its_trips(spark):
+    trips = spark.range(9).selectExpr("'2025-09' as source_month", "id as pickup_datetime", "id as trip_id")
+    plan = WarehouseRefresh._in_pickup_order(trips, [], 4)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Exchange" not in plan
