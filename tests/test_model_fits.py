@@ -185,3 +185,11 @@ def test_packed_covariance_equals_numpy(spark):
         mean, cov = cl.packed_covariance(points)
     np.testing.assert_allclose(mean, x.mean(axis=0), rtol=1e-12)
     np.testing.assert_allclose(cov, np.cov(x.T, bias=True), rtol=1e-10)
+
+
+def test_memberships_come_back_as_plain_columns(spark):
+    rows = spark.range(5).select(F.col("id").cast("double").alias("x"))
+    mixture = Mixture(np.array([0.5, 0.5]), np.array([[0.0], [4.0]]), np.ones((2, 1, 1)))
+    scored = add_memberships(rows, ["x"], mixture)
+    assert ".p0 AS p0" in scored._jdf.queryExecution().analyzed().toString()  # no list is built for a row
+    assert all(abs(row.p0 + row.p1 - 1) < 1e-12 for row in scored.collect())
