@@ -32,3 +32,17 @@ def test_documents_change_only_what_they_bring(spark, sf0001, tmp_path):
     again = documents.limit(1).unionByName(documents.limit(1).withColumn("fetch_id", F.lit(999).cast("bigint")))
     rows = refresh_late_weather(spark, trips, again, f"{tmp_path}/again").orderBy("run").collect()
     assert rows[0].hours_changed > 0 and rows[1][2:4] == (0, 0)
+
+
+def test_a_day_is_written_by_several_tasks(spark, tmp_path):
+    trips = spark.range(96).select(
+        *[F.lit(None).cast("string").alias(c) for c in FACT_TRIP_COLUMNS if c not in ("trip_id", "pickup_hour_key")],
+        F.col("id").alias("trip_id"),
+        F.expr("timestamp_ntz '2025-10-01 00:00:00' + make_dt_interval(0, int(id % 24))").alias("pickup_hour_key"))
+    documents = spark.createDataFrame([], "fetch_id bigint, fetched_at timestamp_ntz, hourly struct<time: array<string>, "
+                                          "temperature_2m: array<double>, apparent_temperature: array<double>, "
+                                          "precipitation: array<double>, snowfall: array<double>, "
+                                          "windspeed_10m: array<double>, weathercode: array<int>>")
+    late = LateWeather(spark, str(tmp_path), documents)
+    late.store_trips(trips)
+    assert late.fact().count() == 96 and len(late.fact().inputFiles()) > 1

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from tripspark.functions.categories import weather_category
 from tripspark.operators.blend import blend_weather
+from tripspark.operators.ids import partitions_for
 from tripspark.plans.refresh import TableFiles
 from tripspark.plans.warehouse import FACT_TRIP_COLUMNS, FACT_TRIP_WEATHER_COLUMNS
 from tripspark.sources.weather import WEATHER_MEASURES, ingest_weather_hourly
 
 log = logging.getLogger(__name__)
 DAY = "pickup_date"
+# Hours differ in their trips and some fall to the same task, so there are more tasks than for rows that spread evenly.
+TASKS_PER_PARTITION = 4
 
 
 class LateWeather:
@@ -38,16 +41,18 @@ class LateWeather:
         """Store the trip fact before any weather is known, and how many trips each pickup hour has."""
         if self.files.exists(f"{self.root}/hours/_SUCCESS"):
             return
-        self._write(trips.select(*FACT_TRIP_COLUMNS), [])
+        self._write(trips.select(*FACT_TRIP_COLUMNS), trips.count(), [])
         self.fact().groupBy("pickup_hour_key").agg(F.count(F.lit(1)).alias("trips")).coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/hours")
 
     def _weather(self, fetch_ids: list[int]) -> DataFrame:
         return ingest_weather_hourly(self.documents.filter(F.col("fetch_id").isin(fetch_ids)))
 
-    def _write(self, trips: DataFrame, fetch_ids: list[int]) -> None:
-        (blend_weather(trips, self._weather(fetch_ids)).select(*FACT_TRIP_WEATHER_COLUMNS)
-         .withColumn(DAY, F.to_date("pickup_hour_key")).repartition(DAY).sortWithinPartitions(DAY, "trip_id")
+    def _write(self, trips: DataFrame, rows: int, fetch_ids: list[int]) -> None:
+        """Write the days of these trips. A task gets few whole hours, so that it can sort them in memory."""
+        spread = trips.repartition(partitions_for(self.spark, TASKS_PER_PARTITION * rows), "pickup_hour_key")
+        (blend_weather(spread, self._weather(fetch_ids)).select(*FACT_TRIP_WEATHER_COLUMNS)
+         .withColumn(DAY, F.to_date("pickup_hour_key")).sortWithinPartitions(DAY, "trip_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(f"{self.root}/fact"))
 
     def _changes(self, known: list[int], fetch_id: int) -> DataFrame:
@@ -83,7 +88,8 @@ class LateWeather:
                   "trips_without_weather": lacking.agg(F.coalesce(F.sum("trips"), F.lit(0))).first()[0]}
         if days:
             stored = self.spark.read.parquet(f"{self.root}/fact").filter(F.col(DAY).isin(days))
-            self._write(stored.select(*FACT_TRIP_COLUMNS), [*known, fetch_id])
+            rows = hours.filter(F.to_date("pickup_hour_key").isin(days)).agg(F.sum("trips")).first()[0]
+            self._write(stored.select(*FACT_TRIP_COLUMNS), rows, [*known, fetch_id])
         self.files.write_text(begun, json.dumps(report))
         self.files.fs(begun).rename(self.files._path(begun), self.files._path(done))
         log.info("weather document: %s, %d days written", report, len(days))
