@@ -3,6 +3,7 @@
 import pytest
 
 from tripspark import jobs
+from tripspark.plans import modeling
 from tripspark.plans.pages import FACT, SEGMENTED, WEATHER_FACT, PageTables
 
 
@@ -45,3 +46,8 @@ def test_pages_of_the_trip_tables(spark, sf0001):
     trips = jobs.build_fact_trips_weather(spark, sf0001)
     assert rows[4, "overview"] == (FACT, trips.count()) and rows[3, "overview"][1] < trips.count()
     assert rows[2, "segmentation"] == (None, None) and rows[3, "segmentation"][0] == SEGMENTED
+
+
+def test_the_sample_of_a_segment_table_is_drawn_once(spark, sf0001):
+    segmented = modeling.segment_trips(jobs.build_fact_trips_weather(spark, sf0001), cap=40, floor=20)
+    assert segmented.count() and all("segment-sample" in path for path in segmented.inputFiles())
